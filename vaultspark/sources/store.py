@@ -62,6 +62,7 @@ class StageResult:
     row_count: int
     null_keys: int
     repeated_keys: int
+    path: str
 
 
 def clustered_write(df: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
@@ -209,7 +210,7 @@ class Warehouse:
         else:
             log.warning("refused to publish %s: %d NULL keys, %d repeated keys; the previous version stays",
                         name, stats["null_keys"], stats["repeated_keys"])
-        return StageResult(name, ok, int(stats["rows"]), int(stats["null_keys"]), int(stats["repeated_keys"]))
+        return StageResult(name, ok, int(stats["rows"]), int(stats["null_keys"]), int(stats["repeated_keys"]), path)
 
     def keep(self, name: str) -> None:
         """Carry the current version of a table into the next commit unchanged."""
