@@ -1,19 +1,10 @@
-"""Reference SQL that states the result of a job, used to test it.
-
-Each file in ``sql/`` is named after the job it describes and is written
-for DuckDB over the source tables registered as views under their names.
-"""
+"""Reference SQL by job name (see ``reference_sql``)."""
 
 from __future__ import annotations
 
-from importlib import resources
+from vaultspark.plans.reference_sql import REFERENCE_SQL
 
 
 def oracle_queries() -> dict[str, str]:
-    """Job name -> SQL text, for every job that has a reference query."""
-    folder = resources.files("vaultspark.plans") / "sql"
-    out: dict[str, str] = {}
-    for f in sorted(folder.iterdir(), key=lambda p: p.name):
-        if f.name.endswith(".sql"):
-            out[f.name[:-4]] = f.read_text(encoding="utf-8")
-    return out
+    """Job name -> DuckDB SQL, for every job that has a reference query."""
+    return dict(REFERENCE_SQL)
