@@ -39,6 +39,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,6 +84,21 @@ class Backfill:
     tables: dict[str, DataFrame]
     arrivals: dict[str, DataFrame]
     runs: DataFrame  # run_id of every load run, ascending
+    shared: list[DataFrame]  # intermediates that several tables reuse
+
+    def persist(self) -> "Backfill":
+        """Keep the shared intermediates (memory, spilling to disk) while the tables are written.
+
+        Lost blocks are recomputed from their lineage, so this survives
+        executor loss.
+        """
+        for df in self.shared:
+            df.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def unpersist(self) -> None:
+        for df in self.shared:
+            df.unpersist()
 
 
 def assign_runs(feed: DataFrame, runs: DataFrame, through: int | None = None) -> DataFrame:
@@ -255,7 +271,8 @@ def backfill(feed: DataFrame, runs: DataFrame, through: int | None = None) -> Ba
     run_ids = runs.select(F.col("run_id").cast("bigint").alias("run_id"))
     if through is not None:
         run_ids = run_ids.where(F.col("run_id") <= F.lit(through))
-    return Backfill({t: tables[t] for t in STORED_TABLES}, arrivals, run_ids)
+    shared = [*hub_final.values(), *versions.values(), *link_ins.values()]
+    return Backfill({t: tables[t] for t in STORED_TABLES}, arrivals, run_ids, shared)
 
 
 def growth_by_run(bf: Backfill) -> DataFrame:

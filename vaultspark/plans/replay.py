@@ -39,9 +39,13 @@ def run_ids(runs: DataFrame) -> list[int]:
 
 def write_backfill(wh: Warehouse, bf: Backfill, run_id: int | None) -> Warehouse:
     """Store the backfilled tables and commit them as the state after ``run_id``."""
-    for name in STORED_TABLES:
-        layout = FACT_LAYOUT if name == FACT else ()
-        wh.stage(name, bf.tables[name], PRIMARY_KEYS[name], layout=layout)
+    bf.persist()
+    try:
+        for name in STORED_TABLES:
+            layout = FACT_LAYOUT if name == FACT else ()
+            wh.stage(name, bf.tables[name], PRIMARY_KEYS[name], layout=layout)
+    finally:
+        bf.unpersist()
     wh.commit(run_id=run_id, label="backfill")
     return wh
 

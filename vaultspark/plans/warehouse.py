@@ -72,14 +72,18 @@ class LoadInterrupted(RuntimeError):
     """Raised by a stop hook to end a load part way (used to test restarts)."""
 
 
+_SCHEMAS: dict[str, T.StructType] = {}
+
+
 def table_schemas(spark: SparkSession) -> dict[str, T.StructType]:
-    """Schemas of all stored tables, derived from their definitions (no job runs)."""
-    empty = spark.createDataFrame([], FEED_SCHEMA)
-    vault = R.full_vault(empty)
-    marts = R.marts(vault)
-    out = {name: df.schema for name, df in {**vault, **marts}.items()}
-    out[REPORT] = REPORT_SCHEMA
-    return out
+    """Schemas of all stored tables, derived once from their definitions (no job runs)."""
+    if not _SCHEMAS:
+        empty = spark.createDataFrame([], FEED_SCHEMA)
+        vault = R.full_vault(empty)
+        marts = R.marts(vault)
+        _SCHEMAS.update({name: df.schema for name, df in {**vault, **marts}.items()})
+        _SCHEMAS[REPORT] = REPORT_SCHEMA
+    return dict(_SCHEMAS)
 
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
