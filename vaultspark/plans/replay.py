@@ -26,7 +26,7 @@ from vaultspark.plans.warehouse import (
     open_warehouse,
     row_counts,
 )
-from vaultspark.sources.store import Warehouse
+from vaultspark.sources.store import Candidate, Warehouse
 
 # Default moment for as-of lookups of the comic satellite.
 DEFAULT_MOMENT = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -41,9 +41,8 @@ def write_backfill(wh: Warehouse, bf: Backfill, run_id: int | None) -> Warehouse
     """Store the backfilled tables and commit them as the state after ``run_id``."""
     bf.persist()
     try:
-        for name in STORED_TABLES:
-            layout = FACT_LAYOUT if name == FACT else ()
-            wh.stage(name, bf.tables[name], PRIMARY_KEYS[name], layout=layout)
+        wh.stage_many({name: Candidate(bf.tables[name], PRIMARY_KEYS[name], FACT_LAYOUT if name == FACT else ())
+                       for name in STORED_TABLES})
     finally:
         bf.unpersist()
     wh.commit(run_id=run_id, label="backfill")

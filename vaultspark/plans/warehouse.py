@@ -47,7 +47,7 @@ from vaultspark.plans.model import (
     prepare,
 )
 from vaultspark.sources.feed import FEED_SCHEMA
-from vaultspark.sources.store import StageResult, Warehouse
+from vaultspark.sources.store import Candidate, StageResult, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -101,12 +101,17 @@ class LoadResult:
     report: list[tuple] = field(default_factory=list)
 
 
-def _stage(wh: Warehouse, name: str, df: DataFrame, result: LoadResult,
-           stop: Callable[[str], None] | None) -> None:
+def _stage_wave(wh: Warehouse, tables: dict[str, DataFrame], result: LoadResult,
+                stop: Callable[[str], None] | None) -> None:
+    """Write a wave of independent tables side by side and gate them on their keys."""
     if stop is not None:
-        stop(name)
-    layout = FACT_LAYOUT if name == FACT else ()
-    result.staged[name] = wh.stage(name, df, PRIMARY_KEYS[name], layout=layout)
+        for name in tables:
+            stop(name)
+    if not tables:
+        return
+    candidates = {name: Candidate(df, PRIMARY_KEYS[name], FACT_LAYOUT if name == FACT else ())
+                  for name, df in tables.items()}
+    result.staged.update(wh.stage_many(candidates))
 
 
 def _batch_keys(prepared_batch: DataFrame, entity) -> DataFrame:
@@ -118,31 +123,35 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
          stop: Callable[[str], None] | None = None) -> LoadResult:
     """Apply one load of the raw feed ``raw`` to the warehouse and commit it.
 
-    ``batch`` (optional) holds the rows that are new in this load; only
-    their keys can change a satellite, so staging reads just those keys.
-    With ``check`` the declared checks run after the vault and after the
-    marts, marts downstream of a failed check are not published, and the
-    report is written as a table.  ``stop`` is called with each table name
-    before it is written.
+    Tables are written in three waves of independent tables — hubs and
+    links, then satellites, then dimensions and fact — each wave's writes
+    running side by side.  ``batch`` (optional) holds the rows that are new
+    in this load; only their keys can change a satellite, so staging reads
+    just those keys.  With ``check`` the declared checks run after the vault
+    and after the marts, marts downstream of a failed check are not
+    published, and the report is written as a table.  ``stop`` is called
+    with each table name before its wave is written.
     """
     result = LoadResult(run_id)
     prepared = prepare(R.stg_data(raw))
     prepared_batch = prepare(R.stg_data(batch)) if batch is not None else None
 
-    # Hubs and links.
+    # Wave 1: hubs and links.
     keyed = [(e.hub, PRIMARY_KEYS[e.hub], lambda rows, e=e: R.hub(rows, e)) for e in ENTITIES]
     keyed += [(lk.name, PRIMARY_KEYS[lk.name], lambda rows, lk=lk: R.link(rows, lk)) for lk in LINKS_ALL]
+    wave: dict[str, DataFrame] = {}
     for name, key, build in keyed:
         if full_refresh:
-            new = build(prepared)
+            wave[name] = build(prepared)
         else:
             mark = wh.hwm(name)
             delta = build(prefilter_for_watermark(prepared, "load_ts", mark)).where(
                 F.col("load_ts") > F.lit(mark).cast("timestamp_ntz"))
-            new = incremental_upsert(wh.read_or_empty(name), delta, key)
-        _stage(wh, name, new, result, stop)
+            wave[name] = incremental_upsert(wh.read_or_empty(name), delta, key)
+    _stage_wave(wh, wave, result, stop)
 
-    # Satellites: full refreshes keep existing history.
+    # Wave 2: satellites; full refreshes keep existing history.
+    wave = {}
     for e in ENTITIES:
         history = wh.read(e.sat)
         if full_refresh and history is not None:
@@ -150,8 +159,8 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
         rows = prepared
         if prepared_batch is not None:
             rows = prepared.join(_batch_keys(prepared_batch, e), on=e.key, how="left_semi")
-        staged = R.stage(rows, e)
-        _stage(wh, e.sat, scd2_snapshot(history, staged, e.hub_hash, e.meta), result, stop)
+        wave[e.sat] = scd2_snapshot(history, R.stage(rows, e), e.hub_hash, e.meta)
+    _stage_wave(wh, wave, result, stop)
 
     failed: set[str] = set()
     if check:
@@ -159,7 +168,7 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
         result.report += [tuple(r) for r in rows]
         failed = {r["table_nm"] for r in rows if r["status"] == "fail"}
 
-    # Marts, from the vault as this load leaves it.
+    # Wave 3: marts, from the vault as this load leaves it.
     vault = _tables(wh, HUBS + LINK_TABLES + SATS)
     sats = {e.sat: vault[e.sat] for e in ENTITIES}
     links = {lk.name: vault[lk.name] for lk in LINKS_ALL}
@@ -167,6 +176,7 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
         (d.name, lambda hub_rows, d=d: R.dimension(hub_rows, vault[d.entity.sat], d), d.entity.hub)
         for d in DIMENSIONS]
     marts.append((FACT, lambda hub_rows: R.fact(hub_rows, sats, links), COMIC.hub))
+    wave = {}
     for name, build, hub_name in marts:
         if failed.intersection(MART_INPUTS[name]):
             log.warning("not publishing %s: an input failed its checks", name)
@@ -174,12 +184,12 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
             continue
         hub_now = vault[hub_name]
         if full_refresh:
-            new = build(hub_now)
+            wave[name] = build(hub_now)
         else:
             mark = wh.hwm(name)
             changed = build(hub_now.where(F.col("load_ts") > F.lit(mark).cast("timestamp_ntz")))
-            new = incremental_upsert(wh.read_or_empty(name), changed, PRIMARY_KEYS[name])
-        _stage(wh, name, new, result, stop)
+            wave[name] = incremental_upsert(wh.read_or_empty(name), changed, PRIMARY_KEYS[name])
+    _stage_wave(wh, wave, result, stop)
 
     if check:
         rows = quality_report(_tables(wh, STORED_TABLES), mart_checks()).collect()

@@ -23,7 +23,8 @@ import datetime as dt
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,16 @@ class TableVersion:
     hwm_ts: dt.datetime
 
 
+@dataclass(frozen=True)
+class Candidate:
+    """A table to stage: its rows, primary key, sort layout and load-time column."""
+
+    df: DataFrame
+    key: Sequence[str] | str | None
+    layout: Sequence[str] = ()
+    load_col: str | None = "load_ts"
+
+
 @dataclass(frozen=True)
 class StageResult:
     """Outcome of staging a candidate table."""
@@ -178,16 +189,9 @@ class Warehouse:
         layer = self.layers.get(name, "tables")
         return f"{self.root}/{layer}/{name}/v{self._seq + 1:08d}-{uuid.uuid4().hex[:8]}"
 
-    def stage(self, name: str, df: DataFrame, key: Sequence[str] | str | None,
-              layout: Sequence[str] = (), load_col: str | None = "load_ts") -> StageResult:
-        """Write a candidate version and stage it if its primary key holds.
-
-        The candidate is written once and checked from the written files in
-        one aggregation (row count, NULL keys, repeated keys, high-water
-        mark), so the plan that built it runs only once.
-        """
-        path = self._new_path(name)
-        clustered_write(df, path, layout)
+    def _key_stats(self, name: str, path: str, key: Sequence[str] | str | None,
+                   load_col: str | None) -> DataFrame:
+        """One row for a written version: rows, NULL keys, repeated keys, high-water mark."""
         written = self.spark.read.parquet(path)
         keys = [] if key is None else ([key] if isinstance(key, str) else list(key))
         ts = F.max(load_col) if load_col and load_col in written.columns else F.lit(None).cast("timestamp_ntz")
@@ -197,27 +201,53 @@ class Warehouse:
                 any_null = any_null | F.col(k).isNull()
             per_key = written.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), ts.alias("_ts"))
             stats = per_key.agg(
-                F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
-                F.coalesce(F.sum(F.when(any_null, F.col("_n"))), F.lit(0)).alias("null_keys"),
-                F.count(F.when(~any_null & (F.col("_n") > 1), F.lit(1))).alias("repeated_keys"),
-                F.max("_ts").alias("hwm")).first()
+                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+                F.coalesce(F.sum(F.when(any_null, F.col("_n"))), F.lit(0)).cast("bigint").alias("null_keys"),
+                F.count(F.when(~any_null & (F.col("_n") > 1), F.lit(1))).cast("bigint").alias("repeated_keys"),
+                F.max("_ts").cast("timestamp_ntz").alias("hwm"))
         else:
-            stats = written.agg(F.count(F.lit(1)).alias("rows"), F.lit(0).alias("null_keys"),
-                                F.lit(0).alias("repeated_keys"), ts.alias("hwm")).first()
-        ok = stats["null_keys"] == 0 and stats["repeated_keys"] == 0
-        if ok:
-            self._pending[name] = TableVersion(path, int(stats["rows"]), stats["hwm"] or FLOOR_TS)
+            stats = written.agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
+                                F.lit(0).cast("bigint").alias("null_keys"),
+                                F.lit(0).cast("bigint").alias("repeated_keys"),
+                                ts.cast("timestamp_ntz").alias("hwm"))
+        return stats.select(F.lit(name).alias("table_nm"), F.lit(path).alias("path"), "*")
+
+    def stage(self, name: str, df: DataFrame, key: Sequence[str] | str | None,
+              layout: Sequence[str] = (), load_col: str | None = "load_ts") -> StageResult:
+        """Write a candidate version and stage it if its primary key holds."""
+        return self.stage_many({name: Candidate(df, key, layout, load_col)})[name]
+
+    def stage_many(self, candidates: Mapping[str, "Candidate"], parallelism: int = 8) -> dict[str, StageResult]:
+        """Write several independent candidate tables and stage those whose key holds.
+
+        The writes are submitted concurrently (Spark runs jobs from several
+        threads side by side), and the written versions are then checked in
+        one job: a union of one key aggregation per table.  Each candidate's
+        plan runs once, for its write.
+        """
+        paths = {name: self._new_path(name) for name in candidates}
+        if len(candidates) == 1 or parallelism <= 1:
+            for name, c in candidates.items():
+                clustered_write(c.df, paths[name], c.layout)
         else:
-            log.warning("refused to publish %s: %d NULL keys, %d repeated keys; the previous version stays",
-                        name, stats["null_keys"], stats["repeated_keys"])
-        return StageResult(name, ok, int(stats["rows"]), int(stats["null_keys"]), int(stats["repeated_keys"]), path)
-
-    def keep(self, name: str) -> None:
-        """Carry the current version of a table into the next commit unchanged."""
-        v = self._state.get(name)
-        if v is not None:
-            self._pending.pop(name, None)
-
-    def adopt(self, name: str, version: TableVersion) -> None:
-        """Stage an existing version folder (for example one written elsewhere)."""
-        self._pending[name] = replace(version)
+            with ThreadPoolExecutor(max_workers=min(parallelism, len(candidates))) as pool:
+                futures = [pool.submit(clustered_write, c.df, paths[name], c.layout)
+                           for name, c in candidates.items()]
+                for f in futures:
+                    f.result()
+        parts = [self._key_stats(name, paths[name], c.key, c.load_col) for name, c in candidates.items()]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        results: dict[str, StageResult] = {}
+        for stats in union.collect():  # one small row per table
+            name = stats["table_nm"]
+            ok = stats["null_keys"] == 0 and stats["repeated_keys"] == 0
+            if ok:
+                self._pending[name] = TableVersion(stats["path"], int(stats["rows"]), stats["hwm"] or FLOOR_TS)
+            else:
+                log.warning("refused to publish %s: %d NULL keys, %d repeated keys; the previous version stays",
+                            name, stats["null_keys"], stats["repeated_keys"])
+            results[name] = StageResult(name, ok, int(stats["rows"]), int(stats["null_keys"]),
+                                        int(stats["repeated_keys"]), stats["path"])
+        return results
