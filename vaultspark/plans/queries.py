@@ -48,7 +48,7 @@ from vaultspark.plans.model import (
 from vaultspark.plans.warehouse import REPORT, load, open_warehouse, row_counts
 from vaultspark.session import new_workspace
 from vaultspark.sources import api
-from vaultspark.sources.feed import FEED_SCHEMA, API_PAYLOADS_SCHEMA, read_table
+from vaultspark.sources.feed import API_PAYLOADS_SCHEMA, FEED_SCHEMA, publish_view, read_table
 from vaultspark.streaming import jobs as streams
 
 log = logging.getLogger(__name__)
@@ -78,9 +78,7 @@ def _publish(spark: SparkSession, name: str, df: DataFrame, workspace: str) -> D
 
 def stg_data(spark: SparkSession, base: str) -> DataFrame:
     """The raw feed's twelve columns, unfiltered, published as a view."""
-    df = R.stg_data(_feed(spark, base))
-    df.createOrReplaceTempView("staging_stg_data")
-    return df
+    return publish_view(R.stg_data(_feed(spark, base)), "staging", "stg_data")
 
 
 def _stage(spark: SparkSession, base: str, e: Entity) -> DataFrame:
@@ -292,7 +290,9 @@ def _runs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _replayed(spark: SparkSession, base: str):
-    return replay.replay_into(spark, new_workspace(spark, "replay"), _feed(spark, base), _runs(spark, base))
+    feed = _feed(spark, base)
+    audit.assert_loadable(feed)
+    return replay.replay_into(spark, new_workspace(spark, "replay"), feed, _runs(spark, base))
 
 
 def replay_runs(spark: SparkSession, base: str) -> DataFrame:
@@ -509,6 +509,17 @@ def comic_cost_summary(spark: SparkSession, base: str) -> DataFrame:
     return reports.comic_cost_summary(_star(spark, base)[DIM_COMIC.name])
 
 
+def fact_key_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per dimension key of the fact, how many fact rows carry it (after a full load)."""
+    return reports.fact_key_coverage(_star(spark, base)[FACT])
+
+
+def satellite_version_churn(spark: SparkSession, base: str) -> DataFrame:
+    """Per satellite after the run-by-run replay: keys, versions and how many keys changed."""
+    wh, _ = _replayed(spark, base)
+    return replay.version_churn({e.sat: wh.read(e.sat) for e in ENTITIES})
+
+
 # -- other sources -------------------------------------------------------------------------
 
 def events_user_hub(spark: SparkSession, base: str) -> DataFrame:

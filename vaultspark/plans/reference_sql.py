@@ -329,6 +329,13 @@ LEFT JOIN ({DIM_COMIC_DETAILS}) c USING (comic_id) GROUP BY d.year_nr"""
 COMIC_COST_SUMMARY = f"""SELECT count(*) AS comics, coalesce(sum({_cost('safe_title_txt')}), 0) AS total_cost_amt,
   count(*) FILTER (WHERE safe_title_txt IS NULL) AS comics_without_title FROM ({DIM_COMIC_DETAILS})"""
 
+FACT_KEY_COVERAGE = f"""WITH f AS ({FACT_COMIC})
+SELECT 'published_date_id' AS key_nm, count(*) AS fact_rows, count(published_date_id) AS with_key,
+  count(published_date_id)::DOUBLE / count(*) AS share FROM f
+UNION ALL SELECT 'images_id', count(*), count(images_id), count(images_id)::DOUBLE / count(*) FROM f
+UNION ALL SELECT 'external_links_id', count(*), count(external_links_id), count(external_links_id)::DOUBLE / count(*) FROM f
+UNION ALL SELECT 'news_id', count(*), count(news_id), count(news_id)::DOUBLE / count(*) FROM f"""
+
 # -- other sources ----------------------------------------------------------------------------
 
 EVENTS_USER_HUB = f"""SELECT {_h('user_id', "'events'")} AS hsh_hub_user, user_id, 'events' AS source_nm,
@@ -423,6 +430,7 @@ REFERENCE_SQL: dict[str, str] = {
     "busiest_publication_dates": BUSIEST_PUBLICATION_DATES,
     "transcript_coverage_by_year": TRANSCRIPT_COVERAGE_BY_YEAR,
     "comic_cost_summary": COMIC_COST_SUMMARY,
+    "fact_key_coverage": FACT_KEY_COVERAGE,
     "events_user_hub": EVENTS_USER_HUB,
     "events_latest_per_user": EVENTS_LATEST_PER_USER,
     "events_user_type_link": EVENTS_USER_TYPE_LINK,

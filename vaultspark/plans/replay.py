@@ -88,6 +88,27 @@ def satellite_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def version_churn(sats: Mapping[str, DataFrame]) -> DataFrame:
+    """Per satellite: keys, versions, keys with more than one version, most versions of one key.
+
+    Versions are counted per key first (one row per key), so a hot key
+    costs one row.
+    """
+    parts = []
+    for e in ENTITIES:
+        per_key = sats[e.sat].groupBy(e.hub_hash).agg(F.count(F.lit(1)).alias("_v"))
+        parts.append(per_key.agg(
+            F.count(F.lit(1)).cast("bigint").alias("keys"),
+            F.coalesce(F.sum("_v"), F.lit(0)).cast("bigint").alias("versions"),
+            F.count(F.when(F.col("_v") > 1, 1)).cast("bigint").alias("changed_keys"),
+            F.coalesce(F.max("_v"), F.lit(0)).cast("bigint").alias("max_versions"),
+        ).select(F.lit(e.sat).alias("table_nm"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The 102 declared checks over the given tables."""
     return quality_report(tables, all_checks())

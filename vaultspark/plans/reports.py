@@ -118,3 +118,18 @@ def comic_cost_summary(dim_comic: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("comics"),
         F.coalesce(F.sum(letter_cost("safe_title_txt")), F.lit(0)).cast("bigint").alias("total_cost_amt"),
         F.count(F.when(F.col("safe_title_txt").isNull(), 1)).cast("bigint").alias("comics_without_title"))
+
+
+def fact_key_coverage(fact: DataFrame) -> DataFrame:
+    """Per dimension key of the fact: rows, rows carrying the key, and that share.
+
+    A falling share after a load points at a feed that stopped delivering
+    dates, images, URLs or news.  One scan; the four counts are unpivoted.
+    """
+    keys = ["published_date_id", "images_id", "external_links_id", "news_id"]
+    counts = fact.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(k).alias(k) for k in keys])
+    stack = ", ".join(f"'{k}', {k}" for k in keys)
+    long = counts.selectExpr("_rows", f"stack({len(keys)}, {stack}) as (key_nm, with_key)")
+    return long.select("key_nm", F.col("_rows").cast("bigint").alias("fact_rows"),
+                       F.col("with_key").cast("bigint").alias("with_key"),
+                       (F.col("with_key").cast("double") / F.col("_rows").cast("double")).alias("share"))
