@@ -114,52 +114,75 @@ def _stage_wave(wh: Warehouse, tables: dict[str, DataFrame], result: LoadResult,
     result.staged.update(wh.stage_many(candidates))
 
 
-def _batch_keys(prepared_batch: DataFrame, entity) -> DataFrame:
-    return prepared_batch.where(entity.usable()).select(entity.key).distinct()
+def _null_time_keys(prepared_history: DataFrame, usable, keys: list[str]) -> DataFrame:
+    """Keys that have a row with a NULL load time in the history.
+
+    Such a key's last-seen time is NULL for good, so no later load changes
+    its hub, link or satellite rows.  The scan filters on ``load_ts IS
+    NULL``, which Parquet row-group statistics (null counts) prune.
+    """
+    return prepared_history.where(F.col("load_ts").isNull() & usable).select(*keys).distinct()
 
 
 def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refresh: bool = False,
-         batch: DataFrame | None = None, check: bool = False, label: str = "",
-         stop: Callable[[str], None] | None = None) -> LoadResult:
+         batch: DataFrame | None = None, history: DataFrame | None = None, check: bool = False,
+         label: str = "", stop: Callable[[str], None] | None = None) -> LoadResult:
     """Apply one load of the raw feed ``raw`` to the warehouse and commit it.
 
     Tables are written in three waves of independent tables — hubs and
     links, then satellites, then dimensions and fact — each wave's writes
-    running side by side.  ``batch`` (optional) holds the rows that are new
-    in this load; only their keys can change a satellite, so staging reads
-    just those keys.  With ``check`` the declared checks run after the vault
-    and after the marts, marts downstream of a failed check are not
-    published, and the report is written as a table.  ``stop`` is called
-    with each table name before its wave is written.
+    running side by side.
+
+    With ``batch`` (the rows new in this load) and ``history`` (the rows
+    of all earlier loads, ``raw`` being their union) an incremental load
+    reads only the batch, the current tables and the keys whose history
+    holds a NULL load time.  This is exact because every earlier candidate
+    time of a key is at or below the table's mark, and a satellite's open
+    version starts at the key's newest earlier time; so only batch rows newer
+    than the mark (or than the open version) can change anything.  Without
+    them the load reads the whole raw table.
+
+    With ``check`` the declared checks run after the vault and after the
+    marts, marts downstream of a failed check are not published, and the
+    report is written as a table.  ``stop`` is called with each table name
+    before its wave is written.
     """
     result = LoadResult(run_id)
     prepared = prepare(R.stg_data(raw))
-    prepared_batch = prepare(R.stg_data(batch)) if batch is not None else None
+    incremental_batch = batch is not None and history is not None and not full_refresh
+    if incremental_batch:
+        new_rows = prepare(R.stg_data(batch))
+        past = prepare(R.stg_data(history))
 
     # Wave 1: hubs and links.
-    keyed = [(e.hub, PRIMARY_KEYS[e.hub], lambda rows, e=e: R.hub(rows, e)) for e in ENTITIES]
-    keyed += [(lk.name, PRIMARY_KEYS[lk.name], lambda rows, lk=lk: R.link(rows, lk)) for lk in LINKS_ALL]
+    keyed = [(e.hub, [e.key], e.usable(), lambda rows, e=e: R.hub(rows, e)) for e in ENTITIES]
+    keyed += [(lk.name, [k for k, _ in lk.keys], lk.usable(), lambda rows, lk=lk: R.link(rows, lk))
+              for lk in LINKS_ALL]
     wave: dict[str, DataFrame] = {}
-    for name, key, build in keyed:
+    for name, keys, usable, build in keyed:
         if full_refresh:
             wave[name] = build(prepared)
+            continue
+        mark = wh.hwm(name)
+        if incremental_batch:
+            rows = new_rows.join(_null_time_keys(past, usable, keys), on=keys, how="left_anti")
         else:
-            mark = wh.hwm(name)
-            delta = build(prefilter_for_watermark(prepared, "load_ts", mark)).where(
-                F.col("load_ts") > F.lit(mark).cast("timestamp_ntz"))
-            wave[name] = incremental_upsert(wh.read_or_empty(name), delta, key)
+            rows = prefilter_for_watermark(prepared, "load_ts", mark)
+        delta = build(rows).where(F.col("load_ts") > F.lit(mark).cast("timestamp_ntz"))
+        wave[name] = incremental_upsert(wh.read_or_empty(name), delta, PRIMARY_KEYS[name])
     _stage_wave(wh, wave, result, stop)
 
     # Wave 2: satellites; full refreshes keep existing history.
     wave = {}
     for e in ENTITIES:
-        history = wh.read(e.sat)
-        if full_refresh and history is not None:
+        current = wh.read(e.sat)
+        if full_refresh and current is not None:
             continue
-        rows = prepared
-        if prepared_batch is not None:
-            rows = prepared.join(_batch_keys(prepared_batch, e), on=e.key, how="left_semi")
-        wave[e.sat] = scd2_snapshot(history, R.stage(rows, e), e.hub_hash, e.meta)
+        if incremental_batch:
+            rows = new_rows.join(_null_time_keys(past, e.usable(), [e.key]), on=e.key, how="left_anti")
+        else:
+            rows = prepared
+        wave[e.sat] = scd2_snapshot(current, R.stage(rows, e), e.hub_hash, e.meta)
     _stage_wave(wh, wave, result, stop)
 
     failed: set[str] = set()
@@ -237,8 +260,9 @@ def load_runs_in_order(wh: Warehouse, feed: DataFrame, run_ids: Iterable[int], *
         raw = feed.where(F.col("run_id") <= r)
         low = F.lit(True) if previous is None else (F.col("run_id") > previous)
         batch = feed.where(low & (F.col("run_id") <= r))
+        history = feed.where(F.lit(False) if previous is None else (F.col("run_id") <= previous))
         hook = (lambda name, r=r: stop(r, name)) if stop is not None else None
-        load(wh, raw, run_id=r, batch=batch, stop=hook, label=f"run {r}")
+        load(wh, raw, run_id=r, batch=batch, history=history, stop=hook, label=f"run {r}")
         if on_commit is not None:
             on_commit(r, wh)
         previous = r

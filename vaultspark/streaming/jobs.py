@@ -110,9 +110,8 @@ def stream_load_feed(stream: DataFrame, root: str) -> Warehouse:
             write_backfill(wh, backfill(raw, run_table), todo[-1])
             return
         for r in todo:
-            load(wh, raw.where(F.col("run_id") <= r), run_id=r,
-                 batch=df.sparkSession.read.schema(FEED_SCHEMA).parquet(f"{raw_path}/batch={epoch}")
-                 .where(F.col("run_id") == r), label=f"run {r}")
+            load(wh, raw.where(F.col("run_id") <= r), run_id=r, batch=raw.where(F.col("run_id") == r),
+                 history=raw.where(F.col("run_id") < r), label=f"run {r}")
 
     _run(stream.writeStream.foreachBatch(batch), f"{root}/_checkpoint")
     return open_warehouse(spark, wh_root)
