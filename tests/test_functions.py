@@ -13,6 +13,7 @@ from vaultspark.functions import (
     hash_key,
     hash_uniform,
     letter_cost,
+    ntz_literal,
     parse_int,
     random_score,
     random_views,
@@ -47,7 +48,7 @@ def test_hash_key_null_and_empty_differ(spark):
 ])
 def test_version_key_fixed_values(spark, ts, expected):
     key = hash_key(F.lit(1), F.lit("xkcd"))
-    assert one(spark, version_key(key, F.lit(ts).cast("timestamp_ntz"))) == expected
+    assert one(spark, version_key(key, ntz_literal(ts))) == expected
 
 
 def test_version_key_null_time_is_empty_text(spark):

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from vaultspark.functions import OPEN_END
+from vaultspark.functions import OPEN_END, ntz_literal
 from vaultspark.plans import history
 from vaultspark.sources.feed import COMIC_VERSIONS_SCHEMA, FEED_SCHEMA, read_table
 
@@ -37,7 +37,7 @@ def test_overlaps_match_brute_force_pairs(spark, sample):
 
 def test_repair_chains_versions(spark, sample):
     repaired = history.repair(read_table(spark, sample, "comic_versions"))
-    open_per = repaired.where(F.col("valid_to_ts") == F.lit(OPEN_END)).groupBy("comic_nr").count()
+    open_per = repaired.where(F.col("valid_to_ts") == ntz_literal(OPEN_END)).groupBy("comic_nr").count()
     assert open_per.where("count != 1").count() == 0
     assert open_per.count() == repaired.select("comic_nr").distinct().count()
     assert history.overlaps(repaired).count() == 0

@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from vaultspark.functions import FLOOR_TS, OPEN_END, hash_key
+from vaultspark.functions import FLOOR_TS, OPEN_END, hash_key, ntz_literal
 from vaultspark.operators.incremental import high_water_mark_value
 from vaultspark.plans import relations as R
 from vaultspark.plans.backfill import backfill, growth_by_run
@@ -152,7 +152,7 @@ def test_missing_comic_number_gives_image_but_no_comic_or_link(replayed, spark):
 
 def test_every_key_has_one_open_version_and_chained_intervals(replayed):
     sat = replayed["sat_comic"]
-    open_counts = sat.where(F.col("comic_valid_to_ts") == F.lit(OPEN_END)).groupBy("hsh_hub_comic").count()
+    open_counts = sat.where(F.col("comic_valid_to_ts") == ntz_literal(OPEN_END)).groupBy("hsh_hub_comic").count()
     assert open_counts.where("count != 1").count() == 0
     keys = sat.select("hsh_hub_comic").distinct().count()
     assert open_counts.count() == keys

@@ -11,6 +11,7 @@ from vaultspark.functions.values import (
     hash_uniform,
     letter_cost,
     letter_count,
+    ntz_literal,
     open_end_timestamp,
     parse_int,
     random_score,
@@ -29,6 +30,7 @@ __all__ = [
     "hash_uniform",
     "letter_cost",
     "letter_count",
+    "ntz_literal",
     "open_end_timestamp",
     "parse_int",
     "random_score",

@@ -21,14 +21,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal with exactly this wall-clock time.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def open_end_timestamp() -> Column:
     """The 9999-12-31 00:00:00 end that marks the current version."""
-    return F.lit(OPEN_END).cast("timestamp_ntz")
+    return ntz_literal(OPEN_END)
 
 
 def floor_timestamp() -> Column:
     """1900-01-01 00:00:00, the mark of an empty table."""
-    return F.lit(FLOOR_TS).cast("timestamp_ntz")
+    return ntz_literal(FLOOR_TS)
 
 
 def parse_int(c: Column | str) -> Column:

@@ -9,11 +9,13 @@ reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultspark.operators.combine import union_all
+
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
     """One row per non-NULL value occurring more than once, with its count."""
@@ -76,7 +78,6 @@ class Check:
     parent: str = ""
     parent_field: str = ""
     where: str = ""  # optional SQL filter: the check applies to these rows only
-    extra: dict = field(default_factory=dict, compare=False)
 
 
 def _failure_counts(table: str, df: DataFrame, checks: Sequence[Check],
@@ -128,9 +129,7 @@ def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     parts: list[DataFrame] = []
     for table, cs in by_table.items():
         parts.extend(_failure_counts(table, tables[table], cs, tables))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
+    report = union_all(parts)
     return report.select(
         "table_nm", "column_nm", "check_nm", F.col("failures").cast("bigint").alias("failures"),
         F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"))

@@ -8,6 +8,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultspark.functions import ntz_literal
+
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Select ``mapping``'s keys, renamed to its values, in mapping order."""
@@ -47,7 +49,7 @@ def filter_non_empty(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 def filter_after_watermark(df: DataFrame, col: str, hwm: dt.datetime) -> DataFrame:
     """Keep rows strictly newer than the high-water mark; NULL is never newer."""
-    return df.where(F.col(col) > F.lit(hwm).cast("timestamp_ntz"))
+    return df.where(F.col(col) > ntz_literal(hwm))
 
 
 def prefilter_for_watermark(df: DataFrame, col: str, hwm: dt.datetime) -> DataFrame:
@@ -57,4 +59,4 @@ def prefilter_for_watermark(df: DataFrame, col: str, hwm: dt.datetime) -> DataFr
     NULL time hides the key, so rows at or below the mark can be dropped
     before the deduplication.  This lets the filter reach the Parquet scan.
     """
-    return df.where((F.col(col) > F.lit(hwm).cast("timestamp_ntz")) | F.col(col).isNull())
+    return df.where((F.col(col) > ntz_literal(hwm)) | F.col(col).isNull())

@@ -23,7 +23,7 @@ def _order_struct(order: Sequence[str], carry: Sequence[str]) -> Column:
 
 
 def previous_in_sequence(df: DataFrame, key: Sequence[str], order: Sequence[str], carry: Sequence[str],
-                         time_col: str, bucket: str = "day", prefix: str = "prev_") -> DataFrame:
+                         time_col: str, bucket: str = "hour", prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c`` for every ``c`` in ``carry``: its value in the key's previous row.
 
     Rows are ordered by ``order`` ascending with NULL first; ``order`` must

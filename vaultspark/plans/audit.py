@@ -180,7 +180,7 @@ def comic_change_log(feed: DataFrame) -> DataFrame:
     """Deliveries whose payload differs from the same comic's previous delivery.
 
     Exact repeats count once.  The previous delivery is found per comic in
-    day buckets (see ``previous_in_sequence``), so a comic delivered on every
+    hour buckets (see ``previous_in_sequence``), so a comic delivered on every
     run does not make one task do all of its work.
     """
     rows = (feed.where(F.col("num").isNotNull() & F.col("load_ts").isNotNull())

@@ -43,6 +43,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultspark.operators.combine import union_all
 from vaultspark.functions import (
     floor_timestamp,
     hash_key,
@@ -287,9 +288,6 @@ def growth_by_run(bf: Backfill) -> DataFrame:
         arrived = bf.arrivals[t].groupBy(F.col(RUN).alias("run_id")).agg(F.count(F.lit(1)).alias("_n"))
         zeros = bf.runs.select("run_id", F.lit(0).cast("bigint").alias("_n"))
         parts.append(arrived.unionByName(zeros).select(F.lit(t).alias("table_nm"), "run_id", "_n"))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    per = allp.groupBy("table_nm", "run_id").agg(F.sum("_n").alias("_n"))
+    per = union_all(parts).groupBy("table_nm", "run_id").agg(F.sum("_n").alias("_n"))
     w = Window.partitionBy("table_nm").orderBy("run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per.select("run_id", "table_nm", F.sum("_n").over(w).cast("bigint").alias("row_count"))

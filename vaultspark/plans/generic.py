@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultspark.functions import LETTER_RATE, hash_key, letter_count
+from vaultspark.functions import LETTER_RATE, hash_key, letter_count, ntz_literal
 from vaultspark.operators.incremental import incremental_upsert
 from vaultspark.operators.latest import latest_per_key
 from vaultspark.operators.select import filter_non_empty, filter_not_null
@@ -55,7 +55,7 @@ UPSERT_COLUMNS = ["l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", "l_qua
 def lineitem_keyed_upsert(lineitem: DataFrame, split: dt.datetime = dt.datetime(1996, 1, 1)) -> DataFrame:
     """Older line items as the target, newer ones as the delta, upserted by order key."""
     rows = lineitem.select(*UPSERT_COLUMNS)
-    cut = F.lit(split).cast("timestamp_ntz")
+    cut = ntz_literal(split)
     target = rows.where(F.col("l_shipdate") < cut)
     delta = rows.where(F.col("l_shipdate") >= cut)
     return incremental_upsert(target, delta, "l_orderkey")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultspark.functions import open_end_timestamp
+from vaultspark.functions import ntz_literal, open_end_timestamp
 from vaultspark.operators.latest import latest_per_key
 
 LEGACY_KEY = "comic_nr"
@@ -112,5 +112,5 @@ def merge_feed(history: DataFrame, feed: DataFrame) -> DataFrame:
 
 def as_of(history: DataFrame, moment: dt.datetime, key: str, valid_from: str, valid_to: str) -> DataFrame:
     """Versions in force at ``moment``: valid_from <= moment < valid_to (NULL starts never match)."""
-    t = F.lit(moment).cast("timestamp_ntz")
+    t = ntz_literal(moment)
     return history.where((F.col(valid_from) <= t) & (t < F.col(valid_to)))

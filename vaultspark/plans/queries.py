@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultspark.operators.combine import union_all
 from vaultspark.operators.quality import PrimaryKeyViolation, check_relationship, key_checks
 from vaultspark.plans import audit, generic, history, replay, reports
 from vaultspark.plans import relations as R
@@ -226,10 +227,7 @@ def fact_comic(spark: SparkSession, base: str) -> DataFrame:
     dims = {d.entity.name: d for d in DIMENSIONS}
     checks = [check_relationship(fact, lk.fact_col, star[dims[lk.far.name].name], dims[lk.far.name].key)
               .select(F.lit(lk.fact_col).alias("col")) for lk in LINKS_ALL]
-    dangling = checks[0]
-    for c in checks[1:]:
-        dangling = dangling.unionByName(c)
-    bad = dangling.limit(1).collect()
+    bad = union_all(checks).limit(1).collect()
     if bad:
         raise DanglingDimensionKey(f"fact_comic.{bad[0]['col']} has keys missing from its dimension")
     return fact

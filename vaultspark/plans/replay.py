@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultspark.operators.combine import union_all
 from vaultspark.functions import floor_timestamp
 from vaultspark.operators.quality import quality_report
 from vaultspark.plans.backfill import Backfill, backfill
@@ -68,10 +69,7 @@ def high_water_marks(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, the greatest load_ts ignoring NULL, else 1900-01-01."""
     parts = [tables[t].agg(F.coalesce(F.max("load_ts"), floor_timestamp()).alias("hwm_ts"))
              .select(F.lit(t).alias("table_nm"), "hwm_ts") for t in STORED_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def satellite_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -82,10 +80,7 @@ def satellite_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
         orphans = tables[e.sat].join(hub_keys, on=e.hub_hash, how="left_anti")
         parts.append(orphans.agg(F.count(F.lit(1)).cast("bigint").alias("orphan_rows"))
                      .select(F.lit(e.sat).alias("table_nm"), "orphan_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def version_churn(sats: Mapping[str, DataFrame]) -> DataFrame:
@@ -103,10 +98,7 @@ def version_churn(sats: Mapping[str, DataFrame]) -> DataFrame:
             F.count(F.when(F.col("_v") > 1, 1)).cast("bigint").alias("changed_keys"),
             F.coalesce(F.max("_v"), F.lit(0)).cast("bigint").alias("max_versions"),
         ).select(F.lit(e.sat).alias("table_nm"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def report(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -138,10 +130,7 @@ def reload_no_new_rows(spark: SparkSession, wh: Warehouse, feed: DataFrame) -> D
         parts.append(diff.agg(F.count(F.lit(1)).cast("bigint").alias("changed_rows")).select(
             F.lit(t).alias("table_nm"), F.lit(before[t].row_count).cast("bigint").alias("rows_before"),
             F.lit(wh.version(t).row_count).cast("bigint").alias("rows_after"), "changed_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def restart_after_stop(spark: SparkSession, root: str, feed: DataFrame, runs: DataFrame,

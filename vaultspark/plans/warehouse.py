@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vaultspark.functions import ntz_literal
 from vaultspark.operators.incremental import incremental_upsert, scd2_snapshot
 from vaultspark.operators.quality import quality_report
 from vaultspark.operators.select import prefilter_for_watermark
@@ -168,7 +169,7 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
             rows = new_rows.join(_null_time_keys(past, usable, keys), on=keys, how="left_anti")
         else:
             rows = prefilter_for_watermark(prepared, "load_ts", mark)
-        delta = build(rows).where(F.col("load_ts") > F.lit(mark).cast("timestamp_ntz"))
+        delta = build(rows).where(F.col("load_ts") > ntz_literal(mark))
         wave[name] = incremental_upsert(wh.read_or_empty(name), delta, PRIMARY_KEYS[name])
     _stage_wave(wh, wave, result, stop)
 
@@ -210,7 +211,7 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
             wave[name] = build(hub_now)
         else:
             mark = wh.hwm(name)
-            changed = build(hub_now.where(F.col("load_ts") > F.lit(mark).cast("timestamp_ntz")))
+            changed = build(hub_now.where(F.col("load_ts") > ntz_literal(mark)))
             wave[name] = incremental_upsert(wh.read_or_empty(name), changed, PRIMARY_KEYS[name])
     _stage_wave(wh, wave, result, stop)
 

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vaultspark.operators.combine import union_all
 from vaultspark.functions import FLOOR_TS
 
 log = logging.getLogger(__name__)
@@ -236,9 +237,7 @@ class Warehouse:
                 for f in futures:
                     f.result()
         parts = [self._key_stats(name, paths[name], c.key, c.load_col) for name, c in candidates.items()]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
+        union = union_all(parts)
         results: dict[str, StageResult] = {}
         for stats in union.collect():  # one small row per table
             name = stats["table_nm"]

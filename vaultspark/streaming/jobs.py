@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vaultspark.functions import ntz_literal
 from vaultspark.operators.incremental import incremental_upsert
 from vaultspark.operators.select import prefilter_for_watermark
 from vaultspark.plans.generic import events_user_hub
@@ -141,7 +142,7 @@ def stream_events_user_hub(stream: DataFrame, root: str) -> str:
         mark = wh.hwm("hub_user")
         rows = prefilter_for_watermark(raw.withColumnRenamed("ts", "load_ts"), "load_ts", mark)
         rows = rows.join(users, on="user_id", how="left_semi").withColumnRenamed("load_ts", "ts")
-        delta = events_user_hub(rows).where(F.col("load_ts") > F.lit(mark).cast("timestamp_ntz"))
+        delta = events_user_hub(rows).where(F.col("load_ts") > ntz_literal(mark))
         current = wh.read("hub_user")
         new = delta if current is None else incremental_upsert(current, delta, "hsh_hub_user")
         wh.stage("hub_user", new, "hsh_hub_user")
