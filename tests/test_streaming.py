@@ -61,7 +61,7 @@ def test_stream_load_feed_survives_restart(spark, tmp_path):
     for name in STORED_TABLES:
         a, b = expected[name], got[name].select(*expected[name].columns)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
-    quarantined = spark.read.parquet(f"{root}/quarantine").count()
+    quarantined = spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/quarantine").count()
     assert quarantined == sum(1 for r in FEED_ROWS if r[11] is None)
 
 

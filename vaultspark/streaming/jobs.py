@@ -10,6 +10,7 @@ everything available and then stops, which suits scheduled runs.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,20 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
         return None
 
 
+def _attempt_folder(root: str, epoch: int) -> str:
+    """A new folder for one attempt at one micro-batch.
+
+    Attempts never overwrite or delete earlier ones; a replayed batch adds a
+    second copy of its rows, which no loading rule can tell from one copy
+    (every rule takes a maximum over a key's rows).
+    """
+    return f"{root}/batch-{epoch:010d}-{uuid.uuid4().hex[:12]}"
+
+
+def _read_parts(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
+
+
 def _run(query_writer, checkpoint: str) -> None:
     q = (query_writer.option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -80,8 +95,8 @@ def stream_load_feed(stream: DataFrame, root: str) -> Warehouse:
     """Keep the warehouse under ``<root>/warehouse`` loaded from a stream of feed rows.
 
     Each micro-batch quarantines rows without a load time, appends the rest
-    to the raw table (one folder per batch, rewritten whole if the batch is
-    replayed), then loads its runs in ascending run order.  Runs already
+    to the raw table (a new folder per attempt), then loads its runs in
+    ascending run order.  Runs already
     committed are skipped, so replays change nothing.  When the warehouse is
     still empty, the batch's runs are loaded in one pass by the backfill,
     which gives exactly the tables of loading them one by one.
@@ -93,14 +108,13 @@ def stream_load_feed(stream: DataFrame, root: str) -> Warehouse:
     def batch(df: DataFrame, epoch: int) -> None:
         df = df.persist()
         try:
-            df.where(F.col("load_ts").isNull()).write.mode("overwrite").parquet(
-                f"{quarantine_path}/batch={epoch}")
-            df.where(F.col("load_ts").isNotNull()).write.mode("overwrite").parquet(f"{raw_path}/batch={epoch}")
+            df.where(F.col("load_ts").isNull()).write.parquet(_attempt_folder(quarantine_path, epoch))
+            df.where(F.col("load_ts").isNotNull()).write.parquet(_attempt_folder(raw_path, epoch))
             runs = sorted(int(r[0]) for r in df.where(F.col("load_ts").isNotNull())
                           .select("run_id").distinct().collect())
         finally:
             df.unpersist()
-        raw = spark.read.schema(FEED_SCHEMA).parquet(raw_path).select(*FEED_SCHEMA.fieldNames())
+        raw = _read_parts(spark, raw_path, FEED_SCHEMA).select(*FEED_SCHEMA.fieldNames())
         wh = open_warehouse(spark, wh_root)
         done = wh.last_run_id
         todo = [r for r in runs if done is None or r > done]
@@ -133,12 +147,13 @@ def stream_events_user_hub(stream: DataFrame, root: str) -> str:
     wh = Warehouse(spark, f"{root}/hub")
 
     def batch(df: DataFrame, epoch: int) -> None:
-        df.where(F.col("ts").isNull()).write.mode("overwrite").parquet(f"{quarantine_path}/batch={epoch}")
-        df.where(F.col("ts").isNotNull()).write.mode("overwrite").parquet(f"{raw_path}/batch={epoch}")
         if wh.last_run_id is not None and epoch <= wh.last_run_id:
             return
-        raw = spark.read.schema(df.schema).parquet(raw_path)
-        users = spark.read.schema(df.schema).parquet(f"{raw_path}/batch={epoch}").select("user_id").distinct()
+        df.where(F.col("ts").isNull()).write.parquet(_attempt_folder(quarantine_path, epoch))
+        part = _attempt_folder(raw_path, epoch)
+        df.where(F.col("ts").isNotNull()).write.parquet(part)
+        raw = _read_parts(spark, raw_path, df.schema)
+        users = spark.read.schema(df.schema).parquet(part).select("user_id").distinct()
         mark = wh.hwm("hub_user")
         rows = prefilter_for_watermark(raw.withColumnRenamed("ts", "load_ts"), "load_ts", mark)
         rows = rows.join(users, on="user_id", how="left_semi").withColumnRenamed("load_ts", "ts")
