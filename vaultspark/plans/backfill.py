@@ -37,6 +37,7 @@ row per run (the marks), whose size is the number of load runs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -85,29 +86,35 @@ class Backfill:
     tables: dict[str, DataFrame]
     arrivals: dict[str, DataFrame]
     runs: DataFrame  # run_id of every load run, ascending
-    shared: list[DataFrame]  # intermediates that several tables reuse
+    lookup: DataFrame  # run id -> load run, one row per run
+    shared: list[DataFrame]  # per-key intermediates that several tables reuse
 
-    def persist(self) -> "Backfill":
-        """Keep the shared intermediates (memory, spilling to disk) while the tables are written.
+    def persist(self, parallelism: int = 8) -> "Backfill":
+        """Compute the run lookup and the shared intermediates once, before the tables.
 
-        Lost blocks are recomputed from their lineage, so this survives
-        executor loss.
+        They are kept in memory, spilling to disk; lost blocks are recomputed
+        from their lineage, so this survives executor loss.  The raw feed
+        itself is not cached: each intermediate reads only its own columns.
+        The intermediates are computed side by side.
         """
+        self.lookup.persist(StorageLevel.MEMORY_AND_DISK)
+        self.lookup.count()
         for df in self.shared:
             df.persist(StorageLevel.MEMORY_AND_DISK)
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            for f in [pool.submit(df.count) for df in self.shared]:
+                f.result()
         return self
 
     def unpersist(self) -> None:
-        for df in self.shared:
+        for df in [self.lookup, *self.shared]:
             df.unpersist()
 
 
-def assign_runs(feed: DataFrame, runs: DataFrame, through: int | None = None) -> DataFrame:
-    """Tag each feed row with the load run that first sees it.
+def run_lookup(feed: DataFrame, runs: DataFrame, through: int | None = None) -> DataFrame:
+    """``run_id -> _run``: the first load run at or above each run id of the feed.
 
-    Run r loads the rows with run_id at or below r, so a row belongs to the
-    first load run at or above its run_id.  The lookup is built over the
-    distinct run ids only (one row per run) and joined back by run_id.
+    Built over the distinct run ids only, so it has one row per run.
     """
     run_ids = runs.select(F.col("run_id").cast("bigint").alias("_id"))
     if through is not None:
@@ -118,9 +125,17 @@ def assign_runs(feed: DataFrame, runs: DataFrame, through: int | None = None) ->
     # A run with the same id as a feed row sorts after it, inside the frame.
     w = Window.orderBy(F.col("_id"), F.col("_is_run").asc()).rowsBetween(
         Window.currentRow, Window.unboundedFollowing)
-    lookup = (ids.select("_id", "_is_run", F.min(F.when(F.col("_is_run"), F.col("_id"))).over(w).alias(RUN))
-              .where(~F.col("_is_run") & F.col(RUN).isNotNull())
-              .select(F.col("_id").alias("run_id"), RUN))
+    return (ids.select("_id", "_is_run", F.min(F.when(F.col("_is_run"), F.col("_id"))).over(w).alias(RUN))
+            .where(~F.col("_is_run") & F.col(RUN).isNotNull())
+            .select(F.col("_id").alias("run_id"), RUN))
+
+
+def assign_runs(feed: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Tag each feed row with the load run that first sees it.
+
+    Run r loads the rows with run_id at or below r, so a row belongs to the
+    first load run at or above its run_id (see ``run_lookup``).
+    """
     return feed.join(lookup, on="run_id", how="inner")
 
 
@@ -204,7 +219,8 @@ def _far_column(lk: Link, col: str) -> Column:
 
 def backfill(feed: DataFrame, runs: DataFrame, through: int | None = None) -> Backfill:
     """The twenty stored tables after loading every run (up to ``through``) in order."""
-    tagged = assign_runs(feed, runs, through)
+    lookup = run_lookup(feed, runs, through)
+    tagged = assign_runs(feed, lookup)
     prepared = prepare(tagged.select(*staging_columns(), RUN))
     tables: dict[str, DataFrame] = {}
     arrivals: dict[str, DataFrame] = {}
@@ -273,7 +289,7 @@ def backfill(feed: DataFrame, runs: DataFrame, through: int | None = None) -> Ba
     if through is not None:
         run_ids = run_ids.where(F.col("run_id") <= F.lit(through))
     shared = [*hub_final.values(), *versions.values(), *link_ins.values()]
-    return Backfill({t: tables[t] for t in STORED_TABLES}, arrivals, run_ids, shared)
+    return Backfill({t: tables[t] for t in STORED_TABLES}, arrivals, run_ids, lookup, shared)
 
 
 def growth_by_run(bf: Backfill) -> DataFrame:
