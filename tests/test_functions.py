@@ -25,13 +25,14 @@ def one(spark, col):
     return spark.range(1).select(col.alias("v")).first()["v"]
 
 
+# Expected values are MD5 digests of the joined texts, e.g. md5("1-comics_api").
 @pytest.mark.parametrize("parts, expected", [
-    ((1, "xkcd"), "43fb1299230d15244fe66bead6b4b43a"),
-    ((20060101, "xkcd"), "38f4326282e1043d3b7baed87b385d8e"),
+    ((1, "comics_api"), "143ce34fc780056203fd5ad61c62ad49"),
+    ((20060101, "comics_api"), "ada5611482378412eeb4594302735fed"),
     (("a.png",), "32d3ca5e23f4ccf1e4c8660c40e75f33"),
-    (("a.png", "xkcd"), "76d81f14d5959bbfb6fda361c3566443"),
-    ((1, 20060101, "xkcd"), "b2cc84297b05565e9b69faea29a48904"),
-    ((None, "xkcd"), "48df1f398bf30301e5be413440d358e1"),
+    (("a.png", "comics_api"), "12546b1ce1773d71d469c646f602cf83"),
+    ((1, 20060101, "comics_api"), "51fa229820f7cc5214193ddfdac8e9a9"),
+    ((None, "comics_api"), "defa87cb9e61c511e2a69a72cfdff742"),
 ])
 def test_hash_key_fixed_values(spark, parts, expected):
     cols = [F.lit(p) if p is not None else F.lit(None).cast("string") for p in parts]
@@ -43,16 +44,16 @@ def test_hash_key_null_and_empty_differ(spark):
 
 
 @pytest.mark.parametrize("ts, expected", [
-    (dt.datetime(2024, 1, 1), "374325399310cffb1ff6ac012e744502"),
-    (dt.datetime(2024, 1, 2, 0, 0, 0, 120000), "b6597a2d9417acdfe3c9b1ce12a20658"),
+    (dt.datetime(2024, 1, 1), "c9a9157d86db924629b35b2ab85f14c6"),
+    (dt.datetime(2024, 1, 2, 0, 0, 0, 120000), "bcc5f5b9ae579e1565b33a183fd9db7f"),
 ])
 def test_version_key_fixed_values(spark, ts, expected):
-    key = hash_key(F.lit(1), F.lit("xkcd"))
+    key = hash_key(F.lit(1), F.lit("comics_api"))
     assert one(spark, version_key(key, ntz_literal(ts))) == expected
 
 
 def test_version_key_null_time_is_empty_text(spark):
-    key = hash_key(F.lit(1), F.lit("xkcd"))
+    key = hash_key(F.lit(1), F.lit("comics_api"))
     got = one(spark, version_key(key, F.lit(None).cast("timestamp_ntz")))
     assert got == one(spark, F.md5(F.concat(key, F.lit("|"))))
 

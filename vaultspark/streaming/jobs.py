@@ -117,14 +117,14 @@ def stream_load_feed(stream: DataFrame, root: str) -> Warehouse:
         raw = _read_parts(spark, raw_path, FEED_SCHEMA).select(*FEED_SCHEMA.fieldNames())
         wh = open_warehouse(spark, wh_root)
         done = wh.last_run_id
-        todo = [r for r in runs if done is None or r > done]
-        if not todo:
+        pending = [r for r in runs if done is None or r > done]
+        if not pending:
             return
         if done is None and not wh.tables():
-            run_table = spark.createDataFrame([(r,) for r in todo], "run_id bigint")
-            write_backfill(wh, backfill(raw, run_table), todo[-1])
+            run_table = spark.createDataFrame([(r,) for r in pending], "run_id bigint")
+            write_backfill(wh, backfill(raw, run_table), pending[-1])
             return
-        for r in todo:
+        for r in pending:
             load(wh, raw.where(F.col("run_id") <= r), run_id=r, batch=raw.where(F.col("run_id") == r),
                  history=raw.where(F.col("run_id") < r), label=f"run {r}")
 
