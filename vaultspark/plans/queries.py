@@ -298,18 +298,26 @@ def replay_runs(spark: SparkSession, base: str) -> DataFrame:
     return replay.counts(spark, wh)
 
 
+def _backfilled(spark: SparkSession, base: str):
+    """The replayed tables as one-pass plans, for jobs that need only some of them."""
+    feed = _feed(spark, base)
+    audit.assert_loadable(feed)
+    return backfill(feed, _runs(spark, base))
+
+
 def sat_comic_replay(spark: SparkSession, base: str) -> DataFrame:
-    wh, _ = _replayed(spark, base)
-    return wh.read(COMIC.sat)
+    """The comic satellite's version history after the run-by-run replay."""
+    return _backfilled(spark, base).tables[COMIC.sat]
 
 
 def fact_comic_replay(spark: SparkSession, base: str) -> DataFrame:
-    wh, _ = _replayed(spark, base)
-    return wh.read(FACT)
+    """The comic fact as the run-by-run replay leaves it."""
+    return _backfilled(spark, base).tables[FACT]
 
 
 def table_growth_by_run(spark: SparkSession, base: str) -> DataFrame:
-    return growth_by_run(backfill(_feed(spark, base), _runs(spark, base)))
+    """Rows of every stored table right after every load run."""
+    return growth_by_run(_backfilled(spark, base))
 
 
 def high_water_marks_after_replay(spark: SparkSession, base: str) -> DataFrame:
@@ -329,8 +337,8 @@ def quality_report_after_replay(spark: SparkSession, base: str) -> DataFrame:
 
 
 def comic_title_as_of(spark: SparkSession, base: str) -> DataFrame:
-    wh, _ = _replayed(spark, base)
-    return replay.title_as_of(wh.read(COMIC.sat))
+    """The comic version in force at the default moment, from the replayed history."""
+    return replay.title_as_of(_backfilled(spark, base).tables[COMIC.sat])
 
 
 def reload_no_new_rows(spark: SparkSession, base: str) -> DataFrame:
