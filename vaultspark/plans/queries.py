@@ -353,13 +353,13 @@ def full_refresh_after_replay(spark: SparkSession, base: str) -> DataFrame:
 
 
 def restart_after_stop(spark: SparkSession, base: str) -> DataFrame:
-    """Stop during the last run that delivers rows (before the comic satellite), then restart."""
+    """Stop during the last run that delivers rows (vault written, marts not), then restart."""
     feed, runs = _feed(spark, base), _runs(spark, base)
     ids = replay.run_ids(runs)
     last_with_rows = feed.agg(F.max("run_id")).first()[0]
     earlier = [r for r in ids if r < last_with_rows]
     completed = earlier[-1] if earlier else ids[0]
-    wh = replay.restart_after_stop(spark, new_workspace(spark, "restart"), feed, runs, completed, COMIC.sat)
+    wh = replay.restart_after_stop(spark, new_workspace(spark, "restart"), feed, runs, completed, FACT)
     return replay.counts(spark, wh)
 
 

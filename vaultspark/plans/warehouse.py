@@ -130,9 +130,9 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
          label: str = "", stop: Callable[[str], None] | None = None) -> LoadResult:
     """Apply one load of the raw feed ``raw`` to the warehouse and commit it.
 
-    Tables are written in three waves of independent tables — hubs and
-    links, then satellites, then dimensions and fact — each wave's writes
-    running side by side.
+    Tables are written in two waves of independent tables — hubs, links and
+    satellites, then dimensions and fact — each wave's writes running side
+    by side.
 
     With ``batch`` (the rows new in this load) and ``history`` (the rows
     of all earlier loads, ``raw`` being their union) an incremental load
@@ -155,7 +155,7 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
         new_rows = prepare(R.stg_data(batch))
         past = prepare(R.stg_data(history))
 
-    # Wave 1: hubs and links.
+    # Wave 1: hubs, links and satellites, which depend only on the feed and themselves.
     keyed = [(e.hub, [e.key], e.usable(), lambda rows, e=e: R.hub(rows, e)) for e in ENTITIES]
     keyed += [(lk.name, [k for k, _ in lk.keys], lk.usable(), lambda rows, lk=lk: R.link(rows, lk))
               for lk in LINKS_ALL]
@@ -171,10 +171,7 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
             rows = prefilter_for_watermark(prepared, "load_ts", mark)
         delta = build(rows).where(F.col("load_ts") > ntz_literal(mark))
         wave[name] = incremental_upsert(wh.read_or_empty(name), delta, PRIMARY_KEYS[name])
-    _stage_wave(wh, wave, result, stop)
-
-    # Wave 2: satellites; full refreshes keep existing history.
-    wave = {}
+    # Satellites: full refreshes keep existing history.
     for e in ENTITIES:
         current = wh.read(e.sat)
         if full_refresh and current is not None:
@@ -192,7 +189,7 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
         result.report += [tuple(r) for r in rows]
         failed = {r["table_nm"] for r in rows if r["status"] == "fail"}
 
-    # Wave 3: marts, from the vault as this load leaves it.
+    # Wave 2: marts, from the vault as this load leaves it.
     vault = _tables(wh, HUBS + LINK_TABLES + SATS)
     sats = {e.sat: vault[e.sat] for e in ENTITIES}
     links = {lk.name: vault[lk.name] for lk in LINKS_ALL}
