@@ -24,10 +24,6 @@ CHANGE_PAYLOAD = ["title", "safe_title", "transcript", "alt", "link", "news", "i
 # Columns that make up a delivery's payload, for revision counts and conflicts.
 FULL_PAYLOAD = ["day", "month", "year", *CHANGE_PAYLOAD]
 
-VALIDATION_RULES = ["num_null", "load_ts_null", "date_part_null", "date_invalid", "safe_title_null",
-                    "exact_repeat", "same_time_conflict"]
-
-
 def _digits(c: str) -> Column:
     return F.col(c).rlike("^[0-9]+$")
 

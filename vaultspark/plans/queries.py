@@ -10,6 +10,7 @@ fresh workspace per call.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,14 +64,21 @@ def _prepared(spark: SparkSession, base: str) -> DataFrame:
     return prepare(R.stg_data(_feed(spark, base)))
 
 
-def _publish(spark: SparkSession, name: str, df: DataFrame, workspace: str) -> DataFrame:
-    """Write one table through the primary-key gate and return the published version."""
+def _publish(spark: SparkSession, name: str, df: DataFrame, workspace: str,
+             validate: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Write one table through the primary-key gate and return the published version.
+
+    ``validate`` (optional) inspects the staged version and raises to refuse
+    it; only a version that passes is committed.
+    """
     wh = open_warehouse(spark, new_workspace(spark, workspace))
     layout = FACT_LAYOUT if name == FACT else ()
     result = wh.stage(name, df, PRIMARY_KEYS[name], layout=layout)
     if not result.published:
         raise PrimaryKeyViolation(
             f"{name}: {result.null_keys} NULL keys, {result.repeated_keys} repeated keys; not published")
+    if validate is not None:
+        validate(wh.read(name))
     wh.commit(label=name)
     return wh.read(name)
 
@@ -223,14 +231,16 @@ class DanglingDimensionKey(ValueError):
 def fact_comic(spark: SparkSession, base: str) -> DataFrame:
     """The fact, published through the key gate once every dimension key resolves."""
     star = _star(spark, base)
-    fact = _publish(spark, FACT, star[FACT], FACT)
     dims = {d.entity.name: d for d in DIMENSIONS}
-    checks = [check_relationship(fact, lk.fact_col, star[dims[lk.far.name].name], dims[lk.far.name].key)
-              .select(F.lit(lk.fact_col).alias("col")) for lk in LINKS_ALL]
-    bad = union_all(checks).limit(1).collect()
-    if bad:
-        raise DanglingDimensionKey(f"fact_comic.{bad[0]['col']} has keys missing from its dimension")
-    return fact
+
+    def keys_resolve(staged: DataFrame) -> None:
+        checks = [check_relationship(staged, lk.fact_col, star[dims[lk.far.name].name], dims[lk.far.name].key)
+                  .select(F.lit(lk.fact_col).alias("col")) for lk in LINKS_ALL]
+        bad = union_all(checks).limit(1).collect()
+        if bad:
+            raise DanglingDimensionKey(f"fact_comic.{bad[0]['col']} has keys missing from its dimension")
+
+    return _publish(spark, FACT, star[FACT], FACT, validate=keys_resolve)
 
 
 def fact_comic_all_versions(spark: SparkSession, base: str) -> DataFrame:
