@@ -39,12 +39,18 @@ def shared_root(spark: SparkSession) -> str:
     folder created and set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = None
+    try:
+        context = spark.sparkContext
+    except Exception:  # a remote (Connect) session has no SparkContext
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="vaultspark-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        if context is not None:
+            context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
