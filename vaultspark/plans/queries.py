@@ -10,7 +10,7 @@ fresh workspace per call.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,7 +186,7 @@ def sat_news(spark: SparkSession, base: str) -> DataFrame:
 
 # -- marts (full load) --------------------------------------------------------------------
 
-def _vault(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+def _vault(spark: SparkSession, base: str) -> Mapping[str, DataFrame]:
     return R.full_vault(_feed(spark, base))
 
 
@@ -215,11 +215,11 @@ def dim_news_data(spark: SparkSession, base: str) -> DataFrame:
     return _dim(spark, base, DIM_NEWS)
 
 
-def _fact_inputs(v: dict[str, DataFrame]):
+def _fact_inputs(v: Mapping[str, DataFrame]):
     return ({e.sat: v[e.sat] for e in ENTITIES}, {lk.name: v[lk.name] for lk in LINKS_ALL})
 
 
-def _star(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+def _star(spark: SparkSession, base: str) -> Mapping[str, DataFrame]:
     """Dimensions and fact of a full load, computed without storage."""
     return R.marts(_vault(spark, base))
 

@@ -6,7 +6,7 @@ the prepared feed; dimensions and the fact are functions of the vault.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -191,25 +191,52 @@ def fanout_keys(hub_rows: DataFrame, sats: Mapping[str, DataFrame],
     return per_id.where(F.col("row_count") > 1).select("comic_id", F.col("row_count").cast("bigint"))
 
 
-def full_vault(feed: DataFrame) -> dict[str, DataFrame]:
+class LazyTables(Mapping):
+    """Tables built on first use, so a job plans only the tables it reads.
+
+    Building a DataFrame makes Spark analyze its plan on the driver; a report
+    that needs two tables should not pay for twenty.
+    """
+
+    def __init__(self, builders: Mapping[str, Callable[[], DataFrame]]):
+        self._builders = dict(builders)
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def full_vault(feed: DataFrame) -> LazyTables:
     """All vault tables (hubs, links, first satellite snapshots) of one full load."""
     prepared = prepare(stg_data(feed))
-    tables: dict[str, DataFrame] = {}
+    builders: dict[str, Callable[[], DataFrame]] = {}
     for e in ENTITIES:
-        tables[e.hub] = hub(prepared, e)
+        builders[e.hub] = lambda e=e: hub(prepared, e)
     for lk in LINKS_ALL:
-        tables[lk.name] = link(prepared, lk)
+        builders[lk.name] = lambda lk=lk: link(prepared, lk)
     for e in ENTITIES:
-        tables[e.sat] = satellite_first(stage(prepared, e), e)
-    return tables
+        builders[e.sat] = lambda e=e: satellite_first(stage(prepared, e), e)
+    return LazyTables(builders)
 
 
-def marts(vault: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def marts(vault: Mapping[str, DataFrame]) -> LazyTables:
     """Dimensions and fact over all hub rows of the vault."""
-    out: dict[str, DataFrame] = {}
+    builders: dict[str, Callable[[], DataFrame]] = {}
     for d in DIMENSIONS:
-        out[d.name] = dimension(vault[d.entity.hub], vault[d.entity.sat], d)
-    sats = {e.sat: vault[e.sat] for e in ENTITIES}
-    links = {lk.name: vault[lk.name] for lk in LINKS_ALL}
-    out["fact_comic"] = fact(vault[COMIC.hub], sats, links)
-    return out
+        builders[d.name] = lambda d=d: dimension(vault[d.entity.hub], vault[d.entity.sat], d)
+
+    def build_fact() -> DataFrame:
+        sats = {e.sat: vault[e.sat] for e in ENTITIES}
+        links = {lk.name: vault[lk.name] for lk in LINKS_ALL}
+        return fact(vault[COMIC.hub], sats, links)
+
+    builders["fact_comic"] = build_fact
+    return LazyTables(builders)
