@@ -41,3 +41,11 @@ def test_enforce_primary_key(spark):
     with pytest.raises(PrimaryKeyViolation):
         enforce_primary_key(df, "k")
     enforce_primary_key(spark.createDataFrame([(1,), (2,)], "k int"), "k")
+
+
+def test_changed_rows_counts_multiset_difference(spark):
+    from vaultspark.plans.replay import changed_rows
+    old = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "k int, v string")
+    new = spark.createDataFrame([(1, "a"), (2, None), (4, "d")], "k int, v string")
+    expected = old.exceptAll(new).count() + new.exceptAll(old).count()
+    assert changed_rows(old, new).first()["changed_rows"] == expected == 3

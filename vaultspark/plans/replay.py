@@ -113,6 +113,17 @@ def title_as_of(sat_comic: DataFrame, moment: dt.datetime = DEFAULT_MOMENT) -> D
         COMIC.hub_hash, "comic_safe_title_txt", m.valid_from)
 
 
+def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row, ``changed_rows``: rows present in only one of two tables, as multisets.
+
+    Old rows count +1 and new rows -1 per distinct row; the absolute sums
+    add up to |old - new| + |new - old| in one aggregation.
+    """
+    tagged = old.select("*", F.lit(1).alias("_side")).unionByName(new.select("*", F.lit(-1).alias("_side")))
+    per_row = tagged.groupBy(*old.columns).agg(F.sum("_side").alias("_d"))
+    return per_row.agg(F.coalesce(F.sum(F.abs("_d")), F.lit(0)).cast("bigint").alias("changed_rows"))
+
+
 def reload_no_new_rows(spark: SparkSession, wh: Warehouse, feed: DataFrame) -> DataFrame:
     """Run one more incremental load over the same feed and compare every table.
 
@@ -126,8 +137,7 @@ def reload_no_new_rows(spark: SparkSession, wh: Warehouse, feed: DataFrame) -> D
         schema = wh.schemas[t]
         old = spark.read.schema(schema).parquet(before[t].path)
         new = spark.read.schema(schema).parquet(wh.version(t).path)
-        diff = old.exceptAll(new).unionByName(new.exceptAll(old))
-        parts.append(diff.agg(F.count(F.lit(1)).cast("bigint").alias("changed_rows")).select(
+        parts.append(changed_rows(old, new).select(
             F.lit(t).alias("table_nm"), F.lit(before[t].row_count).cast("bigint").alias("rows_before"),
             F.lit(wh.version(t).row_count).cast("bigint").alias("rows_after"), "changed_rows"))
     return union_all(parts)
