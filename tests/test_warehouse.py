@@ -207,3 +207,26 @@ def test_impossible_date_enters_hub_and_fails_dimension(spark):
     assert [r["dates_id"] for r in vault["hub_dates"].collect()] == [20230230]
     with pytest.raises(Exception):
         R.marts(vault)["dim_dates"].collect()
+
+
+def test_version_churn_matches_satellite_rows(replayed):
+    from vaultspark.plans.replay import version_churn
+    churn = {r["table_nm"]: r for r in version_churn(replayed).collect()}
+    sat = replayed["sat_comic"]
+    per_key = [r["count"] for r in sat.groupBy("hsh_hub_comic").count().collect()]
+    row = churn["sat_comic"]
+    assert row["versions"] == sat.count() == sum(per_key)
+    assert row["keys"] == len(per_key)
+    assert row["changed_keys"] == sum(1 for n in per_key if n > 1)
+    assert row["max_versions"] == max(per_key)
+
+
+def test_high_water_marks_are_greatest_load_times(spark, feed, runs_df, replayed):
+    from vaultspark.plans.replay import high_water_marks
+    wh = open_warehouse(spark, new_workspace(spark, "test-marks"))
+    write_backfill(wh, backfill(feed, runs_df), 3)
+    marks = {r["table_nm"]: r["hwm_ts"] for r in high_water_marks(replayed).collect()}
+    for name in STORED_TABLES:
+        times = [r["load_ts"] for r in replayed[name].select("load_ts").collect() if r["load_ts"] is not None]
+        expected = max(times) if times else FLOOR_TS
+        assert marks[name] == expected == wh.hwm(name), name
