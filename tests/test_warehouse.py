@@ -230,3 +230,11 @@ def test_high_water_marks_are_greatest_load_times(spark, feed, runs_df, replayed
         times = [r["load_ts"] for r in replayed[name].select("load_ts").collect() if r["load_ts"] is not None]
         expected = max(times) if times else FLOOR_TS
         assert marks[name] == expected == wh.hwm(name), name
+
+
+def test_satellite_relationship_failures_equal_orphans(replayed):
+    from vaultspark.plans.replay import report
+    failures = {r["table_nm"]: r["failures"] for r in report(replayed).collect()
+                if r["check_nm"] == "relationships" and r["table_nm"].startswith("sat_")}
+    orphans = {r["table_nm"]: r["orphan_rows"] for r in satellite_orphans(replayed).collect()}
+    assert failures == orphans
