@@ -20,6 +20,8 @@ BANDS, BAND_SLOTS = 20, 5
 #: Slots of a signature: a prime, so that start and step give each element its own order of slots.
 SLOTS = 101
 _RANK_BITS = 25
+#: Classes of one bucket that meet in one block, and rows that a task handles at once.
+BLOCK_ROWS, TASK_ROWS = 1000, 5000
 
 
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -74,34 +76,67 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The full set and signature of each text."""
     for batch, texts in chunks(batches, "text"):
         codes, at = shingle_sets(texts)
+        slots = super_min_hash(codes, at)[:, : BANDS * BAND_SLOTS]
         sets = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(at * 8), pa.py_buffer(codes)])
-        yield pa.RecordBatch.from_arrays([batch.column("id"), sets.cast(pa.binary())], ["id", "codes"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), sets.cast(pa.binary()), pa.array([row.tobytes() for row in slots], pa.binary())],
+            ["class", "codes", "slots"])
+
+
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` of their union."""
+    both = np.concatenate((x, y))
+    both.sort()
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
 
 
-def _similar(percent: int):
-    """Keeps the pairs whose sets share at least ``percent`` of their union."""
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _check_pairs(percent: int):
+    """Keeps the pairs (a, b) whose sets x and y are similar enough."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = np.zeros(len(batch), bool)
-            for i, (x, y) in enumerate(zip(batch.column("x"), batch.column("y"), strict=True)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate((x, y))
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                keep[i] = 100 * shared >= percent * (len(both) - shared)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
-    return check
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    pairs = stored(pairs, "candidates")
-    ids = pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")).distinct()
-    sets = stored(texts.join(ids, "id", "left_semi").mapInArrow(_sets, "id long, codes binary"), "sets")
-    both = (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y"))
-    return stored(both.mapInArrow(_similar(percent), "a long, b long"), "links")
+            keep = [_similar(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent)
+                    for x, y in zip(batch.column("x"), batch.column("y"), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    return run
+
+
+def _check_blocks(percent: int):
+    """Links between the two sides of each block of a bucket, for classes that are not in one group yet.
+
+    Only pairs whose signatures agree nearly enough (by five standard
+    deviations) have their full sets compared, in the first band that they share.
+    """
+    share = percent / 100
+    least = BANDS * BAND_SLOTS * share - 5 * (BANDS * BAND_SLOTS * share * (1 - share)) ** 0.5
+
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        number, band, i, j, side, name, root = (
+            rows.column(c).to_numpy() for c in ("number", "band", "i", "j", "side", "class", "root"))
+        order = np.lexsort((name, side, j, i, band))
+        cuts = np.flatnonzero((np.diff(band[order]) != 0) | (np.diff(i[order]) != 0) | (np.diff(j[order]) != 0)) + 1
+        codes, slots = rows.column("codes").combine_chunks(), rows.column("slots").combine_chunks()
+        found: list[tuple[int, int]] = []
+        for own in np.split(order, cuts):
+            left, right = own[side[own] == 0], own[side[own] == 1]
+            if not len(left) or not len(right):
+                continue
+            signature = {k: np.frombuffer(slots[int(k)].as_buffer(), np.uint32) for k in own}
+            others = np.stack([signature[k] for k in right])
+            for x in left:
+                same = others == signature[x]
+                near = np.flatnonzero((same.sum(axis=1) >= least) & (root[right] != root[x]))
+                earlier = same[near, : number[x] * BAND_SLOTS].reshape(len(near), number[x], BAND_SLOTS).all(axis=2).any(axis=1)
+                mine = np.frombuffer(codes[int(x)].as_buffer(), np.uint64)
+                found += [(name[x], name[y]) for y in right[near[~earlier]]
+                          if _similar(mine, np.frombuffer(codes[int(y)].as_buffer(), np.uint64), percent)]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+    return run
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
@@ -124,34 +159,44 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
     signed = stored(texts.mapInArrow(_signatures, "id long, n long, d1 long, d2 long, bands array<long>"), "signatures")
     classes = (signed.where("n > 0 and id is not null").groupBy("d1", "d2", "n")
                .agg(F.min("id").alias("class"), F.first("bands").alias("bands")))
-    entries = classes.select("class", "n", F.explode("bands").alias("band"))
+    entries = classes.select("class", "n", F.posexplode("bands").alias("number", "band"))
     shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     entries = stored(entries.join(shared, "band"), "buckets")
+    # The classes to compare grow with the corpus, so their texts are found by a merge join at any size.
+    met = entries.select(F.col("class").alias("id")).distinct().hint("merge")
+    sets = stored(texts.join(met, "id", "left_semi").mapInArrow(_sets, "class long, codes binary, slots binary"), "sets")
 
     weight = entries.groupBy("class").agg(F.sum("size").alias("weight"))
-    entries = stored(entries.join(weight, "class"), "buckets")
-    hubs = (entries.groupBy("band").agg(F.max(F.struct("weight", (-F.col("class")).alias("minus"), "n")).alias("hub"))
-            .select("band", (-F.col("hub.minus")).alias("hub"), F.col("hub.n").alias("hub_n")))
-
-    def pairs(rows: DataFrame, other: str, other_n: str) -> DataFrame:
-        close = f"100 * least(n, {other_n}) >= {percent} * greatest(n, {other_n}) and class != {other}"
-        return rows.where(close).select(F.least("class", other).alias("a"), F.greatest("class", other).alias("b")).distinct()
-
-    first = stored(pairs(entries.join(hubs, "band"), "hub", "hub_n"), "candidates")
-    links = _verified(first, texts, percent)
+    hubs = (entries.join(weight, "class").groupBy("band")
+            .agg(F.max(F.struct("weight", (-F.col("class")).alias("minus"), "n")).alias("hub"))
+            .select("band", (-F.col("hub.minus")).alias("a"), F.col("hub.n").alias("hub_n")))
+    pairs = stored(entries.join(hubs, "band").withColumnRenamed("class", "b")
+                   .where(f"a != b and 100 * least(n, hub_n) >= {percent} * greatest(n, hub_n)").select("a", "b").distinct(),
+                   "pairs")
+    pairs = (pairs.join(sets.select(F.col("class").alias("a"), F.col("codes").alias("x")), "a")
+             .join(sets.select(F.col("class").alias("b"), F.col("codes").alias("y")), "b").select("a", "b", "x", "y"))
+    links = stored(pairs.mapInArrow(_check_pairs(percent), "a long, b long"), "links")
     groups = connected_components(links, "a", "b")
 
     member = (entries.where("size > 2").join(groups.toDF("class", "root"), "class", "left")
-              .select("band", "class", "n", F.coalesce("root", "class").alias("root")))
+              .select("number", "band", "class", F.coalesce("root", "class").alias("root")))
     main = (member.groupBy("band", "root").agg(F.count(F.lit(1)).alias("size"))
-            .groupBy("band").agg(F.max(F.struct("size", "root")).alias("main"), F.count(F.lit(1)).alias("groups"))
-            .where("groups > 1").select("band", F.col("main.root").alias("main")))
-    member = stored(member.join(main, "band"), "buckets")
-    outside = member.where("root != main").select("band", F.col("class").alias("other"), F.col("n").alias("other_n"),
-                                                  F.col("root").alias("other_root"))
-    rest = pairs(member.join(outside, "band").where("root != other_root"), "other", "other_n")
-    links = links.unionAll(_verified(rest.join(first, ["a", "b"], "left_anti"), texts, percent))
-    groups = connected_components(links, "a", "b")
+            .groupBy("band").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("size"),
+                                 F.count(F.lit(1)).alias("groups")).where("groups > 1")
+            .select("band", F.col("main.root").alias("main"), F.ceil(F.col("size") / BLOCK_ROWS).alias("rights"),
+                    F.ceil((F.col("size") - F.col("main.size")) / BLOCK_ROWS).alias("lefts")))
+    member = stored(member.join(main, "band"), "members")
+    draw = F.xxhash64("class")
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    left = (member.where("root != main").withColumn("blocks", F.col("rights"))
+            .select("number", "band", "class", "root", F.lit(0).alias("side"), F.pmod(draw, "lefts").alias("i"), F.explode(every).alias("j")))
+    right = (member.withColumn("blocks", F.col("lefts"))
+             .select("number", "band", "class", "root", F.lit(1).alias("side"), F.explode(every).alias("i"), F.pmod(draw, "rights").alias("j")))
+    blocks = left.unionAll(right)
+    tasks = blocks.count() // TASK_ROWS + 1
+    more = (blocks.join(sets, "class").withColumn("task", F.pmod(F.xxhash64("band", "i", "j"), F.lit(tasks)))
+            .groupBy("task").applyInArrow(_check_blocks(percent), "a long, b long"))
+    groups = connected_components(links.unionAll(more), "a", "b")
 
     classes = (classes.select("d1", "d2", "n", "class").join(groups.toDF("class", "root"), "class", "left")
                .select("d1", "d2", "n", F.coalesce("root", "class").alias("component_id")))
