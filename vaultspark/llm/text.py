@@ -52,10 +52,10 @@ class Words(NamedTuple):
 
 
 def texts_of(column: pa.Array | pa.ChunkedArray) -> Texts:
-    """The texts of a string column without a copy; a null is an empty text."""
+    """The texts of a string or binary column without a copy; a null is an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, offsets, data = column.buffers()
     at = np.frombuffer(offsets, np.int64)[column.offset: column.offset + len(column) + 1]
     raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
