@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -12,11 +11,7 @@ from vaultspark.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, shuffle_partitions=4, app="vaultspark-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="vaultspark-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-    yield session
+    yield local_session(cores=4, shuffle_partitions=4, app="vaultspark-tests")
 
 
 @pytest.fixture(scope="session")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from vaultspark.session import new_workspace
 from vaultspark.sources.api import land_api_payloads, quarantine_api_payloads
 from vaultspark.sources.feed import API_PAYLOADS_SCHEMA
+from vaultspark.streaming.jobs import land_once
 
 T0 = dt.datetime(2024, 5, 1, 12, 0, 0)
 URL = "https://comics.example/api"
@@ -25,6 +27,10 @@ PAYLOADS = [
     (11, 10, URL, 404, T0, '{"num": 3}'),
     (12, 10, URL, 200, T0, '{"title": "no number"}'),
     (13, 10, URL, 200, T0, '{"num": "12a"}'),
+    (14, 10, URL, 200, T0, '{"num": 5} x'),
+    (15, 10, URL, 200, T0, '{"num": 5}, {"num": 6}'),
+    (16, 10, URL, 200, T0, '{"num": 5}], [1'),
+    (17, 10, URL, 200, T0, '{"num": "12\\n"}'),
 ]
 
 
@@ -37,4 +43,14 @@ def test_landing_and_quarantine_partition_all_fetches(spark):
     assert landed[2]["num"] == 42 and landed[2]["title"] == "café" and landed[2]["transcript"] is None
     assert landed[1]["load_ts"] == T0
     assert reasons == {3: "http_status", 4: "empty_body", 5: "empty_body", 6: "bad_json", 7: "bad_json",
-                       8: "no_num", 9: "no_num", 10: "no_num", 11: "http_status", 12: "no_num", 13: "no_num"}
+                       8: "no_num", 9: "no_num", 10: "no_num", 11: "http_status", 12: "no_num", 13: "no_num",
+                       14: "bad_json", 15: "bad_json", 16: "bad_json", 17: "no_num"}
+
+
+def test_landing_again_adds_nothing(spark):
+    root = new_workspace(spark, "test-land")
+    df = spark.createDataFrame(PAYLOADS, API_PAYLOADS_SCHEMA)
+    for _ in range(2):
+        land_once(df, root)
+    assert sorted(r[0] for r in spark.read.parquet(f"{root}/feed").select("fetch_id").collect()) == [1, 2]
+    assert spark.read.parquet(f"{root}/quarantine").count() == 15

@@ -92,3 +92,9 @@ def test_impossible_date_raises(spark):
     ok = spark.createDataFrame([(29, 2, 2024)], "d int, m int, y int").select(
         date_from_parts("y", "m", "d").alias("x")).first()["x"]
     assert ok == dt.date(2024, 2, 29)
+
+
+@pytest.mark.parametrize("text", [" 7", "+7", "-7", "7\n", "", "x"])
+def test_dates_of_other_than_digits_fail(spark, text):
+    with pytest.raises(Exception, match="not a text of digits"):
+        spark.createDataFrame([(text,)], "d string").select(parse_int("d")).collect()

@@ -4,13 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from vaultspark.compare import compare
+from tests.compare import compare
 from vaultspark.plans import queries as Q
 from vaultspark.plans.reference_sql import REFERENCE_SQL
 
-# Jobs that write a whole warehouse are covered once, on the sample folder only.
-SAMPLE_ONLY = {"load_warehouse_full"}
-
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_job_matches_reference_sql_on_sample(spark, sample, name):
@@ -18,7 +15,7 @@ def test_job_matches_reference_sql_on_sample(spark, sample, name):
     assert ok, msg
 
 
-@pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - SAMPLE_ONLY))
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
     ok, msg = compare(getattr(Q, name)(spark, odd), REFERENCE_SQL[name], odd)
     assert ok, msg

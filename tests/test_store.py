@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
+from tests.test_warehouse import FEED_ROWS
 from vaultspark.operators.quality import PrimaryKeyViolation, enforce_primary_key, key_violations
-from vaultspark.sources.store import Warehouse
+from vaultspark.plans.warehouse import TableRefused, load_runs_in_order, open_warehouse
 from vaultspark.session import new_workspace
+from vaultspark.sources.feed import FEED_SCHEMA
+from vaultspark.sources.store import Warehouse
 
 
 def test_refused_table_keeps_previous_version(spark):
@@ -49,3 +54,19 @@ def test_changed_rows_counts_multiset_difference(spark):
     new = spark.createDataFrame([(1, "a"), (2, None), (4, "d")], "k int, v string")
     expected = old.exceptAll(new).count() + new.exceptAll(old).count()
     assert changed_rows(old, new).first()["changed_rows"] == expected == 3
+
+
+def test_refused_table_leaves_its_run_uncommitted(spark, monkeypatch):
+    feed = spark.createDataFrame(FEED_ROWS, FEED_SCHEMA)
+    wh = open_warehouse(spark, new_workspace(spark, "test-refused"))
+    good = Warehouse.stage_many
+
+    def refuse(self, candidates, parallelism=8):
+        return {name: replace(s, published=name != "hub_comic") for name, s in good(self, candidates, parallelism).items()}
+
+    monkeypatch.setattr(Warehouse, "stage_many", refuse)
+    with pytest.raises(TableRefused, match="hub_comic"):
+        load_runs_in_order(wh, feed, [1])
+    monkeypatch.undo()
+    assert wh.last_run_id is None and not wh.tables()
+    assert load_runs_in_order(wh, feed, [1]).read("hub_comic").count() > 0

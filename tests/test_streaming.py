@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from vaultspark.plans import queries as Q
 from vaultspark.plans.backfill import backfill
 from vaultspark.plans.generic import events_user_hub
 from vaultspark.plans.model import STORED_TABLES
@@ -65,6 +66,27 @@ def test_stream_load_feed_survives_restart(spark, tmp_path):
     assert quarantined == sum(1 for r in FEED_ROWS if r[11] is None)
 
 
+def _same_as_backfill(spark, wh):
+    feed = spark.createDataFrame(FEED_ROWS, FEED_SCHEMA).where(F.col("load_ts").isNotNull())
+    expected = backfill(feed, spark.createDataFrame([(1,), (2,), (3,)], "run_id bigint")).tables
+    got = stored_tables(wh)
+    return [name for name in STORED_TABLES
+            if expected[name].exceptAll(got[name].select(*expected[name].columns)).count()
+            or got[name].select(*expected[name].columns).exceptAll(expected[name]).count()]
+
+
+def test_run_split_over_files_and_restarts_is_loaded_whole(spark, tmp_path):
+    src = tmp_path / "feed"
+    src.mkdir()
+    root = new_workspace(spark, "test-stream-split")
+    pieces = [FEED_ROWS[0::3], FEED_ROWS[1::3], FEED_ROWS[2::3]]  # each file holds a part of every run
+    for i, rows in enumerate(pieces[:2]):
+        _write_file(src, f"part-{i}", rows, FEED_SCHEMA)
+    jobs.stream_load_feed(_feed_stream(spark, src), root)
+    _write_file(src, "part-2", pieces[2], FEED_SCHEMA)
+    assert _same_as_backfill(spark, jobs.stream_load_feed(_feed_stream(spark, src), root)) == []
+
+
 def test_stream_landing_neither_loses_nor_repeats(spark, sample, tmp_path):
     payloads = read_table(spark, sample, "api_payloads")
     rows = [tuple(r) for r in payloads.orderBy("fetch_id").collect()]
@@ -98,3 +120,11 @@ def test_stream_user_hub_matches_batch_hub(spark, sample, tmp_path):
     expected = events_user_hub(events.where(F.col("ts").isNotNull()))
     got = got.select(*expected.columns)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_streamed_tables_may_be_folders_of_part_files(spark, sample, tmp_path):
+    for name in ("comic_feed", "api_payloads", "events"):
+        read_table(spark, sample, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (Q.stream_load_feed, Q.stream_land_api_payloads, Q.stream_events_user_hub):
+        whole, parts = job(spark, sample), job(spark, str(tmp_path))
+        assert whole.count() > 0 and whole.exceptAll(parts).count() == 0 and parts.exceptAll(whole).count() == 0

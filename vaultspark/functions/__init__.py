@@ -13,6 +13,7 @@ from vaultspark.functions.values import (
     letter_count,
     ntz_literal,
     open_end_timestamp,
+    is_digits,
     parse_int,
     random_score,
     random_views,
@@ -32,6 +33,7 @@ __all__ = [
     "letter_count",
     "ntz_literal",
     "open_end_timestamp",
+    "is_digits",
     "parse_int",
     "random_score",
     "random_views",

@@ -40,9 +40,16 @@ def floor_timestamp() -> Column:
     return ntz_literal(FLOOR_TS)
 
 
+def is_digits(c: Column | str) -> Column:
+    """Whether a text is one or more ASCII digits and nothing else."""
+    return _col(c).rlike(r"\A[0-9]+\z")
+
+
 def parse_int(c: Column | str) -> Column:
-    """Text to INT.  Under ANSI mode malformed text raises instead of becoming NULL."""
-    return _col(c).cast("int")
+    """Text of ASCII digits to INT; NULL stays NULL and any other text makes the job fail."""
+    text = _col(c)
+    bad = F.raise_error(F.concat(F.lit("not a text of digits: "), text)).cast("int")
+    return F.when(text.isNull() | is_digits(text), text.cast("int")).otherwise(bad)
 
 
 def date_key(year: Column | str, month: Column | str, day: Column | str) -> Column:

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultspark.functions import floor_timestamp
+from vaultspark.functions import floor_timestamp, is_digits
 from vaultspark.operators.sequence import previous_in_sequence
 from vaultspark.sources.feed import FEED_SCHEMA
 
@@ -24,10 +24,6 @@ CHANGE_PAYLOAD = ["title", "safe_title", "transcript", "alt", "link", "news", "i
 # Columns that make up a delivery's payload, for revision counts and conflicts.
 FULL_PAYLOAD = ["day", "month", "year", *CHANGE_PAYLOAD]
 
-def _digits(c: str) -> Column:
-    return F.col(c).rlike("^[0-9]+$")
-
-
 def valid_date_parts(year: str = "year", month: str = "month", day: str = "day") -> Column:
     """True when three texts of ASCII digits form a real Gregorian date.
 
@@ -41,7 +37,7 @@ def valid_date_parts(year: str = "year", month: str = "month", day: str = "day")
     days = (F.when(m.isin(1, 3, 5, 7, 8, 10, 12), F.lit(31))
             .when(m.isin(4, 6, 9, 11), F.lit(30))
             .when(m == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28))))
-    ok = (_digits(year) & _digits(month) & _digits(day)
+    ok = (is_digits(year) & is_digits(month) & is_digits(day)
           & y.between(1, 9999) & m.between(1, 12) & (d >= 1) & (d <= days))
     return F.coalesce(ok, F.lit(False))
 

@@ -78,5 +78,6 @@ def all_checks() -> list[Check]:
 # Tables each mart is built from: a failed check on one of them skips the mart.
 MART_INPUTS: dict[str, tuple[str, ...]] = {
     **{d.name: (d.entity.hub, d.entity.sat) for d in DIMENSIONS},
-    FACT: (COMIC.hub, COMIC.sat, *[lk.name for lk in LINKS_ALL], *[lk.far.sat for lk in LINKS_ALL]),
+    FACT: (COMIC.hub, COMIC.sat, *[lk.name for lk in LINKS_ALL],
+           *[lk.far.hub for lk in LINKS_ALL], *[lk.far.sat for lk in LINKS_ALL]),
 }

@@ -50,7 +50,7 @@ from vaultspark.plans.model import (
 from vaultspark.plans.warehouse import REPORT, load, open_warehouse, row_counts
 from vaultspark.session import new_workspace
 from vaultspark.sources import api
-from vaultspark.sources.feed import API_PAYLOADS_SCHEMA, FEED_SCHEMA, publish_view, read_table
+from vaultspark.sources.feed import API_PAYLOADS_SCHEMA, FEED_SCHEMA, publish_view, read_table, stream_table
 from vaultspark.streaming import jobs as streams
 
 log = logging.getLogger(__name__)
@@ -277,18 +277,18 @@ def _full_load(spark: SparkSession, base: str):
     feed = _feed(spark, base)
     audit.assert_loadable(feed)
     wh = open_warehouse(spark, new_workspace(spark, "warehouse"))
-    load(wh, feed, full_refresh=True, check=True, label="full load")
-    return wh
+    return wh, load(wh, feed, full_refresh=True, check=True, label="full load")
 
 
 def load_warehouse_full(spark: SparkSession, base: str) -> DataFrame:
-    """Load an empty warehouse from the whole feed and report each table's size."""
-    return row_counts(spark, _full_load(spark, base), STORED_TABLES)
+    """Load an empty warehouse from the whole feed and report the rows built for each table, published or not."""
+    _, result = _full_load(spark, base)
+    return spark.createDataFrame([(t, result.staged[t].row_count) for t in STORED_TABLES], "table_nm string, row_count bigint")
 
 
 def quality_report(spark: SparkSession, base: str) -> DataFrame:
     """The 102 checks of a full load, as written by the load."""
-    return _full_load(spark, base).read(REPORT)
+    return _full_load(spark, base)[0].read(REPORT)
 
 
 # -- the run-by-run incremental history ---------------------------------------------------
@@ -375,8 +375,7 @@ def restart_after_stop(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_load_feed(spark: SparkSession, base: str) -> DataFrame:
     """Load the warehouse from the feed read as a stream; report table sizes."""
-    stream = (spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", "comic_feed.parquet")
-              .option("maxFilesPerTrigger", 1).parquet(base))
+    stream = stream_table(spark, base, "comic_feed", FEED_SCHEMA)
     wh = streams.stream_load_feed(stream, new_workspace(spark, "stream-feed"))
     return replay.counts(spark, wh)
 
@@ -388,16 +387,18 @@ def _payloads(spark: SparkSession, base: str) -> DataFrame:
 
 
 def land_api_payloads(spark: SparkSession, base: str) -> DataFrame:
-    return api.land_api_payloads(_payloads(spark, base))
+    """Land all fetches into a feed table and a quarantine table; returns the feed table."""
+    root = new_workspace(spark, "land")
+    return streams.landed_rows(spark, streams.land_once(_payloads(spark, base), root))
 
 
 def quarantine_api_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """The fetches that landing sets aside, with the reason."""
     return api.quarantine_api_payloads(_payloads(spark, base))
 
 
 def stream_land_api_payloads(spark: SparkSession, base: str) -> DataFrame:
-    stream = (spark.readStream.schema(API_PAYLOADS_SCHEMA).option("pathGlobFilter", "api_payloads.parquet")
-              .option("maxFilesPerTrigger", 1).parquet(base))
+    stream = stream_table(spark, base, "api_payloads", API_PAYLOADS_SCHEMA)
     path = streams.stream_land_api_payloads(stream, new_workspace(spark, "stream-land"))
     return streams.landed_rows(spark, path)
 
@@ -568,7 +569,6 @@ def documents_letter_cost(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_events_user_hub(spark: SparkSession, base: str) -> DataFrame:
     events = read_table(spark, base, "events")
-    stream = (spark.readStream.schema(events.schema).option("pathGlobFilter", "events.parquet")
-              .option("maxFilesPerTrigger", 1).parquet(base))
+    stream = stream_table(spark, base, "events", events.schema)
     path = streams.stream_events_user_hub(stream, new_workspace(spark, "stream-events"))
     return spark.read.parquet(path).select("hsh_hub_user", "user_id", "source_nm", "load_ts")

@@ -20,6 +20,7 @@ leaves existing satellite history alone.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
@@ -69,6 +70,10 @@ LAYERS: dict[str, str] = {
 }
 
 
+class TableRefused(ValueError):
+    """Raised when a run's table has NULL or repeated keys: the run stays uncommitted, so that it is loaded again."""
+
+
 class LoadInterrupted(RuntimeError):
     """Raised by a stop hook to end a load part way (used to test restarts)."""
 
@@ -112,7 +117,18 @@ def _stage_wave(wh: Warehouse, tables: dict[str, DataFrame], result: LoadResult,
         return
     candidates = {name: Candidate(df, PRIMARY_KEYS[name], FACT_LAYOUT if name == FACT else ())
                   for name, df in tables.items()}
-    result.staged.update(wh.stage_many(candidates))
+    staged = wh.stage_many(candidates)
+    result.staged.update(staged)
+    refused = sorted(name for name, s in staged.items() if not s.published)
+    if refused and result.run_id is not None:
+        wh.discard()
+        raise TableRefused(f"run {result.run_id}: NULL or repeated keys in {', '.join(refused)}")
+
+
+def _nonempty(tables: dict[str, DataFrame]) -> set[str]:
+    """The tables that have a row, looked at side by side."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return {name for name, empty in zip(tables, pool.map(DataFrame.isEmpty, tables.values()), strict=True) if not empty}
 
 
 def _null_time_keys(prepared_history: DataFrame, usable, keys: list[str]) -> DataFrame:
@@ -143,9 +159,12 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
     than the mark (or than the open version) can change anything.  Without
     them the load reads the whole raw table.
 
+    An incremental load writes only hubs, links and marts that have new rows.
+    If a table's keys don't hold, a run fails and commits nothing.
+
     With ``check`` the declared checks run after the vault and after the
-    marts, marts downstream of a failed check are not published, and the
-    report is written as a table.  ``stop`` is called with each table name
+    marts, and the report is written as a table.  Marts downstream of a failed
+    check are built, counted and checked too, but not published.  ``stop`` is called with each table name
     before its wave is written.
     """
     result = LoadResult(run_id)
@@ -160,6 +179,7 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
     keyed += [(lk.name, [k for k, _ in lk.keys], lk.usable(), lambda rows, lk=lk: R.link(rows, lk))
               for lk in LINKS_ALL]
     wave: dict[str, DataFrame] = {}
+    deltas: dict[str, DataFrame] = {}
     for name, keys, usable, build in keyed:
         if full_refresh:
             wave[name] = build(prepared)
@@ -169,8 +189,10 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
             rows = new_rows.join(_null_time_keys(past, usable, keys), on=keys, how="left_anti")
         else:
             rows = prefilter_for_watermark(prepared, "load_ts", mark)
-        delta = build(rows).where(F.col("load_ts") > ntz_literal(mark))
-        wave[name] = incremental_upsert(wh.read_or_empty(name), delta, PRIMARY_KEYS[name])
+        deltas[name] = build(rows).where(F.col("load_ts") > ntz_literal(mark))
+    changed_now = _nonempty(deltas)
+    wave |= {name: incremental_upsert(wh.read_or_empty(name), delta, PRIMARY_KEYS[name])
+             for name, delta in deltas.items() if name in changed_now or not wh.exists(name)}
     # Satellites: full refreshes keep existing history.
     for e in ENTITIES:
         current = wh.read(e.sat)
@@ -185,43 +207,54 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
 
     failed: set[str] = set()
     if check:
-        rows = quality_report(_tables(wh, HUBS + LINK_TABLES + SATS), vault_checks()).collect()
+        rows = quality_report(_built(wh, result, HUBS + LINK_TABLES + SATS), vault_checks()).collect()
         result.report += [tuple(r) for r in rows]
         failed = {r["table_nm"] for r in rows if r["status"] == "fail"}
+        failed |= {name for name, s in result.staged.items() if not s.published}
 
     # Wave 2: marts, from the vault as this load leaves it.
-    vault = _tables(wh, HUBS + LINK_TABLES + SATS)
+    vault = _built(wh, result, HUBS + LINK_TABLES + SATS)
     sats = {e.sat: vault[e.sat] for e in ENTITIES}
     links = {lk.name: vault[lk.name] for lk in LINKS_ALL}
     marts: list[tuple[str, Callable[[DataFrame], DataFrame], str]] = [
         (d.name, lambda hub_rows, d=d: R.dimension(hub_rows, vault[d.entity.sat], d), d.entity.hub)
         for d in DIMENSIONS]
     marts.append((FACT, lambda hub_rows: R.fact(hub_rows, sats, links), COMIC.hub))
-    wave = {}
+    wave, news = {}, {}
     for name, build, hub_name in marts:
         if failed.intersection(MART_INPUTS[name]):
-            log.warning("not publishing %s: an input failed its checks", name)
             result.skipped.append(name)
-            continue
         hub_now = vault[hub_name]
         if full_refresh:
             wave[name] = build(hub_now)
         else:
             mark = wh.hwm(name)
-            changed = build(hub_now.where(F.col("load_ts") > ntz_literal(mark)))
-            wave[name] = incremental_upsert(wh.read_or_empty(name), changed, PRIMARY_KEYS[name])
+            news[name] = hub_now.where(F.col("load_ts") > ntz_literal(mark))
+            wave[name] = incremental_upsert(wh.read_or_empty(name), build(news[name]), PRIMARY_KEYS[name])
+    for name in set(news) - _nonempty(news):
+        if wh.exists(name):
+            del wave[name]
     _stage_wave(wh, wave, result, stop)
 
     if check:
-        rows = quality_report(_tables(wh, STORED_TABLES), mart_checks()).collect()
+        rows = quality_report(_built(wh, result, STORED_TABLES), mart_checks()).collect()
         result.report += [tuple(r) for r in rows]
         report = wh.spark.createDataFrame(result.report, REPORT_SCHEMA)
         wh.stage(REPORT, report, ["table_nm", "column_nm", "check_nm"], load_col=None)
 
+    for name in result.skipped:
+        log.warning("not publishing %s: an input failed its checks", name)
+        wh.withdraw(name)
     wh.commit(run_id=run_id, label=label or ("full" if full_refresh else "incremental"))
     return result
 
 
+def _built(wh: Warehouse, result: LoadResult, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Tables as this load built them, published or not; those it did not build as they are."""
+    return {n: wh.spark.read.schema(wh.schemas[n]).parquet(result.staged[n].path) if n in result.staged
+            else wh.read_or_empty(n) for n in names}
+
+
 def _tables(wh: Warehouse, names: Iterable[str]) -> dict[str, DataFrame]:
     return {n: wh.read_or_empty(n) for n in names}
 

@@ -35,8 +35,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for written state: the session's ``spark.checkpoint.dir``.
 
     On a cluster this names storage that every executor and the driver can
-    reach.  Only when it is unset (a local test session) is a fresh local
-    folder created and set.
+    reach.  Only a local session may leave it unset; it then gets a new local
+    folder.  On a cluster that folder could not be shared, so the job fails.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     context = None
@@ -47,10 +47,10 @@ def shared_root(spark: SparkSession) -> str:
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="vaultspark-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        if context is not None:
-            context.setCheckpointDir(root)
+        if context is None or not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="vaultspark-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 

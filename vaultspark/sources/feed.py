@@ -85,6 +85,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def stream_table(spark: SparkSession, base: str, name: str, schema: T.StructType, files_per_batch: int = 1000) -> DataFrame:
+    """Read a Parquet table as a stream, whether it is one file or a folder of part files.
+
+    A stream takes a plain path for a folder; as a pattern it may also match a single file.
+    """
+    path = table_path(base, name)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
+
+
 def source_scan(spark: SparkSession, base: str, name: str = "comic_feed") -> DataFrame:
     """Read a declared raw table from landed Parquet files."""
     return read_table(spark, base, name)

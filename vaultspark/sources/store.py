@@ -111,7 +111,9 @@ class Warehouse:
             schema = T.StructType([*COMMIT_SCHEMA.fields, T.StructField("seq", T.LongType())])
             commits = self.spark.read.schema(schema).parquet(f"{self.root}/_commits")
             latest = commits.agg(F.max("seq")).first()[0]
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             latest = None
         if latest is None:
             return
@@ -144,6 +146,10 @@ class Warehouse:
         """Forget staged tables that were not committed."""
         self._pending = {}
 
+    def withdraw(self, name: str) -> None:
+        """Forget one staged table, so that its previous version stays current."""
+        self._pending.pop(name, None)
+
     # -- reading --------------------------------------------------------------------
 
     def exists(self, name: str) -> bool:

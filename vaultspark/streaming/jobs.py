@@ -30,6 +30,9 @@ from vaultspark.sources.store import Warehouse
 
 log = logging.getLogger(__name__)
 
+#: The warehouse table that records the rows loaded of each run.
+LOADED_RUNS = "loaded_runs"
+
 
 def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     try:
@@ -37,7 +40,9 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
         df = reader.parquet(path)
         df.schema  # resolve now, so a missing path fails here
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -72,15 +77,14 @@ def stream_land_api_payloads(stream: DataFrame, root: str) -> str:
     arrives again, in the same or a later micro-batch, adds nothing.
     Returns the path of the landed rows.
     """
-    spark = stream.sparkSession
-    landed_path, quarantine_path = f"{root}/feed", f"{root}/quarantine"
+    _run(stream.writeStream.foreachBatch(lambda df, epoch: land_once(df, root)), f"{root}/_checkpoint")
+    return f"{root}/feed"
 
-    def batch(df: DataFrame, epoch: int) -> None:
-        landed = _read_or_none(spark, landed_path)
-        quarantined = _read_or_none(spark, quarantine_path)
-        land_batch(df, landed, quarantined, landed_path, quarantine_path)
 
-    _run(stream.writeStream.foreachBatch(batch), f"{root}/_checkpoint")
+def land_once(payloads: DataFrame, root: str) -> str:
+    """Land fetches into ``<root>/feed`` and ``<root>/quarantine``, skipping those landed before; returns the feed's path."""
+    spark, landed_path, quarantine_path = payloads.sparkSession, f"{root}/feed", f"{root}/quarantine"
+    land_batch(payloads, _read_or_none(spark, landed_path), _read_or_none(spark, quarantine_path), landed_path, quarantine_path)
     return landed_path
 
 
@@ -94,42 +98,53 @@ def landed_rows(spark: SparkSession, path: str) -> DataFrame:
 def stream_load_feed(stream: DataFrame, root: str) -> Warehouse:
     """Keep the warehouse under ``<root>/warehouse`` loaded from a stream of feed rows.
 
-    Each micro-batch quarantines rows without a load time, appends the rest
-    to the raw table (a new folder per attempt), then loads its runs in
-    ascending run order.  Runs already
-    committed are skipped, so replays change nothing.  When the warehouse is
-    still empty, the batch's runs are loaded in one pass by the backfill,
-    which gives exactly the tables of loading them one by one.
+    Micro-batches only land their rows, in a new folder per attempt: those
+    without a load time in quarantine, the rest in the raw table.  Once all that is available has
+    landed, the runs that have new rows are loaded.  So a run may span any
+    number of files and micro-batches.
     """
     spark = stream.sparkSession
     raw_path, quarantine_path = f"{root}/raw", f"{root}/quarantine"
-    wh_root = f"{root}/warehouse"
 
     def batch(df: DataFrame, epoch: int) -> None:
-        df = df.persist()
-        try:
-            df.where(F.col("load_ts").isNull()).write.parquet(_attempt_folder(quarantine_path, epoch))
-            df.where(F.col("load_ts").isNotNull()).write.parquet(_attempt_folder(raw_path, epoch))
-            runs = sorted(int(r[0]) for r in df.where(F.col("load_ts").isNotNull())
-                          .select("run_id").distinct().collect())
-        finally:
-            df.unpersist()
-        raw = _read_parts(spark, raw_path, FEED_SCHEMA).select(*FEED_SCHEMA.fieldNames())
-        wh = open_warehouse(spark, wh_root)
-        done = wh.last_run_id
-        pending = [r for r in runs if done is None or r > done]
-        if not pending:
-            return
-        if done is None and not wh.tables():
-            run_table = spark.createDataFrame([(r,) for r in pending], "run_id bigint")
-            write_backfill(wh, backfill(raw, run_table), pending[-1])
-            return
-        for r in pending:
-            load(wh, raw.where(F.col("run_id") <= r), run_id=r, batch=raw.where(F.col("run_id") == r),
-                 history=raw.where(F.col("run_id") < r), label=f"run {r}")
+        df.where(F.col("load_ts").isNull()).write.parquet(_attempt_folder(quarantine_path, epoch))
+        df.where(F.col("load_ts").isNotNull()).write.parquet(_attempt_folder(raw_path, epoch))
 
     _run(stream.writeStream.foreachBatch(batch), f"{root}/_checkpoint")
-    return open_warehouse(spark, wh_root)
+    wh = open_warehouse(spark, f"{root}/warehouse")
+    load_landed_runs(wh, _read_parts(spark, raw_path, FEED_SCHEMA).select(*FEED_SCHEMA.fieldNames()))
+    return wh
+
+
+def load_landed_runs(wh: Warehouse, raw: DataFrame) -> None:
+    """Load the runs of the raw table that have rows the warehouse hasn't seen, in ascending order.
+
+    Each commit records how many rows of each run it has loaded.  New runs are
+    loaded one by one.  If more rows have landed for a run that is already
+    loaded, or nothing is loaded yet, all runs are loaded in one pass by the
+    backfill, which gives exactly the tables of loading them in order.
+    """
+    landed = raw.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = {int(r["run_id"]): int(r["n"]) for r in landed.collect()}  # one row per load run
+    before = wh.read(LOADED_RUNS)
+    seen = {} if before is None else {int(r["run_id"]): int(r["n"]) for r in before.collect()}
+    pending = sorted(r for r, n in counts.items() if n != seen.get(r))
+    if not pending:
+        return
+
+    def record(last: int) -> None:
+        rows = [(r, n) for r, n in counts.items() if r <= last]
+        wh.stage(LOADED_RUNS, wh.spark.createDataFrame(rows, "run_id bigint, n bigint"), "run_id", load_col=None)
+
+    if not seen or pending[0] <= max(seen):
+        runs = sorted(counts)
+        record(runs[-1])
+        write_backfill(wh, backfill(raw, wh.spark.createDataFrame([(r,) for r in runs], "run_id bigint")), runs[-1])
+        return
+    for r in pending:
+        record(r)
+        load(wh, raw.where(F.col("run_id") <= r), run_id=r, batch=raw.where(F.col("run_id") == r),
+             history=raw.where(F.col("run_id") < r), label=f"run {r}")
 
 
 # -- the user hub from an event stream ------------------------------------------------
