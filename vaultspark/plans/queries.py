@@ -50,7 +50,14 @@ from vaultspark.plans.model import (
 from vaultspark.plans.warehouse import REPORT, load, open_warehouse, row_counts
 from vaultspark.session import new_workspace
 from vaultspark.sources import api
-from vaultspark.sources.feed import API_PAYLOADS_SCHEMA, FEED_SCHEMA, publish_view, read_table, stream_table
+from vaultspark.sources.feed import (
+    API_PAYLOADS_SCHEMA,
+    FEED_SCHEMA,
+    publish_view,
+    read_table,
+    store_by_load_date,
+    stream_table,
+)
 from vaultspark.streaming import jobs as streams
 
 log = logging.getLogger(__name__)
@@ -407,6 +414,13 @@ def validate_feed(spark: SparkSession, base: str) -> DataFrame:
     return audit.validate_feed(_feed(spark, base))
 
 
+def store_feed_by_load_date(spark: SparkSession, base: str) -> DataFrame:
+    """Store the feed divided by load date; returns each date's rows and load times."""
+    stored = store_by_load_date(_feed(spark, base), f"{new_workspace(spark, 'feed-by-date')}/comic_feed")
+    return stored.groupBy("load_dt").agg(
+        F.count(F.lit(1)).alias("row_count"), F.min("load_ts").alias("first_load_ts"), F.max("load_ts").alias("last_load_ts"))
+
+
 def feed_exact_repeats(spark: SparkSession, base: str) -> DataFrame:
     return audit.feed_exact_repeats(_feed(spark, base))
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vaultspark.functions import ntz_literal
+
 # The raw comic feed: one row per delivery of a comic.
 FEED_SCHEMA = T.StructType([
     T.StructField("num", T.IntegerType()),
@@ -95,6 +99,21 @@ def stream_table(spark: SparkSession, base: str, name: str, schema: T.StructType
             .parquet(f"{path[:-1]}[{path[-1]}]"))
 
 
+def store_by_load_date(feed: DataFrame, path: str) -> DataFrame:
+    """Write the feed into a new folder divided by load date (``load_dt``), and return the stored table.
+
+    Rows are dealt out by ranges of load time and number, so a date with many rows is written by several tasks.
+    """
+    dated = feed.withColumn("load_dt", F.to_date("load_ts"))
+    dated.repartitionByRange("load_dt", "load_ts", "num").write.partitionBy("load_dt").parquet(path)
+    return feed.sparkSession.read.schema(dated.schema).parquet(path)
+
+
+def rows_after(stored: DataFrame, mark: dt.datetime) -> DataFrame:
+    """Rows of a feed stored by load date above a high-water mark; earlier dates are not read."""
+    return stored.where((F.col("load_dt") >= F.lit(mark.date())) & (F.col("load_ts") > ntz_literal(mark)))
+
+
 def source_scan(spark: SparkSession, base: str, name: str = "comic_feed") -> DataFrame:
     """Read a declared raw table from landed Parquet files."""
     return read_table(spark, base, name)
