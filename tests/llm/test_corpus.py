@@ -168,6 +168,8 @@ def test_passages_are_found_once_and_cut(docs, nothing):
     assert texts[1] == "" and {i: t for i, t in texts.items() if i not in (1, 2, 4)} == {
         i: t for i, t in rows.items() if i not in (1, 2, 4)}
     assert repeated_passages(nothing).count() == 0
+    cut = remove_passages(docs.withColumn("cut_spans", F.lit(1)), repeated_passages(nothing))
+    assert cut.columns == [*docs.columns, "cut_spans"] and {r["doc_id"]: r["text"] for r in cut.collect()} == rows
 
 
 def test_main_text_of_pages(spark):
