@@ -15,7 +15,7 @@ PERIOD = 1000
 #: Bytes of text in a block, the unit that is scheduled.
 BLOCK_BYTES = 1 << 16
 #: Documents that one task puts in order.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 5_000
 _POOL = object()
 
 
