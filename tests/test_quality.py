@@ -49,3 +49,11 @@ def test_key_checks_report_repeats_and_nulls(spark):
     df = spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "num int")
     got = sorted((r["check_nm"], r["num"], r["occurrences"]) for r in key_checks(df, "num").collect())
     assert got == [("not_null", None, 2), ("unique", 1, 2)]
+
+
+def test_relationship_failures_count_rows_not_keys(spark):
+    child = spark.createDataFrame([("a",), ("x",), ("x",), ("x",), ("y",), (None,)], "k string")
+    parent = spark.createDataFrame([("a",), ("b",)], "k string")
+    check = Check("c", "k", "relationships", parent="p", parent_field="k")
+    assert quality_report({"c": child, "p": parent}, [check]).first()["failures"] == 4
+    assert quality_report({"c": child.where("k = 'a'"), "p": parent}, [check]).first()["failures"] == 0

@@ -101,6 +101,7 @@ def _failure_counts(table: str, df: DataFrame, checks: Sequence[Check],
         if c in simple:
             continue
         rows = df.where(c.where) if c.where else df
+        failures = F.count(F.lit(1))
         if c.kind == "unique":
             failing = check_unique(rows, c.column)
         elif c.kind == "not_null":
@@ -108,10 +109,13 @@ def _failure_counts(table: str, df: DataFrame, checks: Sequence[Check],
         elif c.kind == "accepted_values":
             failing = check_accepted_values(rows, c.column, c.values)
         elif c.kind == "relationships":
-            failing = check_relationship(rows, c.column, tables[c.parent], c.parent_field)
+            # Counted per key first, so that a key with many rows meets its parent as one.
+            per_key = rows.groupBy(c.column).agg(F.count(F.lit(1)).alias("_n"))
+            failing = check_relationship(per_key, c.column, tables[c.parent], c.parent_field)
+            failures = F.coalesce(F.sum("_n"), F.lit(0))
         else:
             raise ValueError(f"unknown check {c.kind}")
-        out.append(failing.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
+        out.append(failing.agg(failures.cast("bigint").alias("failures")).select(
             F.lit(table).alias("table_nm"), F.lit(c.column).alias("column_nm"),
             F.lit(c.kind).alias("check_nm"), F.col("failures")))
     return out
