@@ -20,7 +20,8 @@ from vaultspark.llm.packing import pack_documents
 from vaultspark.llm.passages import remove_passages, repeated_passages
 from vaultspark.llm.perplexity import quality_rules
 from vaultspark.llm.quality import score_quality, train_quality
-from vaultspark.llm.tokens import PrefixCounts, count_tokens, default_vocabulary, load_vocabulary
+from vaultspark.llm.tokens import (PrefixCounts, count_tokens, default_vocabulary, load_vocabulary, prefix_of_tokens,
+                                   tokens_of_prefix)
 from vaultspark.llm.vectors import near_duplicate_vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -117,6 +118,30 @@ def test_token_counts_and_prefixes_match_the_library(docs, nothing):
     assert count_tokens(nothing, default_vocabulary()).count() == 0
 
 
+def test_stored_steps_answer_every_prefix_and_limit(spark):
+    library = Tokenizer.from_file(default_vocabulary())
+    n = lambda text: len(library.encode(text, add_special_tokens=False).ids)
+    special = next(iter(load_vocabulary(default_vocabulary()).special_tokens_set), "")
+    texts = ["We'll see, they'd  say:\n\n  'llamas'\t'll  \n", "unbelievably 日本語テキスト 🙂🙂 12345 don't\t\tgo     on ===== x\u00a0 y",
+             f"before!{special} after {special}", "", "  "]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = (count_tokens(rows, default_vocabulary(), 3).join(rows, "doc_id")
+             .withColumn("at", F.explode(F.sequence(F.lit(0), F.length("text"))))
+             .withColumns({"n": tokens_of_prefix("token_steps", "at"), "fit": prefix_of_tokens("token_steps", "at")}))
+    for r in asked.collect():
+        counts = [n(r["text"][:i]) for i in range(len(r["text"]) + 1)]
+        longest = lambda limit, counts=counts: max(i for i, c in enumerate(counts) if c <= limit)
+        assert (r["n"], r["fit"], r["fit_chars"]) == (counts[r["at"]], longest(r["at"]), longest(3)), (r["text"], r["at"])
+
+
+def test_a_long_run_of_letters_is_cut_in_one_pass(spark):
+    letters = "".join(random.Random(5).choices("abcdefghijklmnopqrstuvwxyz", k=100_000))  # made up for the test
+    row = count_tokens(spark.createDataFrame([(1, letters)], "doc_id long, text string"), default_vocabulary(), 1024).first()
+    encode = load_vocabulary(default_vocabulary()).encode_ordinary
+    assert row["n_tokens"] == len(encode(letters)) and len(encode(letters[: row["fit_chars"]])) <= 1024
+    assert all(len(encode(letters[: row["fit_chars"] + k])) > 1024 for k in range(1, 20))
+
+
 def test_quality_counts_match_brute_force(docs, nothing):
     texts = {r[0]: r[1] or "" for r in document_rows()}
     for r in quality_rules(docs).collect():

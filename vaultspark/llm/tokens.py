@@ -4,23 +4,28 @@ from __future__ import annotations
 
 import json
 import os
-from bisect import bisect_right
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
+from operator import sub
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: How byte-level BPE vocabularies of this kind cut a text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Entries kept in a worker's tables of words and of token pairs.
-CACHED = 1_000_000
+#: Words with all white space before them: where a text ends decides how its white space is cut.
+UNIT_PATTERN = r"""(?:\s*[^\S ])?'(?:[stmd]|re|ve|ll)|\s*(?:\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+)|\s+"""
+#: Entries kept in a worker's tables of words and of token pairs, and characters in that of units.
+CACHED, CACHED_CHARS = 1_000_000, 16_000_000
 #: Words up to this length are worked out from their end.
 SHORT_BYTES = 64
 
@@ -51,7 +56,10 @@ def load_vocabulary(path: str) -> tiktoken.Encoding:
 
 
 class PrefixCounts(dict):
-    """Token counts of words, with the count at every prefix on request.
+    """Token counts at every prefix of a text.
+
+    They are held as steps: for each character, by how much the number of tokens
+    changes (it can fall) when the text goes on to it.  As a dictionary, this gives the steps of a unit of a text.
 
     The encoding of a prefix ends in exactly one token, the one that may follow
     the last token of the prefix before it.  So each prefix extends a shorter
@@ -68,7 +76,8 @@ class PrefixCounts(dict):
         self.longest = max(map(len, self.ids))
         self.neighbours: dict[int, bool] = {}
         self.known: dict[bytes, int] = {}
-        self.words = regex.compile(WORD_PATTERN)
+        self.held = 0
+        self.units = regex.compile(UNIT_PATTERN)
         self.special = regex.compile("|".join(map(regex.escape, encoding.special_tokens_set)) or r"(?!)")
 
     def may_follow(self, first: int, second: int) -> bool:
@@ -116,49 +125,78 @@ class PrefixCounts(dict):
         self.known[word] = found
         return found
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED:
-            self.clear()
+    def word_counts(self, word: str) -> list[int]:
+        """The number of tokens of each prefix of a word, from its first character to all."""
         raw = word.encode()
-        self[word] = n = self.last_token(raw) >> 32 if len(raw) <= SHORT_BYTES else self.prefixes(raw)[-1]
-        return n
-
-    def split(self, text: str) -> Iterator[tuple[str, bool]]:
-        """The text's words in order; true marks a special token."""
+        ends = accumulate(len(c.encode()) for c in word)
+        if len(raw) <= SHORT_BYTES:
+            return [self.last_token(raw[:end]) >> 32 for end in ends]
+        counts = self.prefixes(raw)
+        return [counts[end] for end in ends]
+
+    def __missing__(self, unit: str) -> bytes:
+        word = unit.lstrip()
+        space = unit[: len(unit) - len(word)]
+        counts = self.word_counts(space)  # a text that ends in white space has it in one word
+        if word:
+            # Before more text, the last white space is a word of its own, or begins the next one if it is a blank.
+            before = self.word_counts(space[:-1])[-1] if len(space) > 1 else 0
+            if space.endswith(" "):
+                own = self.word_counts(" " + word)[1:]
+            else:
+                before += self.word_counts(space[-1])[-1] if space else 0
+                own = self.word_counts(word)
+                if word in ("'re", "'ve", "'ll"):  # without the last letter, these are two words
+                    own[1] = 2
+            counts += [before + n for n in own]
+        steps = array("b", map(sub, counts, [0, *counts])).tobytes()
+        self.held += len(unit)
+        if self.held > CACHED_CHARS:
+            self.clear()
+            self.held = len(unit)
+        self[unit] = steps
+        return steps
+
+    def steps(self, text: str) -> bytes:
+        """For each character, as a signed byte, the tokens that the prefix up to it has more than the one before."""
+        if not self.special.search(text):
+            return b"".join(map(self.__getitem__, self.units.findall(text)))
+        out: list[bytes] = []
         at = 0
         for found in self.special.finditer(text):
-            yield from ((w, False) for w in self.words.findall(text[at: found.start()]))
-            yield found[0], True
+            units = self.units.findall(text[at: found.start()])
+            out += map(self.__getitem__, units)
+            # A part of a special token is plain text, which can change how the unit before it is cut.
+            last = units[-1] if units else ""
+            whole = token_count(self[last]) if last else 0
+            counts = [token_count(b"".join(map(self.__getitem__, self.units.findall(last + found[0][:n])))) - whole
+                      for n in range(1, len(found[0]))] + [1]
+            out.append(array("b", map(sub, counts, [0, *counts])).tobytes())
             at = found.end()
-        yield from ((w, False) for w in self.words.findall(text[at:]))
+        return b"".join([*out, *map(self.__getitem__, self.units.findall(text[at:]))])
 
-    def count(self, text: str) -> int:
-        """The number of tokens of a text."""
-        return self.measure(text, 0)[0]
 
-    def measure(self, text: str, limit: int) -> tuple[int, int]:
-        """The number of tokens of a text, and the characters of its longest prefix with at most ``limit`` tokens.
+def token_count(steps: bytes, chars: int | None = None) -> int:
+    """The number of tokens of the prefix with so many characters, or of the whole text."""
+    return int(np.frombuffer(steps, np.int8)[:chars].sum(dtype=np.int64))
 
-        Only the word that crosses the limit is looked at more closely.
-        """
-        if self.special.search(text):
-            words, special = map(list, zip(*self.split(text), strict=True))
-            counts = [1 if is_special else self[word] for word, is_special in zip(words, special, strict=True)]
-        else:
-            words, special = self.words.findall(text), None
-            counts = list(map(self.__getitem__, words))
-        total = sum(counts)
-        if total <= limit or not limit:
-            return total, len(text) if limit else 0
-        before = [0, *accumulate(counts)]
-        k = bisect_right(before, limit) - 1  # the word that crosses the limit
-        start = sum(map(len, words[:k]))
-        if special and special[k]:
-            return total, start
-        for size in range(len(words[k]), 0, -1):
-            if before[k] + self.count(words[k][:size]) <= limit:
-                return total, start + size
-        return total, start
+
+def longest_prefix(steps: bytes, limit: int) -> int:
+    """The characters of the longest prefix with at most ``limit`` tokens."""
+    fits = np.flatnonzero(np.frombuffer(steps, np.int8).cumsum(dtype=np.int64) <= limit)
+    return int(fits[-1]) + 1 if len(fits) else 0
+
+
+@F.pandas_udf(T.LongType())
+def tokens_of_prefix(steps: pd.Series, chars: pd.Series) -> pd.Series:
+    """From the column token_steps: the number of tokens of the text's first ``chars`` characters."""
+    return pd.Series([token_count(s, n) for s, n in zip(steps, chars, strict=True)], dtype="int64")
+
+
+@F.pandas_udf(T.LongType())
+def prefix_of_tokens(steps: pd.Series, limit: pd.Series) -> pd.Series:
+    """From the column token_steps: the characters of the text's longest prefix with at most ``limit`` tokens."""
+    return pd.Series([longest_prefix(s, n) for s, n in zip(steps, limit, strict=True)], dtype="int64")
 
 
 @lru_cache(maxsize=2)
@@ -168,21 +206,25 @@ def _counter(path: str) -> PrefixCounts:
 
 def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 1024, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
-    """One row per document: id, n_bytes, n_tokens, over_limit and fit_chars.
+    """One row per document: id, n_bytes, n_tokens, over_limit, fit_chars and token_steps.
 
     fit_chars is the length of the longest prefix with at most ``limit`` tokens:
-    where to truncate.  Null and empty texts have no tokens.  Other columns are ignored.
+    where to truncate.  token_steps holds the counts at all prefixes, one byte for each character;
+    ``tokens_of_prefix`` and ``prefix_of_tokens`` answer from it, for any prefix and any limit, without
+    the text.  Null and empty texts have no tokens.  Other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(vocabulary)
         for batch in batches:
             texts = pc.fill_null(batch.column("text"), "")
-            measured = np.array([counter.measure(text, limit) for text in texts.to_pylist()], np.int64).reshape(-1, 2)
+            steps = [counter.steps(text) for text in texts.to_pylist()]
+            total = np.array([token_count(s) for s in steps], np.int64)
+            fit = [longest_prefix(s, limit) if n > limit else len(s) for s, n in zip(steps, total, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pc.binary_length(texts).cast(pa.int64()), pa.array(measured[:, 0]),
-                 pa.array(measured[:, 0] > limit), pa.array(measured[:, 1])],
-                ["id", "n_bytes", "n_tokens", "over_limit", "fit_chars"])
+                [batch.column("id"), pc.binary_length(texts).cast(pa.int64()), pa.array(total), pa.array(total > limit),
+                 pa.array(fit, pa.int64()), pa.array(steps, pa.binary())],
+                ["id", "n_bytes", "n_tokens", "over_limit", "fit_chars", "token_steps"])
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    return (rows.mapInArrow(run, "id long, n_bytes long, n_tokens long, over_limit boolean, fit_chars long")
+    return (rows.mapInArrow(run, "id long, n_bytes long, n_tokens long, over_limit boolean, fit_chars long, token_steps binary")
             .withColumnRenamed("id", id_column))
