@@ -8,7 +8,7 @@ session's shared folder and reads it back for the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultspark.llm.mixing import mix_sources
@@ -28,6 +28,14 @@ def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 
+def _with_position(docs: DataFrame) -> DataFrame:
+    """Ids and texts of a stored table with each row's position, by the number of its file and its place in there."""
+    rows = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    in_order = Window.orderBy(F.length("file"), "file")  # one row per file
+    files = rows.groupBy("file").agg(F.count(F.lit(1)).alias("n")).select("file", (F.sum("n").over(in_order) - F.col("n")).alias("before"))
+    return rows.join(F.broadcast(files), "file").select("doc_id", "text", (F.col("before") + F.col("row")).alias("position"))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     net = train_quality(docs, read_table(spark, sf_dir, "labels"))
@@ -52,8 +60,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 1,024 tokens that hold all documents."""
-    return pack_documents(docs, default_vocabulary(), 1024)
+    """The pieces of sequences of 1,024 tokens that hold all documents, in the order in which these are stored."""
+    return pack_documents(_with_position(docs), default_vocabulary(), 1024, order_column="position")
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from vaultspark.llm.components import connected_components
 from vaultspark.llm.extract import extract_text
 from vaultspark.llm.language import identify_languages, train_languages
@@ -168,6 +169,19 @@ def test_packing_is_whole_and_gapless(docs, nothing):
     assert pack_documents(nothing, default_vocabulary()).count() == 0
 
 
+def test_sequences_follow_the_stored_order(spark, tmp_path):
+    rng = random.Random(3)
+    rows = [(i * 7919 % 3000, " ".join(words(i, rng.choice((20, 90, 300, 1500))))) for i in range(3000)]
+    path = str(tmp_path / "mixed")
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(3).write.parquet(path)
+    packed = corpus_pipeline.pack(spark, spark.read.parquet(path), "").toPandas()
+    place = {doc: i for i, (doc, _) in enumerate(rows)}
+    assert sorted(packed.sequence_id.unique()) == list(range(packed.sequence_id.max() + 1))
+    assert packed.groupby("sequence_id").length.sum().max() <= 1024 and set(packed.doc_id) == set(place)
+    drift = (packed.doc_id.map(place) / 3000 - packed.sequence_id / packed.sequence_id.max()).abs()
+    assert drift.mean() < 0.03 and drift.quantile(0.95) < 0.1, drift.describe()  # a size with a single piece has a single place
+
+
 def test_mixing_keeps_all_rows_and_weights(spark, docs, nothing):
     shares = np.array([500, 300, 150, 50])
     for share, slots in zip(shares, fair_period(shares), strict=True):

@@ -22,11 +22,35 @@ BLOCK_ROWS = 50_000
 
 
 class Plan(NamedTuple):
-    """For each size class: from which rank on a pattern takes its pieces, how many at a time, and its first sequence."""
+    """Patterns, each with the pieces it takes of every size class, how often it is used, and where in a step it is due.
 
-    ranks: list[np.ndarray]
-    takes: list[np.ndarray]
-    sequences: list[np.ndarray]
+    The uses of each pattern are spread evenly over all sequences.  There are as many steps as sequences, and
+    before step t a pattern with n uses has had (t * n + phase) // steps of them.
+    """
+
+    takes: np.ndarray
+    uses: np.ndarray
+    phases: np.ndarray
+
+    def had(self, step: np.ndarray, own: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """How often each pattern is used before each step."""
+        return (step[:, None] * self.uses[own] + self.phases[own]) // self.uses.sum()
+
+    def sequences(self, size: int, ranks: np.ndarray) -> np.ndarray:
+        """The sequences that hold the pieces of a size class with these ranks; they rise with the rank."""
+        own = np.flatnonzero(self.takes[:, size])
+        takes = self.takes[own, size]
+        step, beyond = np.zeros(len(ranks), np.int64), np.full(len(ranks), self.uses.sum())
+        while (beyond - step > 1).any():  # the last step before which there are no more places than the rank
+            middle = (step + beyond) // 2
+            fits = self.had(middle, own) @ takes <= ranks
+            step, beyond = np.where(fits, middle, step), np.where(fits, beyond, middle)
+        had = self.had(step)
+        now = self.had(step + 1) - had
+        places = np.cumsum(now[:, own] * takes, axis=1)
+        pattern = own[(places <= (ranks - had[:, own] @ takes)[:, None]).sum(axis=1)]
+        before = np.cumsum(now, axis=1) - now
+        return had.sum(axis=1) + before[np.arange(len(ranks)), pattern]
 
 
 def best_pattern(values: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -90,16 +114,9 @@ def plan_sequences(demand: np.ndarray) -> Plan:
             extra[i][size - 1] += 1
             heapq.heapreplace(rooms, (room + size, i))
     table += [(p, 1) for p in extra]
-    first = np.concatenate(([0], np.cumsum([n for _, n in table]))).astype(np.int64)
-    plan = Plan([], [], [])
-    for size in range(len(demand)):
-        own = [i for i, (p, _) in enumerate(table) if p[size]]
-        takes = np.array([table[i][0][size] for i in own], np.int64)
-        counts = takes * np.array([table[i][1] for i in own], np.int64)
-        plan.ranks.append(np.concatenate(([0], np.cumsum(counts)))[:-1].astype(np.int64))
-        plan.takes.append(takes)
-        plan.sequences.append(first[own] if own else np.zeros(0, np.int64))
-    return plan
+    uses = np.array([n for _, n in table], np.int64)
+    phases = (np.arange(1, len(table) + 1) * 0.618034 % 1 * uses.sum()).astype(np.int64)  # so that rare patterns don't meet
+    return Plan(np.array([p for p, _ in table], np.int64).reshape(-1, len(demand)), uses, phases)
 
 
 def _pieces(vocabulary: str, length: int, end_id: int):
@@ -112,13 +129,14 @@ def _pieces(vocabulary: str, length: int, end_id: int):
                 rows += [(i, at, min(length, len(ids) - at), zlib.crc32(ids[at: at + length]), len(ids))
                          for at in range(0, len(ids), length)]
             owner, *columns = np.array(rows, np.int64).reshape(-1, 5).T
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owner)), *map(pa.array, columns)],
-                                             ["id", "start", "length", "ids_crc32", "doc_tokens"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(owner)) for c in ("id", "place")),
+                                              *map(pa.array, columns)],
+                                             ["id", "place", "start", "length", "ids_crc32", "doc_tokens"])
     return cut
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, length: int = 1024, end_id: int = 0, id_column: str = "doc_id",
-                   text_column: str = "text") -> DataFrame:
+                   text_column: str = "text", order_column: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most ``length`` tokens.
 
     A document's ids end with ``end_id``; a null or empty text has that id alone.
@@ -126,26 +144,34 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 1024, end_id:
     by patterns from the cutting-stock program over their histogram of
     lengths, and ranked within their size class to take the patterns' places.
 
+    order_column: the position of each document, as whole numbers from 0 on without large gaps.  The sequences
+    then follow this order, as each size class does and the patterns are spread evenly.  Without it, the order is random.
+
     Returns one row per piece: id, start and length in the document's ids,
     ids_crc32 (of the ids as little-endian 32-bit numbers), doc_tokens,
     sequence_id, and offset in the sequence.  Other columns are ignored.
     """
     if length % CLASS_TOKENS:
         raise ValueError(f"the sequence length must be a multiple of {CLASS_TOKENS}")
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"),
+                       (F.col(order_column) if order_column else F.lit(0)).cast("long").alias("place"))
     pieces = stored(rows.mapInArrow(_pieces(vocabulary, length, end_id),
-                                    "id long, start long, length long, ids_crc32 long, doc_tokens long"), "pieces")
+                                    "id long, place long, start long, length long, ids_crc32 long, doc_tokens long"), "pieces")
     pieces = pieces.withColumn("size", F.ceil(F.col("length") / CLASS_TOKENS).cast("int"))
-    found = pieces.groupBy("size").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    found = pieces.groupBy("size").agg(F.count(F.lit(1)).alias("n"), F.max("place").alias("last")).toPandas()
     demand = np.zeros(length // CLASS_TOKENS, np.int64)
     demand[found["size"] - 1] = found.n
     plan = plan_sequences(demand)
 
     blocks = int(demand.sum()) // BLOCK_ROWS + 1
-    pieces = pieces.withColumn("block", F.pmod(F.xxhash64("id", "start"), F.lit(blocks)))
+    if order_column:
+        block = F.floor(F.col("place") / (int(found["last"].max()) // blocks + 1 if len(found) else 1))
+    else:
+        block = F.pmod(F.xxhash64("id", "start"), F.lit(blocks))
+    pieces = pieces.withColumn("block", block)
     before = (pieces.groupBy("size", "block").agg(F.count(F.lit(1)).alias("n"))
               .withColumn("before", F.sum("n").over(Window.partitionBy("size").orderBy("block")) - F.col("n")).drop("n"))
-    ranked = (pieces.withColumn("rank", F.row_number().over(Window.partitionBy("size", "block").orderBy("id", "start")))
+    ranked = (pieces.withColumn("rank", F.row_number().over(Window.partitionBy("size", "block").orderBy("place", "id", "start")))
               .join(before, ["size", "block"]).withColumn("rank", F.col("rank") - 1 + F.col("before")))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,8 +180,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 1024, end_id:
             sequence = np.zeros(len(batch), np.int64)
             for size in np.unique(sizes):
                 own = sizes == size
-                k = np.searchsorted(plan.ranks[size], ranks[own], "right") - 1
-                sequence[own] = plan.sequences[size][k] + (ranks[own] - plan.ranks[size][k]) // plan.takes[size][k]
+                sequence[own] = plan.sequences(size, ranks[own])
             yield batch.append_column("sequence_id", pa.array(sequence))
 
     columns = ["id", "start", "length", "ids_crc32", "doc_tokens"]
