@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from vaultspark.llm.components import connected_components
-from vaultspark.llm.extract import extract_text
+from vaultspark.llm.extract import extract_text, main_text, trained_tree
 from vaultspark.llm.language import identify_languages, train_languages
 from vaultspark.llm.mixing import fair_period, mix_sources
 from vaultspark.llm.neardup import near_duplicates, super_min_hash
@@ -222,6 +222,23 @@ def test_main_text_of_pages(spark):
     assert got[1] == ("A title\nFirst & short.\nSecond linked part.", 42) and got[2] == got[3] == ("", 0)
 
 
+@pytest.mark.parametrize("wrapper", ["<div class='content has-sidebar'>{}</div>", "<article class='post tag-social'>{}</article>",
+                                     "<div class='sidebar-right'><article>{}</article></div>", "<div id=widget>{}</div>",
+                                     "<form action=x>{}</form>"])
+def test_names_of_wrappers_do_not_hide_the_article(wrapper):
+    first, second, reply = (" ".join(words(i, 60)) for i in (1, 2, 3))  # made up for the test
+    inner = f"<p>{first}</p><p>{second}</p><div class='comments-list'><p>{reply}</p></div>"
+    page = f"<body><nav><a href=/>Home</a></nav>{wrapper.format(inner)}<footer>All rights reserved</footer></body>"
+    assert main_text(page, trained_tree()) == f"{first}\n{second}"
+
+
+def test_long_comments_stay_out_of_a_short_article():
+    article, reply = " ".join(words(1, 60)), " ".join(words(2, 60))  # made up for the test
+    comments = f"<article class='comment-body'><p>{reply}</p></article>" * 5
+    page = f"<body><article><p>{article}</p></article><div class='comments'>{comments}</div></body>"
+    assert main_text(page, trained_tree()) == article
+
+
 def test_languages_of_held_out_documents(spark, data_dir, docs, nothing):
     table = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model = train_languages(table.where("doc_id % 4 != 2"))

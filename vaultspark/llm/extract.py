@@ -27,6 +27,8 @@ _DIVISIONS = frozenset("div section ul ol table details blockquote p span td li
 _AROUND = re.compile(r"\b(?:ads?|advert\w*|banner|breadcrumbs?|byline|comments?|consent|cookies?|disqus|footer|gdpr|header|"
                      r"login|masthead|menu|nav\w*|newsletter|notice|pagination|popup|promo\w*|recommend\w*|related|"
                      r"replies|reply|respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|tags|toolbar|widget)\b", re.I)
+#: Parts of a name that say what an element has or is about, not what it is: has-sidebar, tag-social.
+_ABOUT = re.compile(r"(?:^|-)(?:has|no|not|with|without|tag|category|topic)-", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
@@ -121,12 +123,48 @@ def trained_tree() -> Tree:
     return grow_tree(table[:, :8], table[:, 8])
 
 
+def _named_around(attributes: str) -> bool:
+    """Whether one of an element's names marks a part around an article."""
+    names = " ".join(_NAMES.findall(attributes)).replace("_", "-")
+    return bool(_AROUND.search(names)) and any(_AROUND.search(n) and not _ABOUT.search(n) for n in re.split(r"[\s\"']+", names))
+
+
+def _without_wrappers(blocks: list[Block], marks: list[tuple[int, ...]], named: set[int]) -> list[Block]:
+    """The blocks, around the article if one of their marks stands.
+
+    A name does not count for an element, from the outermost on, that holds the page's only article element, or
+    nearly all text beside links that is not marked: that is a wrapper of the whole page.
+    """
+    words, articles = dict.fromkeys(named, 0), set()
+    for block, own in zip(blocks, marks, strict=True):
+        for mark in own:
+            if mark in named:
+                words[mark] += block.words - block.linked
+                if block.article:
+                    articles.add(mark)
+    total, dropped = sum(b.words - b.linked for b in blocks), set()
+    plain = None
+    for mark in sorted(named):
+        if 2 * words[mark] <= total and mark not in articles:
+            continue
+        if plain is None:
+            plain = [b for b, own in zip(blocks, marks, strict=True) if dropped.issuperset(own)]
+            outside, article = sum(b.words - b.linked for b in plain), any(b.article for b in plain)
+        if mark in articles and not article or 2 * words[mark] > total and words[mark] > 9 * outside:
+            dropped.add(mark)
+            plain = None
+    return [b._replace(around=not dropped.issuperset(own)) for b, own in zip(blocks, marks, strict=True)]
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's visible text in flat blocks, with references decoded and white space joined."""
     out: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    open_: list[tuple[str, bool, bool]] = []  # elements that say something of their text: name, article, around
+    open_: list[tuple[str, bool, int]] = []  # elements that say something of their text: name, article, number if around
+    marks: list[tuple[int, ...]] = []  # for each block, the numbers of its elements
+    named: set[int] = set()  # those that only a name marks
+    number = 0
     link = False
     at = 0
 
@@ -134,7 +172,8 @@ def text_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             out.append(Block(text, text.count(" ") + 1, len(html.unescape(" ".join(linked)).split()),
-                             any(o[1] for o in open_), any(o[2] for o in open_)))
+                             any(o[1] for o in open_), False))
+            marks.append(tuple(o[2] for o in open_ if o[2]))
         parts.clear()
         linked.clear()
 
@@ -163,16 +202,20 @@ def text_blocks(page: str) -> list[Block]:
                     del open_[i:]
                     break
         elif name in _ARTICLE or name in _FRAME or name in _DIVISIONS:
-            names = " ".join(_NAMES.findall(tag[4] or "")) if "=" in (tag[4] or "") else ""
             titled = name == "header" and any(o[1] for o in open_)  # an article's own heading
-            around = name in _FRAME and not titled or bool(names and _AROUND.search(names.replace("_", " ")))
-            if around and name not in _BLOCKS:
-                close()
-            open_.append((name, name in _ARTICLE, around))
+            framed = name in _FRAME and not titled
+            around = framed or name not in _ARTICLE and "=" in (tag[4] or "") and _named_around(tag[4])
+            if around:
+                number += 1
+                if not framed or name == "form":  # some sites have the whole page in a form
+                    named.add(number)
+                if name not in _BLOCKS:
+                    close()
+            open_.append((name, name in _ARTICLE, number if around else 0))
     if at < len(page):
         parts.append(page[at:])
     close()
-    return out
+    return _without_wrappers(out, marks, named)
 
 
 def main_text(page: str, tree: Tree) -> str:
