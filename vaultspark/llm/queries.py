@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultspark.llm.credentials import PATTERNS, TAGGED, find_secrets, train_tagger
 from vaultspark.llm.extract import extract_text
 from vaultspark.llm.language import identify_languages, train_languages
 from vaultspark.llm.mixing import mix_sources
@@ -20,6 +21,7 @@ from vaultspark.llm.perplexity import quality_rules
 from vaultspark.llm.quality import score_quality, train_quality
 from vaultspark.llm.tokens import count_tokens, default_vocabulary
 from vaultspark.llm.vectors import near_duplicate_vectors
+from vaultspark.llm.whitening import whiten
 from vaultspark.sources.feed import read_table
 
 #: Documents with a lower score are taken for junk.
@@ -86,3 +88,23 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     net = train_quality(docs, read_table(spark, folder, "labels").where(~held_out))
     return score_quality(docs, net, held_out.alias("held_out")).withColumn(
         "predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def vector_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's place on the four main components of the distinct ones, with variance one on each."""
+    return whiten(read_table(spark, folder, "embeddings"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the secrets of every document; ``base_sha256`` stands for the places that fixed patterns find."""
+    docs = read_table(spark, folder, "documents")
+    found = find_secrets(docs, train_tagger(docs))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, PATTERNS), F.sha2(joined(F.filter("spans", lambda s: s["kind"] != TAGGED)), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))

@@ -81,9 +81,9 @@ def lower_ascii(texts: Texts) -> Texts:
     return Texts(_LOWER[texts.data], texts.offsets)
 
 
-def split_words(texts: Texts) -> Words:
-    """All words of all texts, in order."""
-    ink = ~_SPACE[texts.data]
+def split_words(texts: Texts, blank: np.ndarray = _SPACE) -> Words:
+    """All words of all texts, in order: runs of bytes that ``blank`` does not mark."""
+    ink = ~blank[texts.data]
     begins = np.concatenate((ink, [False]))
     begins[1:-1] &= ~ink[:-1]
     ends = np.concatenate(([False], ink))
