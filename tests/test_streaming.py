@@ -115,8 +115,7 @@ def test_stream_user_hub_matches_batch_hub(spark, sample, tmp_path):
     for i in range(3):
         _write_file(src, f"slice-{i}", rows[i * third:(i + 1) * third], schema)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(src))
-    path = jobs.stream_events_user_hub(stream, new_workspace(spark, "test-stream-events"))
-    got = spark.read.parquet(path)
+    got = jobs.stream_events_user_hub(stream, new_workspace(spark, "test-stream-events"))
     expected = events_user_hub(events.where(F.col("ts").isNotNull()))
     got = got.select(*expected.columns)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

@@ -16,7 +16,7 @@ from vaultspark.plans import relations as R
 from vaultspark.plans.backfill import backfill, growth_by_run
 from vaultspark.plans.model import STORED_TABLES
 from vaultspark.plans.replay import satellite_orphans, write_backfill
-from vaultspark.plans.warehouse import load, load_runs_in_order, open_warehouse, stored_tables
+from vaultspark.plans.warehouse import LoadInterrupted, load, load_runs_in_order, open_warehouse, stored_tables
 from vaultspark.session import new_workspace
 from vaultspark.sources.feed import FEED_SCHEMA
 
@@ -179,15 +179,56 @@ def test_orphans_are_the_late_and_null_time_keys(replayed):
     assert orphans["sat_comic"] == 2  # comic 21 (on the mark) and comic 8 (NULL time)
 
 
-def test_reload_changes_nothing(spark, feed, runs_df):
+def test_reload_writes_nothing(spark, feed, runs_df):
     wh = open_warehouse(spark, new_workspace(spark, "test-reload"))
     write_backfill(wh, backfill(feed, runs_df), 3)
-    before = {n: wh.version(n).path for n in STORED_TABLES}
+    before = {n: wh.loads(n) for n in STORED_TABLES}
     load(wh, feed, run_id=3)
-    for n in STORED_TABLES:
-        old = spark.read.parquet(before[n])
-        new = wh.read(n).select(*old.columns)
-        assert old.exceptAll(new).count() == 0 and new.exceptAll(old).count() == 0, n
+    assert {n: wh.loads(n) for n in STORED_TABLES} == before
+
+
+def test_run_writes_only_what_it_changes(spark, feed):
+    wh = open_warehouse(spark, new_workspace(spark, "test-changes"))
+    load_runs_in_order(wh, feed, [1])
+    first = wh.read("sat_comic").cache()
+    first.count()
+    result = load(wh, feed.where("run_id <= 2"), run_id=2, batch=feed.where("run_id = 2"), history=feed.where("run_id = 1"))
+    # Run 2 delivers comics 1, 2, 3 and 20: it closes three versions, opens four, and brings one new date, no link to a text.
+    assert result.written["sat_comic"].row_count == 7 and result.written["hub_comic"].row_count == 4
+    assert "hub_news" not in result.written and "dim_news_data" not in result.written
+    changes = {(r["run_id"], r["table_nm"]): (r["inserted_rows"], r["updated_rows"]) for r in wh.changes(STORED_TABLES).collect()}
+    assert len(changes) == 2 * len(STORED_TABLES)
+    assert changes[2, "sat_comic"] == (4, 3) and changes[2, "hub_comic"] == (1, 3) and changes[2, "hub_news"] == (0, 0)
+    assert changes[1, "sat_comic"] == (first.count(), 0)
+
+
+def test_stopped_run_is_loaded_again(spark, feed, replayed):
+    """A run stopped between its waves leaves readers with whole tables, and its repetition with the right ones."""
+    wh = open_warehouse(spark, new_workspace(spark, "test-stopped"))
+
+    def stop(run: int, table: str) -> None:
+        if run == 2 and table == "dim_comic_details":
+            raise LoadInterrupted
+
+    with pytest.raises(LoadInterrupted):
+        load_runs_in_order(wh, feed, RUNS, stop=stop)
+    again = open_warehouse(spark, wh.root)
+    assert again.last_run_id == 1 and again.hwm("hub_comic") > again.hwm("fact_comic")
+    got = stored_tables(load_runs_in_order(again, feed, RUNS))
+    for name in STORED_TABLES:
+        assert sorted(map(str, got[name].collect())) == sorted(map(str, replayed[name].collect())), name
+
+
+def test_marts_after_a_failed_check_stay_as_they_were(spark, feed):
+    wh = open_warehouse(spark, new_workspace(spark, "test-blocked"))
+    load(wh, feed, full_refresh=True)
+    before = wh.read("dim_comic_details").count()
+    bad = feed.withColumn("safe_title", F.when(F.col("num") != 1, F.col("safe_title")))
+    other = open_warehouse(spark, new_workspace(spark, "test-blocked"))
+    result = load(other, bad, full_refresh=True, check=True)
+    assert {"dim_comic_details", "fact_comic"} <= set(result.skipped) and "dim_dates" not in result.skipped
+    assert result.written["dim_comic_details"].row_count == before
+    assert not other.exists("dim_comic_details") and other.exists("dim_dates")
 
 
 def test_empty_target_mark_is_floor(spark):

@@ -69,9 +69,9 @@ def first_snapshot(staged: DataFrame, key: str, meta: SnapshotColumns,
     )
 
 
-def scd2_snapshot(history: DataFrame | None, staged: DataFrame, key: str, meta: SnapshotColumns,
-                  updated_at: str = "load_ts") -> DataFrame:
-    """Apply one timestamp-strategy snapshot of ``staged`` to ``history``.
+def scd2_changes(history: DataFrame, staged: DataFrame, key: str, meta: SnapshotColumns,
+                 updated_at: str = "load_ts") -> DataFrame:
+    """The versions that one timestamp-strategy snapshot of ``staged`` closes and opens.
 
     Per staged row (one per key):
 
@@ -80,20 +80,24 @@ def scd2_snapshot(history: DataFrame | None, staged: DataFrame, key: str, meta:
       new version, even when the payload is unchanged;
     - otherwise (equal, earlier or NULL): nothing.
 
-    Keys missing from ``staged`` keep their open version.
+    Keys missing from ``staged`` keep their open version.  Only the keys and
+    start times of open versions are compared; payloads are fetched for those that close.
     """
     opened = first_snapshot(staged, key, meta, updated_at)
-    if history is None:
-        return opened
-    is_open = F.col(meta.valid_to) == open_end_timestamp()
-    current = history.where(is_open).select(
-        F.col(key).alias("_k"), F.col(meta.version).alias("_v"), F.col(meta.valid_from).alias("_from"))
-    cmp = opened.join(current, opened[key] == current["_k"], "left")
+    open_now = history.where(F.col(meta.valid_to) == open_end_timestamp())
+    current = open_now.select(F.col(key).alias("_k"), F.col(meta.version).alias("_v"), F.col(meta.valid_from).alias("_from"))
+    compared = opened.join(current, opened[key] == current["_k"], "left")
     newer = F.col(updated_at) > F.col("_from")
-    inserts = cmp.where(F.col("_k").isNull() | newer).select(*opened.columns)
-    closes = cmp.where(F.col("_k").isNotNull() & newer).select(
-        F.col("_v").alias("_v"), F.col(updated_at).alias("_to"))
-    closed = (history.join(closes, history[meta.version] == closes["_v"], "left")
-              .select(*[F.coalesce(F.col("_to"), F.col(c)).alias(c) if c == meta.valid_to else F.col(c)
-                        for c in history.columns]))
-    return closed.unionByName(inserts.select(*history.columns))
+    inserts = compared.where(F.col("_k").isNull() | newer).select(*history.columns)
+    closes = compared.where(F.col("_k").isNotNull() & newer).select("_v", F.col(updated_at).alias("_to"))
+    closed = open_now.join(closes, F.col(meta.version) == F.col("_v")).select(
+        *[F.col("_to").alias(c) if c == meta.valid_to else F.col(c) for c in history.columns])
+    return closed.unionByName(inserts)
+
+
+def scd2_snapshot(history: DataFrame | None, staged: DataFrame, key: str, meta: SnapshotColumns,
+                  updated_at: str = "load_ts") -> DataFrame:
+    """The whole history after one snapshot of ``staged``; see ``scd2_changes``."""
+    if history is None:
+        return first_snapshot(staged, key, meta, updated_at)
+    return incremental_upsert(history, scd2_changes(history, staged, key, meta, updated_at), meta.version)

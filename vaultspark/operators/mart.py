@@ -34,14 +34,14 @@ def newest_pair(link: DataFrame, near_key: str, far_key: str, natural: DataFrame
 
     ``natural`` maps ``far_key`` (a hub hash) to its natural key
     ``natural_col``.  The newest pair has the greatest load time, NULL
-    counting as newest; ties go to the greatest natural key.  Computed as a
-    ``max(struct)`` aggregate, so it is combined map-side before the shuffle.
+    counting as newest; ties go to the greatest natural key.  Pairs are chosen
+    by their times alone, so natural keys, which may be long texts, are fetched
+    only for the newest pairs.
     """
-    pairs = link.select(near_key, far_key, "load_ts").join(natural, on=far_key, how="left")
-    best = F.max(F.struct(F.col("load_ts").isNull().alias("_n"), F.col("load_ts"),
-                          F.col(natural_col).alias("_v")))
-    return (pairs.groupBy(near_key).agg(best.alias("_best"))
-            .select(F.col(near_key), F.col("_best._v").alias(out_col)))
+    time = F.struct(F.col("load_ts").isNull(), F.col("load_ts"))
+    newest = link.groupBy(near_key).agg(F.max(time).alias("_newest"))
+    chosen = link.join(newest, near_key).where(time.eqNullSafe(F.col("_newest"))).select(near_key, far_key)
+    return chosen.join(natural, far_key, "left").groupBy(near_key).agg(F.max(natural_col).alias(out_col))
 
 
 def all_pairs(link: DataFrame, near_key: str, far_key: str, natural: DataFrame,

@@ -31,7 +31,6 @@ from vaultspark.plans.model import (
     DIMENSIONS,
     ENTITIES,
     FACT,
-    FACT_LAYOUT,
     IMAGES,
     LINKS,
     LNK_DATES,
@@ -40,7 +39,6 @@ from vaultspark.plans.model import (
     LNK_NEWS,
     LINKS_ALL,
     NEWS,
-    PRIMARY_KEYS,
     STORED_TABLES,
     Dimension,
     Entity,
@@ -75,18 +73,17 @@ def _publish(spark: SparkSession, name: str, df: DataFrame, workspace: str,
              validate: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Write one table through the primary-key gate and return the published version.
 
-    ``validate`` (optional) inspects the staged version and raises to refuse
-    it; only a version that passes is committed.
+    ``validate`` (optional) inspects the written rows and raises to refuse
+    them; only rows that pass are published.
     """
     wh = open_warehouse(spark, new_workspace(spark, workspace))
-    layout = FACT_LAYOUT if name == FACT else ()
-    result = wh.stage(name, df, PRIMARY_KEYS[name], layout=layout)
-    if not result.published:
+    written = wh.write({name: df}, whole=True)[name]
+    if not written.sound:
         raise PrimaryKeyViolation(
-            f"{name}: {result.null_keys} NULL keys, {result.repeated_keys} repeated keys; not published")
+            f"{name}: {written.null_keys} NULL keys, {written.repeated_keys} repeated keys; not published")
     if validate is not None:
-        validate(wh.read(name))
-    wh.commit(label=name)
+        validate(wh.read_written(written))
+    wh.publish([written])
     return wh.read(name)
 
 
@@ -236,18 +233,20 @@ class DanglingDimensionKey(ValueError):
 
 
 def fact_comic(spark: SparkSession, base: str) -> DataFrame:
-    """The fact, published through the key gate once every dimension key resolves."""
-    star = _star(spark, base)
-    dims = {d.entity.name: d for d in DIMENSIONS}
+    """The fact, published through the key gate once every dimension key resolves.
 
-    def keys_resolve(staged: DataFrame) -> None:
-        checks = [check_relationship(staged, lk.fact_col, star[dims[lk.far.name].name], dims[lk.far.name].key)
+    A dimension has a row for every row of its hub, so the keys are looked up in the hubs.
+    """
+    vault = _vault(spark, base)
+
+    def keys_resolve(written: DataFrame) -> None:
+        checks = [check_relationship(written.select(lk.fact_col).distinct(), lk.fact_col, vault[lk.far.hub], lk.far.bk_col)
                   .select(F.lit(lk.fact_col).alias("col")) for lk in LINKS_ALL]
         bad = union_all(checks).limit(1).collect()
         if bad:
             raise DanglingDimensionKey(f"fact_comic.{bad[0]['col']} has keys missing from its dimension")
 
-    return _publish(spark, FACT, star[FACT], FACT, validate=keys_resolve)
+    return _publish(spark, FACT, R.marts(vault)[FACT], FACT, validate=keys_resolve)
 
 
 def fact_comic_all_versions(spark: SparkSession, base: str) -> DataFrame:
@@ -256,12 +255,9 @@ def fact_comic_all_versions(spark: SparkSession, base: str) -> DataFrame:
     sats, links = _fact_inputs(v)
     candidate = R.fact_all_versions(v[COMIC.hub], sats, links)
     wh = open_warehouse(spark, new_workspace(spark, "fact_all_versions"))
-    result = wh.stage(FACT, candidate, PRIMARY_KEYS[FACT])
-    if result.published:
-        wh.commit(label="fact (all versions)")
-    else:
-        log.warning("fact_comic candidate refused: %d repeated comic ids", result.repeated_keys)
-    return spark.read.schema(candidate.schema).parquet(result.path)
+    written = wh.write({FACT: candidate}, whole=True)[FACT]
+    wh.publish([written])
+    return wh.read_written(written)
 
 
 def fact_comic_random_measures(spark: SparkSession, base: str) -> DataFrame:
@@ -290,7 +286,7 @@ def _full_load(spark: SparkSession, base: str):
 def load_warehouse_full(spark: SparkSession, base: str) -> DataFrame:
     """Load an empty warehouse from the whole feed and report the rows built for each table, published or not."""
     _, result = _full_load(spark, base)
-    return spark.createDataFrame([(t, result.staged[t].row_count) for t in STORED_TABLES], "table_nm string, row_count bigint")
+    return spark.createDataFrame([(t, result.written[t].row_count) for t in STORED_TABLES], "table_nm string, row_count bigint")
 
 
 def quality_report(spark: SparkSession, base: str) -> DataFrame:
@@ -584,5 +580,5 @@ def documents_letter_cost(spark: SparkSession, base: str) -> DataFrame:
 def stream_events_user_hub(spark: SparkSession, base: str) -> DataFrame:
     events = read_table(spark, base, "events")
     stream = stream_table(spark, base, "events", events.schema)
-    path = streams.stream_events_user_hub(stream, new_workspace(spark, "stream-events"))
-    return spark.read.parquet(path).select("hsh_hub_user", "user_id", "source_nm", "load_ts")
+    hub = streams.stream_events_user_hub(stream, new_workspace(spark, "stream-events"))
+    return hub.select("hsh_hub_user", "user_id", "source_nm", "load_ts")

@@ -1,7 +1,7 @@
 """Jobs over the warehouse that run-by-run incremental loads leave behind.
 
 The state after a history of runs comes from ``backfill`` (one pass) and is
-written to the store as one commit; further loads, restarts and refreshes
+written to the tables at once; further loads, restarts and refreshes
 continue from that stored state with the ordinary load job.
 """
 
@@ -19,7 +19,7 @@ from vaultspark.operators.quality import quality_report
 from vaultspark.plans.backfill import Backfill, backfill
 from vaultspark.plans.checks import all_checks
 from vaultspark.plans.history import as_of
-from vaultspark.plans.model import COMIC, ENTITIES, FACT, FACT_LAYOUT, PRIMARY_KEYS, STORED_TABLES
+from vaultspark.plans.model import COMIC, ENTITIES, STORED_TABLES
 from vaultspark.plans.warehouse import (
     LoadInterrupted,
     load,
@@ -27,7 +27,7 @@ from vaultspark.plans.warehouse import (
     open_warehouse,
     row_counts,
 )
-from vaultspark.sources.store import Candidate, Warehouse
+from vaultspark.sources.store import Warehouse
 
 # Default moment for as-of lookups of the comic satellite.
 DEFAULT_MOMENT = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -39,14 +39,14 @@ def run_ids(runs: DataFrame) -> list[int]:
 
 
 def write_backfill(wh: Warehouse, bf: Backfill, run_id: int | None) -> Warehouse:
-    """Store the backfilled tables and commit them as the state after ``run_id``."""
+    """Store the backfilled tables as the state after ``run_id``."""
     bf.persist()
     try:
-        wh.stage_many({name: Candidate(bf.tables[name], PRIMARY_KEYS[name], FACT_LAYOUT if name == FACT else ())
-                       for name in STORED_TABLES})
+        written = wh.write({name: bf.tables[name] for name in STORED_TABLES}, whole=True)
     finally:
         bf.unpersist()
-    wh.commit(run_id=run_id, label="backfill")
+    wh.publish(written.values())
+    wh.finish(run_id, "backfill")
     return wh
 
 
@@ -127,30 +127,24 @@ def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
 def reload_no_new_rows(spark: SparkSession, wh: Warehouse, feed: DataFrame) -> DataFrame:
     """Run one more incremental load over the same feed and compare every table.
 
-    ``changed_rows`` counts rows present in only one of the two versions,
-    compared on all columns.
+    ``changed_rows`` counts rows present in only one of the two states,
+    compared on all columns.  A table to which the load added nothing is still the same and isn't read.
     """
-    before = {t: wh.version(t) for t in STORED_TABLES}
+    before = {t: wh.loads(t) for t in STORED_TABLES}
+    counts = wh.row_counts(STORED_TABLES)
     load(wh, feed, run_id=wh.last_run_id, label="reload")
-    parts = []
-    for t in STORED_TABLES:
-        schema = wh.schemas[t]
-        old = spark.read.schema(schema).parquet(before[t].path)
-        new = spark.read.schema(schema).parquet(wh.version(t).path)
-        parts.append(changed_rows(old, new).select(
-            F.lit(t).alias("table_nm"), F.lit(before[t].row_count).cast("bigint").alias("rows_before"),
-            F.lit(wh.version(t).row_count).cast("bigint").alias("rows_after"), "changed_rows"))
-    return union_all(parts)
+    after = wh.row_counts(STORED_TABLES)
+    changed = {t: changed_rows(wh.read(t, before[t]), wh.read(t)).first()[0] for t in STORED_TABLES if wh.loads(t) != before[t]}
+    return spark.createDataFrame([(t, counts[t], after[t], changed.get(t, 0)) for t in STORED_TABLES],
+                                 "table_nm string, rows_before bigint, rows_after bigint, changed_rows bigint")
 
 
 def restart_after_stop(spark: SparkSession, root: str, feed: DataFrame, runs: DataFrame,
                        completed: int, stop_table: str) -> Warehouse:
     """Stop during the run after ``completed`` (before ``stop_table`` is written), then restart.
 
-    The durable state is the last commit: the interrupted run left only
-    uncommitted table versions, which readers never see.  The restarted job
-    reopens the warehouse from storage and loads every run after the last
-    committed one.
+    The interrupted run has loaded some tables and is not noted as finished.  The restarted job
+    reopens the warehouse and loads every run after the last finished one; tables that have its rows stay as they are.
     """
     ids = run_ids(runs)
     replay_into(spark, root, feed, runs, through=completed)

@@ -1,9 +1,9 @@
 """Loading the warehouse: full loads, incremental runs and the quality report.
 
-One load applies, in this fixed order: hubs, links, satellites, dimensions,
-fact.  Every table is written as a new version and published by one commit
-at the end of the load, so a load that stops part way changes nothing that
-readers can see, and running it again starts from the last commit.
+One load applies, in this fixed order: hubs, links and satellites, then
+dimensions and fact.  An incremental load writes only new and changed rows, and
+nothing for tables without any.  Every rule skips what a table already has, so a
+load that stops part way is simply run again; its run is noted as finished last.
 
 Incremental rules, per table:
 
@@ -20,18 +20,18 @@ leaves existing satellite history alone.
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vaultspark.functions import ntz_literal
-from vaultspark.operators.incremental import incremental_upsert, scd2_snapshot
+from vaultspark.operators.incremental import scd2_changes
+from vaultspark.operators.latest import last_seen
+from vaultspark.operators.mart import current_versions
 from vaultspark.operators.quality import quality_report
-from vaultspark.operators.select import prefilter_for_watermark
+from vaultspark.operators.select import filter_after_watermark, prefilter_for_watermark
 from vaultspark.plans import relations as R
 from vaultspark.plans.checks import MART_INPUTS, mart_checks, vault_checks
 from vaultspark.plans.model import (
@@ -46,10 +46,11 @@ from vaultspark.plans.model import (
     PRIMARY_KEYS,
     SATS,
     STORED_TABLES,
+    Entity,
     prepare,
 )
 from vaultspark.sources.feed import FEED_SCHEMA
-from vaultspark.sources.store import Candidate, StageResult, Warehouse
+from vaultspark.sources.store import Warehouse, Written
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +72,7 @@ LAYERS: dict[str, str] = {
 
 
 class TableRefused(ValueError):
-    """Raised when a run's table has NULL or repeated keys: the run stays uncommitted, so that it is loaded again."""
+    """Raised when a run's table has NULL or repeated keys: the run stays unfinished, so that it is loaded again."""
 
 
 class LoadInterrupted(RuntimeError):
@@ -92,9 +93,10 @@ def table_schemas(spark: SparkSession) -> dict[str, T.StructType]:
     return dict(_SCHEMAS)
 
 
-def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """Open (or start) the warehouse stored under ``root``."""
-    return Warehouse(spark, root, layers=LAYERS, schemas=table_schemas(spark))
+def open_warehouse(spark: SparkSession, root: str, database: str | None = None) -> Warehouse:
+    """Open (or start) the warehouse stored under ``root``, in a database named after its folder unless told otherwise."""
+    return Warehouse(spark, root, table_schemas(spark), {**PRIMARY_KEYS, REPORT: ["table_nm", "column_nm", "check_nm"]},
+                     layers=LAYERS, layouts={FACT: FACT_LAYOUT}, database=database)
 
 
 @dataclass
@@ -102,33 +104,23 @@ class LoadResult:
     """What one load did."""
 
     run_id: int | None
-    staged: dict[str, StageResult] = field(default_factory=dict)
+    written: dict[str, Written] = field(default_factory=dict)
     skipped: list[str] = field(default_factory=list)
     report: list[tuple] = field(default_factory=list)
 
 
-def _stage_wave(wh: Warehouse, tables: dict[str, DataFrame], result: LoadResult,
+def _write_wave(wh: Warehouse, tables: dict[str, Callable[[], DataFrame]], whole: bool, result: LoadResult,
                 stop: Callable[[str], None] | None) -> None:
-    """Write a wave of independent tables side by side and gate them on their keys."""
+    """Write a wave of independent tables side by side and publish those that may be."""
     if stop is not None:
         for name in tables:
             stop(name)
-    if not tables:
-        return
-    candidates = {name: Candidate(df, PRIMARY_KEYS[name], FACT_LAYOUT if name == FACT else ())
-                  for name, df in tables.items()}
-    staged = wh.stage_many(candidates)
-    result.staged.update(staged)
-    refused = sorted(name for name, s in staged.items() if not s.published)
+    written = wh.write(R.LazyTables(tables), whole)
+    result.written.update(written)
+    refused = sorted(name for name, w in written.items() if not w.sound)
     if refused and result.run_id is not None:
-        wh.discard()
         raise TableRefused(f"run {result.run_id}: NULL or repeated keys in {', '.join(refused)}")
-
-
-def _nonempty(tables: dict[str, DataFrame]) -> set[str]:
-    """The tables that have a row, looked at side by side."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        return {name for name, empty in zip(tables, pool.map(DataFrame.isEmpty, tables.values()), strict=True) if not empty}
+    wh.publish(w for name, w in written.items() if name not in result.skipped)
 
 
 def _null_time_keys(prepared_history: DataFrame, usable, keys: list[str]) -> DataFrame:
@@ -141,10 +133,18 @@ def _null_time_keys(prepared_history: DataFrame, usable, keys: list[str]) -> Dat
     return prepared_history.where(F.col("load_ts").isNull() & usable).select(*keys).distinct()
 
 
+def _changed_keys(rows: DataFrame, history: DataFrame, e: Entity) -> DataFrame:
+    """Rows of the keys of ``e`` whose newest load time would open a version; payloads are read for these only."""
+    newest = rows.where(e.usable()).groupBy(e.key).agg(last_seen("load_ts").alias("_ts")).withColumn("_hash", e.hub_hash_expr())
+    current = current_versions(history, e.meta.valid_to).select(F.col(e.hub_hash).alias("_hash"), F.col(e.meta.valid_from).alias("_from"), F.lit(1).alias("_open"))
+    changed = newest.join(current, "_hash", "left").where(F.col("_open").isNull() | (F.col("_ts") > F.col("_from")))
+    return rows.join(changed.select(e.key), e.key, "left_semi")
+
+
 def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refresh: bool = False,
          batch: DataFrame | None = None, history: DataFrame | None = None, check: bool = False,
          label: str = "", stop: Callable[[str], None] | None = None) -> LoadResult:
-    """Apply one load of the raw feed ``raw`` to the warehouse and commit it.
+    """Apply one load of the raw feed ``raw`` to the warehouse.
 
     Tables are written in two waves of independent tables — hubs, links and
     satellites, then dimensions and fact — each wave's writes running side
@@ -159,8 +159,7 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
     than the mark (or than the open version) can change anything.  Without
     them the load reads the whole raw table.
 
-    An incremental load writes only hubs, links and marts that have new rows.
-    If a table's keys don't hold, a run fails and commits nothing.
+    If a table's keys don't hold, a run fails, its wave is not published and it stays unfinished.
 
     With ``check`` the declared checks run after the vault and after the
     marts, and the report is written as a table.  Marts downstream of a failed
@@ -168,133 +167,113 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
     before its wave is written.
     """
     result = LoadResult(run_id)
-    prepared = prepare(R.stg_data(raw))
-    incremental_batch = batch is not None and history is not None and not full_refresh
-    if incremental_batch:
-        new_rows = prepare(R.stg_data(batch))
-        past = prepare(R.stg_data(history))
-
-    # Wave 1: hubs, links and satellites, which depend only on the feed and themselves.
+    rows = prepare(R.stg_data(raw))
+    by_batch = batch is not None and history is not None and not full_refresh
+    if by_batch:
+        rows, past = prepare(R.stg_data(batch)), prepare(R.stg_data(history))
     keyed = [(e.hub, [e.key], e.usable(), lambda rows, e=e: R.hub(rows, e)) for e in ENTITIES]
-    keyed += [(lk.name, [k for k, _ in lk.keys], lk.usable(), lambda rows, lk=lk: R.link(rows, lk))
-              for lk in LINKS_ALL]
-    wave: dict[str, DataFrame] = {}
-    deltas: dict[str, DataFrame] = {}
-    for name, keys, usable, build in keyed:
-        if full_refresh:
-            wave[name] = build(prepared)
-            continue
+    keyed += [(lk.name, [k for k, _ in lk.keys], lk.usable(), lambda rows, lk=lk: R.link(rows, lk)) for lk in LINKS_ALL]
+
+    def without_null_times(usable: Column, keys: list[str]) -> DataFrame:
+        return rows.join(_null_time_keys(past, usable, keys), on=keys, how="left_anti") if null_times else rows
+
+    def newer_rows(name: str, keys: list[str], usable: Column, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Rows of a hub or link above the table's mark."""
         mark = wh.hwm(name)
-        if incremental_batch:
-            rows = new_rows.join(_null_time_keys(past, usable, keys), on=keys, how="left_anti")
-        else:
-            rows = prefilter_for_watermark(prepared, "load_ts", mark)
-        deltas[name] = build(rows).where(F.col("load_ts") > ntz_literal(mark))
-    changed_now = _nonempty(deltas)
-    wave |= {name: incremental_upsert(wh.read_or_empty(name), delta, PRIMARY_KEYS[name])
-             for name, delta in deltas.items() if name in changed_now or not wh.exists(name)}
-    # Satellites: full refreshes keep existing history.
-    for e in ENTITIES:
+        new = without_null_times(usable, keys) if by_batch else prefilter_for_watermark(rows, "load_ts", mark)
+        return filter_after_watermark(build(new), "load_ts", mark)
+
+    def new_versions(e: Entity) -> DataFrame:
+        """Versions of a satellite that this load opens and closes."""
+        if not wh.exists(e.sat):
+            return R.satellite_first(R.stage(rows, e), e)
         current = wh.read(e.sat)
-        if full_refresh and current is not None:
-            continue
-        if incremental_batch:
-            rows = new_rows.join(_null_time_keys(past, e.usable(), [e.key]), on=e.key, how="left_anti")
-        else:
-            rows = prepared
-        wave[e.sat] = scd2_snapshot(current, R.stage(rows, e), e.hub_hash, e.meta)
-    _stage_wave(wh, wave, result, stop)
+        new = without_null_times(e.usable(), [e.key]) if by_batch else _changed_keys(rows, current, e)
+        return scd2_changes(current, R.stage(new, e), e.hub_hash, e.meta)
+
+    # Wave 1: hubs, links and satellites, which depend only on the feed and themselves.
+    wave: dict[str, Callable[[], DataFrame]] = {}
+    if full_refresh:
+        wave = {name: lambda build=build: build(rows) for name, _, _, build in keyed}
+        wave |= {e.sat: lambda e=e: R.satellite_first(R.stage(rows, e), e) for e in ENTITIES if not wh.exists(e.sat)}  # history is kept
+    else:
+        newest = rows.agg(*[F.max(F.when(usable, F.col("load_ts"))).alias(name) for name, _, usable, _ in keyed],
+                          *[F.max(e.usable()).alias(e.sat) for e in ENTITIES]).first()
+        null_times = by_batch and not past.where(F.col("load_ts").isNull()).isEmpty()
+        wave = {table[0]: lambda table=table: newer_rows(*table) for table in keyed
+                if newest[table[0]] is not None and newest[table[0]] > wh.hwm(table[0])}
+        wave |= {e.sat: lambda e=e: new_versions(e) for e in ENTITIES if newest[e.sat]}
+    _write_wave(wh, wave, full_refresh, result, stop)
 
     failed: set[str] = set()
     if check:
-        rows = quality_report(_built(wh, result, HUBS + LINK_TABLES + SATS), vault_checks()).collect()
-        result.report += [tuple(r) for r in rows]
-        failed = {r["table_nm"] for r in rows if r["status"] == "fail"}
-        failed |= {name for name, s in result.staged.items() if not s.published}
+        found = quality_report(_built(wh, result, HUBS + LINK_TABLES + SATS), vault_checks()).collect()
+        result.report += [tuple(r) for r in found]
+        failed = {r["table_nm"] for r in found if r["status"] == "fail"}
+        failed |= {name for name, w in result.written.items() if not w.sound}
+        result.skipped = [name for name, inputs in MART_INPUTS.items() if failed.intersection(inputs)]
+        for name in result.skipped:
+            log.warning("not publishing %s: an input failed its checks", name)
 
     # Wave 2: marts, from the vault as this load leaves it.
     vault = _built(wh, result, HUBS + LINK_TABLES + SATS)
-    sats = {e.sat: vault[e.sat] for e in ENTITIES}
-    links = {lk.name: vault[lk.name] for lk in LINKS_ALL}
-    marts: list[tuple[str, Callable[[DataFrame], DataFrame], str]] = [
-        (d.name, lambda hub_rows, d=d: R.dimension(hub_rows, vault[d.entity.sat], d), d.entity.hub)
-        for d in DIMENSIONS]
-    marts.append((FACT, lambda hub_rows: R.fact(hub_rows, sats, links), COMIC.hub))
-    wave, news = {}, {}
-    for name, build, hub_name in marts:
-        if failed.intersection(MART_INPUTS[name]):
-            result.skipped.append(name)
-        hub_now = vault[hub_name]
-        if full_refresh:
-            wave[name] = build(hub_now)
-        else:
-            mark = wh.hwm(name)
-            news[name] = hub_now.where(F.col("load_ts") > ntz_literal(mark))
-            wave[name] = incremental_upsert(wh.read_or_empty(name), build(news[name]), PRIMARY_KEYS[name])
-    for name in set(news) - _nonempty(news):
-        if wh.exists(name):
-            del wave[name]
-    _stage_wave(wh, wave, result, stop)
+
+    def mart_rows(name: str, hub_name: str) -> DataFrame:
+        """A mart's rows for all hub rows, or for those above its mark."""
+        hub_rows, links = vault[hub_name], {lk.name: vault[lk.name] for lk in LINKS_ALL}
+        if not full_refresh:
+            hub_rows = filter_after_watermark(hub_rows, "load_ts", wh.hwm(name))
+        if name != FACT:
+            return R.dimension(hub_rows, vault[_DIMENSION[name].entity.sat], _DIMENSION[name])
+        if not full_refresh:
+            links = {n: link.join(hub_rows.select(COMIC.hub_hash), COMIC.hub_hash, "left_semi") for n, link in links.items()}
+        return R.fact(hub_rows, {e.sat: vault[e.sat] for e in ENTITIES}, links)
+
+    hub_of = {**{d.name: d.entity.hub for d in DIMENSIONS}, FACT: COMIC.hub}
+    wave = {name: lambda name=name, hub=hub: mart_rows(name, hub) for name, hub in hub_of.items()
+            if full_refresh or wh.hwm(hub) > wh.hwm(name)}
+    _write_wave(wh, wave, full_refresh, result, stop)
 
     if check:
-        rows = quality_report(_built(wh, result, STORED_TABLES), mart_checks()).collect()
-        result.report += [tuple(r) for r in rows]
-        report = wh.spark.createDataFrame(result.report, REPORT_SCHEMA)
-        wh.stage(REPORT, report, ["table_nm", "column_nm", "check_nm"], load_col=None)
-
-    for name in result.skipped:
-        log.warning("not publishing %s: an input failed its checks", name)
-        wh.withdraw(name)
-    wh.commit(run_id=run_id, label=label or ("full" if full_refresh else "incremental"))
+        found = quality_report(_built(wh, result, STORED_TABLES), mart_checks()).collect()
+        result.report += [tuple(r) for r in found]
+        wh.publish(wh.write({REPORT: wh.spark.createDataFrame(result.report, REPORT_SCHEMA)}, whole=True).values())
+    wh.finish(run_id, label or ("full" if full_refresh else "incremental"))
     return result
 
 
-def _built(wh: Warehouse, result: LoadResult, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Tables as this load built them, published or not; those it did not build as they are."""
-    return {n: wh.spark.read.schema(wh.schemas[n]).parquet(result.staged[n].path) if n in result.staged
-            else wh.read_or_empty(n) for n in names}
+_DIMENSION = {d.name: d for d in DIMENSIONS}
 
 
-def _tables(wh: Warehouse, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {n: wh.read_or_empty(n) for n in names}
+def _built(wh: Warehouse, result: LoadResult, names: Iterable[str]) -> Mapping[str, DataFrame]:
+    """Tables as this load leaves them; whole ones that were built but not published are read as built."""
+    return R.LazyTables({n: (lambda n=n: wh.read_written(result.written[n])) if n in result.written and result.written[n].whole
+                         else (lambda n=n: wh.read(n)) for n in names})
 
 
 def stored_tables(wh: Warehouse) -> dict[str, DataFrame]:
     """The twenty stored tables as currently published."""
-    return _tables(wh, STORED_TABLES)
+    return {n: wh.read(n) for n in STORED_TABLES}
 
 
 def row_counts(spark: SparkSession, wh: Warehouse, names: Iterable[str] = STORED_TABLES) -> DataFrame:
-    """``table_nm, row_count`` per table, from the commit record (no scan)."""
-    rows = []
-    for n in names:
-        v = wh.version(n)
-        rows.append((n, int(v.row_count) if v is not None else 0))
-    return spark.createDataFrame(rows, "table_nm string, row_count bigint")
+    """``table_nm, row_count`` per table."""
+    return spark.createDataFrame(list(wh.row_counts(names).items()), "table_nm string, row_count bigint")
 
 
 def load_runs_in_order(wh: Warehouse, feed: DataFrame, run_ids: Iterable[int], *,
-                       stop: Callable[[int, str], None] | None = None,
-                       on_commit: Callable[[int, Warehouse], None] | None = None) -> Warehouse:
-    """Load run by run, in ascending run order, resuming after the last committed run.
+                       stop: Callable[[int, str], None] | None = None) -> Warehouse:
+    """Load run by run, in ascending run order, resuming after the last finished run.
 
     The raw table of run r is the feed rows with run_id at or below r; the
     rows of runs between the previous load and r are its new batch.
     """
-    ordered = sorted(set(int(r) for r in run_ids))
-    done = wh.last_run_id
     previous = None
-    for r in ordered:
-        if done is not None and r <= done:
-            previous = r
-            continue
-        raw = feed.where(F.col("run_id") <= r)
-        low = F.lit(True) if previous is None else (F.col("run_id") > previous)
-        batch = feed.where(low & (F.col("run_id") <= r))
-        history = feed.where(F.lit(False) if previous is None else (F.col("run_id") <= previous))
-        hook = (lambda name, r=r: stop(r, name)) if stop is not None else None
-        load(wh, raw, run_id=r, batch=batch, history=history, stop=hook, label=f"run {r}")
-        if on_commit is not None:
-            on_commit(r, wh)
+    for r in sorted(set(map(int, run_ids))):
+        if wh.last_run_id is None or r > wh.last_run_id:
+            low = F.lit(True) if previous is None else (F.col("run_id") > previous)
+            load(wh, feed.where(F.col("run_id") <= r), run_id=r, batch=feed.where(low & (F.col("run_id") <= r)),
+                 history=feed.where(F.lit(False) if previous is None else (F.col("run_id") <= previous)),
+                 stop=(lambda name, r=r: stop(r, name)) if stop is not None else None, label=f"run {r}")
         previous = r
     return wh

@@ -1,80 +1,67 @@
-"""A warehouse of Parquet tables with gated, all-or-nothing publishing.
-
-Parquet has no MERGE and overwriting a path that the same plan reads
-destroys it, so every write goes to a new version folder:
-
-    <root>/<layer>/<table>/v<seq>-<id>/   one immutable version of a table
-    <root>/_commits/seq=<seq>/            one commit record (a small table)
-
-A commit record lists, for every table, the version folder that is current
-after that commit, with its row count and high-water mark.  Readers resolve
-tables through the latest commit, so they never see a half-written table: a
-job that dies mid-run leaves only unreferenced folders, and the next run
-starts again from the last commit.  A table whose primary key has NULL or
-repeated values is not staged, so its previous version stays current.
-
-Everything is read and written through Spark, so the root can be any
-Hadoop-compatible shared file system.  The store assumes one writer.
+"""Warehouse tables in the session's catalog, to which each load adds only its new and changed rows.
+
+Every table is a partitioned Parquet table, ``<table>_loads``, with one
+partition per load.  A load writes its rows to a new folder, checks their
+primary key there, and only then adds the folder as a partition, which is one
+step in the catalog: readers see all of a load's rows of a table or none.  A
+row with the key of an earlier one takes its place.  The view ``<table>``
+shows the rows that count.
+
+A *base* load (the first one, or a full refresh) starts a table afresh: readers
+leave earlier partitions alone from then on.  Loads that stop part way can
+simply be run again, because every loading rule skips what a table already has;
+``finish`` notes a run once all of its tables are in place.
+
+Tables live as long as the session's catalog: with a metastore they outlast
+the session.  A warehouse has one writer at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vaultspark.operators.combine import union_all
 from vaultspark.functions import FLOOR_TS
+from vaultspark.operators.combine import union_all
+from vaultspark.operators.incremental import high_water_mark_value
 
 log = logging.getLogger(__name__)
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("table_nm", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-    T.StructField("hwm_ts", T.TimestampNTZType()),
-    T.StructField("run_id", T.LongType()),
-    T.StructField("label", T.StringType()),
-])
+FINISHED = "finished_runs"
 
 
 @dataclass(frozen=True)
-class TableVersion:
-    """One published version of a table."""
+class Written:
+    """Rows of one table that a load has written to a folder of their own, and what the check of their key found."""
 
+    table: str
     path: str
+    whole: bool  # the table's entire content, not only new and changed rows
     row_count: int
-    hwm_ts: dt.datetime
-
-
-@dataclass(frozen=True)
-class Candidate:
-    """A table to stage: its rows, primary key, sort layout and load-time column."""
+    null_keys: int
+    repeated_keys: int
+    hwm_ts: dt.datetime | None
 
-    df: DataFrame
-    key: Sequence[str] | str | None
-    layout: Sequence[str] = ()
-    load_col: str | None = "load_ts"
+    @property
+    def sound(self) -> bool:
+        return not self.null_keys and not self.repeated_keys
 
 
 @dataclass(frozen=True)
-class StageResult:
-    """Outcome of staging a candidate table."""
+class Loads:
+    """The partitions of a table that readers see: those from load ``base`` to load ``last``."""
 
-    table: str
-    published: bool
-    row_count: int
-    null_keys: int
-    repeated_keys: int
-    path: str
+    base: int
+    last: int
 
 
 def clustered_write(df: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
@@ -88,171 +75,193 @@ def clustered_write(df: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
     out.write.mode("errorifexists").parquet(path)
 
 
+def _side_by_side(work, items: Iterable) -> list:
+    """Run a function on several items at once; Spark works on jobs from several threads side by side."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return list(pool.map(work, items))
+
+
 class Warehouse:
-    """Versioned Parquet tables under one root, published by commit records."""
-
-    def __init__(self, spark: SparkSession, root: str, layers: Mapping[str, str] | None = None,
-                 schemas: Mapping[str, T.StructType] | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.layers = dict(layers or {})
-        self.schemas = dict(schemas or {})
-        self._state: dict[str, TableVersion] = {}
-        self._pending: dict[str, TableVersion] = {}
-        self._seq = 0
+    """The tables of one database of the session's catalog, stored under ``root``.
+
+    schemas, keys: columns and primary key of each table; layouts: columns by which its files are sorted;
+    layers: the subfolder of each table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, T.StructType], keys: Mapping[str, Sequence[str] | str],
+                 layers: Mapping[str, str] | None = None, layouts: Mapping[str, Sequence[str]] | None = None, database: str | None = None):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.schemas, self.layers, self.layouts = schemas, layers or {}, layouts or {}
+        self.keys = {name: [key] if isinstance(key, str) else list(key) for name, key in keys.items()}
+        self.database = database or re.sub(r"\W+", "_", self.root.rsplit("/", 1)[-1]).lower()
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
+        self._loads: dict[str, Loads] = {}
+        self._marks: dict[str, dt.datetime] = {}
+        self._counts: dict[str, int] = {}
         self.last_run_id: int | None = None
+        self._next = 1
         self._open()
 
-    # -- commit log -----------------------------------------------------------------
+    def _name(self, table: str) -> str:
+        return f"`{self.database}`.`{table}`"
 
     def _open(self) -> None:
-        """Resolve the current state from the latest commit record."""
-        try:
-            schema = T.StructType([*COMMIT_SCHEMA.fields, T.StructField("seq", T.LongType())])
-            commits = self.spark.read.schema(schema).parquet(f"{self.root}/_commits")
-            latest = commits.agg(F.max("seq")).first()[0]
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            latest = None
-        if latest is None:
-            return
-        rows = commits.where(F.col("seq") == latest).collect()  # one row per table
-        self._seq = int(latest)
-        for r in rows:
-            if r["table_nm"] == "":
-                continue
-            self._state[r["table_nm"]] = TableVersion(r["path"], r["row_count"], r["hwm_ts"])
-        runs = [r["run_id"] for r in rows if r["run_id"] is not None]
-        self.last_run_id = max(runs) if runs else None
-
-    def commit(self, run_id: int | None = None, label: str = "") -> int:
-        """Publish all staged tables at once; returns the commit sequence number."""
-        state = {**self._state, **self._pending}
-        self._seq += 1
-        rows = [(name, v.path, int(v.row_count), v.hwm_ts, run_id, label) for name, v in sorted(state.items())]
-        if not rows:
-            rows = [("", "", 0, FLOOR_TS, run_id, label)]
-        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").parquet(f"{self.root}/_commits/seq={self._seq:08d}"))
-        self._state = state
-        self._pending = {}
-        if run_id is not None:
-            self.last_run_id = run_id
-        log.info("commit %d (run %s, %s): %d tables", self._seq, run_id, label, len(state))
-        return self._seq
-
-    def discard(self) -> None:
-        """Forget staged tables that were not committed."""
-        self._pending = {}
-
-    def withdraw(self, name: str) -> None:
-        """Forget one staged table, so that its previous version stays current."""
-        self._pending.pop(name, None)
+        """Find the tables and finished runs that the catalog knows."""
+        present = {r["tableName"] for r in self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()}
+        for name in self.schemas:
+            if f"{name}_loads" in present:
+                partitions = self.spark.sql(f"SHOW PARTITIONS {self._name(name + '_loads')}").collect()
+                found = [tuple(map(int, re.findall(r"=(\d+)", r[0]))) for r in partitions]
+                if found:
+                    base, last = max(found)
+                    self._loads[name] = Loads(base, last)
+                    self._next = max(self._next, last + 1)
+                    self._show(name)
+        if FINISHED in present:
+            self.last_run_id, last = self.spark.table(self._name(FINISHED)).agg(F.max("run_id"), F.max("load_nr")).first()
+            self._next = max(self._next, (last or 0) + 1)
 
     # -- reading --------------------------------------------------------------------
 
     def exists(self, name: str) -> bool:
-        return name in self._pending or name in self._state
-
-    def version(self, name: str) -> TableVersion | None:
-        return self._pending.get(name) or self._state.get(name)
-
-    def committed(self, name: str) -> TableVersion | None:
-        return self._state.get(name)
-
-    def read(self, name: str) -> DataFrame | None:
-        """Current version of a table (staged if staged in this run), else None."""
-        v = self.version(name)
-        if v is None:
-            return None
-        reader = self.spark.read
-        if name in self.schemas:
-            reader = reader.schema(self.schemas[name])
-        return reader.parquet(v.path)
-
-    def read_or_empty(self, name: str) -> DataFrame:
-        df = self.read(name)
-        if df is not None:
-            return df
-        return self.spark.createDataFrame([], self.schemas[name])
+        return name in self._loads
 
-    def hwm(self, name: str) -> dt.datetime:
-        """High-water mark of a table: greatest load_ts, else 1900-01-01.
+    def loads(self, name: str) -> Loads | None:
+        return self._loads.get(name)
+
+    def _query(self, name: str, base: int, last: int | None) -> str:
+        table, columns = self._name(f"{name}_loads"), ", ".join(f"`{f.name}`" for f in self.schemas[name])
+        until = "" if last is None else f" AND {{0}}.load_nr <= {last}"
+        query = f"SELECT {columns} FROM {table} AS own WHERE own.base_nr = {base}{until.format('own')}"
+        if last != base:
+            same = " AND ".join(f"later.`{k}` = own.`{k}`" for k in self.keys[name])
+            query += (f" AND NOT EXISTS (SELECT 1 FROM {table} AS later WHERE later.base_nr = {base} AND later.load_nr > {base}"
+                      f"{until.format('later')} AND {same} AND later.load_nr > own.load_nr)")
+        return query
 
-        Kept in the commit record, so reading it costs no job.
+    def _show(self, name: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._name(name)} AS {self._query(name, self._loads[name].base, None)}")
+
+    def read(self, name: str, loads: Loads | None = None) -> DataFrame:
+        """The rows of a table as of its latest load (or of ``loads``); later loads don't change the result.
+
+        Rows of the base load are only looked up among the keys of later loads, so they stay where they are
+        while those are few.  A table that was never loaded is empty.
         """
-        v = self.version(name)
-        value = v.hwm_ts if v is not None and v.hwm_ts is not None else FLOOR_TS
-        log.info("high-water mark of %s: %s", name, value)
-        return value
+        loads = loads or self._loads.get(name)
+        if loads is None:
+            return self.spark.createDataFrame([], self.schemas[name])
+        return self.spark.sql(self._query(name, loads.base, loads.last))
+
+    def read_written(self, written: Written) -> DataFrame:
+        """The rows of a load, whether its table has them yet or not."""
+        return self.spark.read.schema(self.schemas[written.table]).parquet(written.path)
+
+    def hwm(self, name: str) -> dt.datetime:
+        """High-water mark of a table: its greatest load_ts, else 1900-01-01.
 
-    def tables(self) -> dict[str, TableVersion]:
-        return {**self._state, **self._pending}
+        Known from the checks of the loads; only a reopened warehouse reads the column again.
+        """
+        if name not in self._marks:
+            self._marks[name] = high_water_mark_value(self.read(name), name=name) if self.exists(name) else FLOOR_TS
+        log.info("high-water mark of %s: %s", name, self._marks[name])
+        return self._marks[name]
+
+    def row_counts(self, names: Iterable[str]) -> dict[str, int]:
+        """Rows of each table; those not known from a base load are counted in one job."""
+        names = list(names)
+        open_ = [n for n in names if n not in self._counts and self.exists(n)]
+        if open_:
+            parts = [self.read(n).agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("table_nm"), "n") for n in open_]
+            self._counts |= {r["table_nm"]: int(r["n"]) for r in union_all(parts).collect()}
+        return {n: self._counts.get(n, 0) for n in names}
 
     # -- writing --------------------------------------------------------------------
 
-    def _new_path(self, name: str) -> str:
-        layer = self.layers.get(name, "tables")
-        return f"{self.root}/{layer}/{name}/v{self._seq + 1:08d}-{uuid.uuid4().hex[:8]}"
-
-    def _key_stats(self, name: str, path: str, key: Sequence[str] | str | None,
-                   load_col: str | None) -> DataFrame:
-        """One row for a written version: rows, NULL keys, repeated keys, high-water mark."""
-        written = self.spark.read.parquet(path)
-        keys = [] if key is None else ([key] if isinstance(key, str) else list(key))
-        ts = F.max(load_col) if load_col and load_col in written.columns else F.lit(None).cast("timestamp_ntz")
-        if keys:
-            any_null = F.lit(False)
-            for k in keys:
-                any_null = any_null | F.col(k).isNull()
-            per_key = written.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), ts.alias("_ts"))
-            stats = per_key.agg(
-                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
-                F.coalesce(F.sum(F.when(any_null, F.col("_n"))), F.lit(0)).cast("bigint").alias("null_keys"),
-                F.count(F.when(~any_null & (F.col("_n") > 1), F.lit(1))).cast("bigint").alias("repeated_keys"),
-                F.max("_ts").cast("timestamp_ntz").alias("hwm"))
-        else:
-            stats = written.agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
-                                F.lit(0).cast("bigint").alias("null_keys"),
-                                F.lit(0).cast("bigint").alias("repeated_keys"),
-                                ts.cast("timestamp_ntz").alias("hwm"))
-        return stats.select(F.lit(name).alias("table_nm"), F.lit(path).alias("path"), "*")
-
-    def stage(self, name: str, df: DataFrame, key: Sequence[str] | str | None,
-              layout: Sequence[str] = (), load_col: str | None = "load_ts") -> StageResult:
-        """Write a candidate version and stage it if its primary key holds."""
-        return self.stage_many({name: Candidate(df, key, layout, load_col)})[name]
-
-    def stage_many(self, candidates: Mapping[str, "Candidate"], parallelism: int = 8) -> dict[str, StageResult]:
-        """Write several independent candidate tables and stage those whose key holds.
-
-        The writes are submitted concurrently (Spark runs jobs from several
-        threads side by side), and the written versions are then checked in
-        one job: a union of one key aggregation per table.  Each candidate's
-        plan runs once, for its write.
+    def write(self, tables: Mapping[str, DataFrame], whole: bool = False) -> dict[str, Written]:
+        """Write rows of several tables to new folders and check their keys, side by side.
+
+        With ``whole`` they are the tables' entire content, otherwise new and
+        changed rows.  Readers see none of them before ``publish``.
         """
-        paths = {name: self._new_path(name) for name in candidates}
-        if len(candidates) == 1 or parallelism <= 1:
-            for name, c in candidates.items():
-                clustered_write(c.df, paths[name], c.layout)
-        else:
-            with ThreadPoolExecutor(max_workers=min(parallelism, len(candidates))) as pool:
-                futures = [pool.submit(clustered_write, c.df, paths[name], c.layout)
-                           for name, c in candidates.items()]
-                for f in futures:
-                    f.result()
-        parts = [self._key_stats(name, paths[name], c.key, c.load_col) for name, c in candidates.items()]
-        union = union_all(parts)
-        results: dict[str, StageResult] = {}
-        for stats in union.collect():  # one small row per table
-            name = stats["table_nm"]
-            ok = stats["null_keys"] == 0 and stats["repeated_keys"] == 0
-            if ok:
-                self._pending[name] = TableVersion(stats["path"], int(stats["rows"]), stats["hwm"] or FLOOR_TS)
+        def one(name: str) -> Written:
+            path = f"{self.root}/{self.layers.get(name, 'tables')}/{name}/load-{self._next:08d}-{uuid.uuid4().hex[:8]}"
+            clustered_write(tables[name].select(*self.schemas[name].names), path, self.layouts.get(name, ()))
+            return self._checked(name, path, whole or not self.exists(name))
+
+        return {w.table: w for w in _side_by_side(one, tables)}
+
+    def _checked(self, name: str, path: str, whole: bool) -> Written:
+        """What a written folder holds: rows, those with a NULL key, keys that occur again, and the greatest load time."""
+        schema, keys = self.schemas[name], self.keys[name]
+        mark = F.max("load_ts") if "load_ts" in schema.names else F.lit(None).cast("timestamp_ntz")
+        per_key = self.spark.read.schema(schema).parquet(path).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), mark.alias("_ts"))
+        missing = F.array_contains(F.array(*[F.col(k).isNull() for k in keys]), True)
+        found = per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)), F.coalesce(F.sum(F.when(missing, F.col("_n"))), F.lit(0)),
+                            F.count(F.when(~missing & (F.col("_n") > 1), 1)), F.max("_ts")).first()
+        return Written(name, path, whole, *found)
+
+    def publish(self, written: Iterable[Written]) -> None:
+        """Let readers see written rows.  Refused ones, with NULL or repeated keys, leave their table as it was."""
+        good = []
+        for w in written:
+            if w.sound:
+                good.append(w)
             else:
-                log.warning("refused to publish %s: %d NULL keys, %d repeated keys; the previous version stays",
-                            name, stats["null_keys"], stats["repeated_keys"])
-            results[name] = StageResult(name, ok, int(stats["rows"]), int(stats["null_keys"]),
-                                        int(stats["repeated_keys"]), stats["path"])
-        return results
+                log.warning("refused to publish %s: %d NULL keys, %d repeated keys; the table stays as it was", w.table, w.null_keys, w.repeated_keys)
+        good = [w for w in good if w.row_count or w.whole]
+        if good:
+            number, self._next = self._next, self._next + 1
+            _side_by_side(lambda w: self._add(w, number), good)
+
+    def _add(self, w: Written, number: int) -> None:
+        loads = Loads(number, number) if w.whole else Loads(self._loads[w.table].base, number)
+        table = self._name(f"{w.table}_loads")
+        if not self.exists(w.table):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schemas[w.table])
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, base_nr INT, load_nr INT) USING parquet "
+                           f"PARTITIONED BY (base_nr, load_nr) LOCATION '{self.root}/{self.layers.get(w.table, 'tables')}/{w.table}'")
+        self.spark.sql(f"ALTER TABLE {table} ADD PARTITION (base_nr = {loads.base}, load_nr = {number}) LOCATION '{w.path}'")
+        known = None if w.whole else self._marks.get(w.table)
+        self._loads[w.table] = loads
+        if w.whole or known is not None:
+            self._marks[w.table] = max(known or FLOOR_TS, w.hwm_ts or FLOOR_TS)
+        self._counts.pop(w.table, None)
+        if w.whole:
+            self._counts[w.table] = w.row_count
+            self._show(w.table)
+
+    def finish(self, run_id: int | None, label: str = "") -> None:
+        """Note that a run has loaded all of its tables; a restarted job goes on with the next one."""
+        rows = [(run_id, self._next - 1, label)]
+        (self.spark.createDataFrame(rows, "run_id bigint, load_nr int, label string").coalesce(1)
+         .write.mode("append").saveAsTable(self._name(FINISHED)))
+        self.last_run_id = self.last_run_id if run_id is None else run_id
+        log.info("finished run %s (%s)", run_id, label)
+
+    def changes(self, names: Iterable[str]) -> DataFrame:
+        """Rows that each finished run inserted and updated in each table: run_id, table_nm, inserted_rows, updated_rows.
+
+        A row counts as inserted in the first load with its key since the table's base, and as updated in later ones.
+        Runs without changes in a table have zeros.
+        """
+        runs = self.spark.table(self._name(FINISHED)).where("run_id is not null").groupBy("run_id").agg(F.min("load_nr").alias("until"))
+        ends = sorted((r["until"], r["run_id"]) for r in runs.collect())  # one row per run
+        of_run, at = [], 0
+        for until, run_id in ends:
+            of_run += [(number, run_id) for number in range(at + 1, until + 1)]
+            at = max(at, until)
+        numbers = F.broadcast(self.spark.createDataFrame(of_run, "load_nr int, run_id bigint"))
+        names = list(names)
+        every = runs.select("run_id", F.explode(F.array(*map(F.lit, names))).alias("table_nm"))
+        parts = []
+        for name in names:
+            if self.exists(name):
+                rows = self.spark.table(self._name(f"{name}_loads")).where(F.col("base_nr") == self._loads[name].base)
+                first = rows.groupBy(*self.keys[name]).agg(F.min("load_nr").alias("load_nr")).groupBy("load_nr").agg(F.count(F.lit(1)).alias("inserted"))
+                all_ = rows.groupBy("load_nr").agg(F.count(F.lit(1)).alias("n"))
+                parts.append(all_.join(first, "load_nr", "left").select(F.lit(name).alias("table_nm"), "load_nr", "n", F.coalesce("inserted", F.lit(0)).alias("inserted")))
+        found = union_all(parts).join(numbers, "load_nr").groupBy("run_id", "table_nm").agg(F.sum("inserted").alias("inserted"), F.sum("n").alias("n"))
+        return every.join(found, ["run_id", "table_nm"], "left").select(
+            "run_id", "table_nm", F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted_rows"),
+            F.coalesce(F.col("n") - F.col("inserted"), F.lit(0)).cast("bigint").alias("updated_rows"))

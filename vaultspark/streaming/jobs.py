@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultspark.functions import ntz_literal
-from vaultspark.operators.incremental import incremental_upsert
+from vaultspark.operators.quality import PrimaryKeyViolation
 from vaultspark.operators.select import prefilter_for_watermark
 from vaultspark.plans.generic import events_user_hub
 from vaultspark.plans.replay import write_backfill
@@ -30,7 +30,7 @@ from vaultspark.sources.store import Warehouse
 
 log = logging.getLogger(__name__)
 
-#: The warehouse table that records the rows loaded of each run.
+#: The table that notes how many rows of each run are loaded.
 LOADED_RUNS = "loaded_runs"
 
 
@@ -111,7 +111,7 @@ def stream_load_feed(stream: DataFrame, root: str) -> Warehouse:
         df.where(F.col("load_ts").isNotNull()).write.parquet(_attempt_folder(raw_path, epoch))
 
     _run(stream.writeStream.foreachBatch(batch), f"{root}/_checkpoint")
-    wh = open_warehouse(spark, f"{root}/warehouse")
+    wh = open_warehouse(spark, f"{root}/warehouse", f"{root.rsplit('/', 1)[-1]}_warehouse".replace("-", "_"))
     load_landed_runs(wh, _read_parts(spark, raw_path, FEED_SCHEMA).select(*FEED_SCHEMA.fieldNames()))
     return wh
 
@@ -119,47 +119,47 @@ def stream_load_feed(stream: DataFrame, root: str) -> Warehouse:
 def load_landed_runs(wh: Warehouse, raw: DataFrame) -> None:
     """Load the runs of the raw table that have rows the warehouse hasn't seen, in ascending order.
 
-    Each commit records how many rows of each run it has loaded.  New runs are
+    A small table notes how many rows of each run have been loaded.  New runs are
     loaded one by one.  If more rows have landed for a run that is already
     loaded, or nothing is loaded yet, all runs are loaded in one pass by the
     backfill, which gives exactly the tables of loading them in order.
     """
     landed = raw.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
     counts = {int(r["run_id"]): int(r["n"]) for r in landed.collect()}  # one row per load run
-    before = wh.read(LOADED_RUNS)
-    seen = {} if before is None else {int(r["run_id"]): int(r["n"]) for r in before.collect()}
+    notes = Warehouse(wh.spark, f"{wh.root}/{LOADED_RUNS}", {LOADED_RUNS: T.StructType.fromDDL("run_id bigint, n bigint")},
+                      {LOADED_RUNS: "run_id"}, database=f"{wh.database}_{LOADED_RUNS}")
+    seen = {int(r["run_id"]): int(r["n"]) for r in notes.read(LOADED_RUNS).collect()}
     pending = sorted(r for r, n in counts.items() if n != seen.get(r))
-    if not pending:
-        return
 
-    def record(last: int) -> None:
-        rows = [(r, n) for r, n in counts.items() if r <= last]
-        wh.stage(LOADED_RUNS, wh.spark.createDataFrame(rows, "run_id bigint, n bigint"), "run_id", load_col=None)
+    def note(runs: list[int]) -> None:
+        rows = wh.spark.createDataFrame([(r, counts[r]) for r in runs], "run_id bigint, n bigint")
+        notes.publish(notes.write({LOADED_RUNS: rows}).values())
 
-    if not seen or pending[0] <= max(seen):
+    if pending and (not seen or pending[0] <= max(seen)):
         runs = sorted(counts)
-        record(runs[-1])
         write_backfill(wh, backfill(raw, wh.spark.createDataFrame([(r,) for r in runs], "run_id bigint")), runs[-1])
+        note(runs)
         return
     for r in pending:
-        record(r)
         load(wh, raw.where(F.col("run_id") <= r), run_id=r, batch=raw.where(F.col("run_id") == r),
              history=raw.where(F.col("run_id") < r), label=f"run {r}")
+        note([r])
 
 
 # -- the user hub from an event stream ------------------------------------------------
 
-def stream_events_user_hub(stream: DataFrame, root: str) -> str:
+def stream_events_user_hub(stream: DataFrame, root: str) -> DataFrame:
     """Maintain the user hub under ``<root>/hub`` from a stream of events.
 
     Rows without a time are quarantined.  Each micro-batch appends its rows
     to the raw events table, builds hub rows for the batch's users over all
     rows received so far, keeps those newer than the hub's mark and upserts
-    them by hash key.  Returns the hub's path.
+    them by hash key.  Returns the hub.
     """
     spark = stream.sparkSession
     raw_path, quarantine_path = f"{root}/raw", f"{root}/quarantine"
-    wh = Warehouse(spark, f"{root}/hub")
+    schema = events_user_hub(spark.createDataFrame([], stream.schema)).schema
+    wh = Warehouse(spark, f"{root}/hub", {"hub_user": schema}, {"hub_user": "hsh_hub_user"}, database=f"{root.rsplit('/', 1)[-1]}_hub".replace("-", "_"))
 
     def batch(df: DataFrame, epoch: int) -> None:
         if wh.last_run_id is not None and epoch <= wh.last_run_id:
@@ -173,10 +173,11 @@ def stream_events_user_hub(stream: DataFrame, root: str) -> str:
         rows = prefilter_for_watermark(raw.withColumnRenamed("ts", "load_ts"), "load_ts", mark)
         rows = rows.join(users, on="user_id", how="left_semi").withColumnRenamed("load_ts", "ts")
         delta = events_user_hub(rows).where(F.col("load_ts") > ntz_literal(mark))
-        current = wh.read("hub_user")
-        new = delta if current is None else incremental_upsert(current, delta, "hsh_hub_user")
-        wh.stage("hub_user", new, "hsh_hub_user")
-        wh.commit(run_id=epoch, label="events")
+        written = wh.write({"hub_user": delta})["hub_user"]
+        if not written.sound:
+            raise PrimaryKeyViolation(f"hub_user: {written.null_keys} NULL keys, {written.repeated_keys} repeated keys")
+        wh.publish([written])
+        wh.finish(epoch, "events")
 
     _run(stream.writeStream.foreachBatch(batch), f"{root}/_checkpoint")
-    return wh.version("hub_user").path if wh.version("hub_user") else ""
+    return wh.read("hub_user")
