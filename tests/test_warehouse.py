@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vaultspark.functions import FLOOR_TS, OPEN_END, hash_key, ntz_literal
 from vaultspark.operators.incremental import high_water_mark_value
 from vaultspark.plans import relations as R
-from vaultspark.plans.backfill import backfill, growth_by_run
+from vaultspark.plans.backfill import backfill, changes_by_run, growth_by_run
 from vaultspark.plans.model import STORED_TABLES
 from vaultspark.plans.replay import satellite_orphans, write_backfill
 from vaultspark.plans.warehouse import LoadInterrupted, load, load_runs_in_order, open_warehouse, stored_tables
@@ -217,6 +217,10 @@ def test_stopped_run_is_loaded_again(spark, feed, replayed):
     got = stored_tables(load_runs_in_order(again, feed, RUNS))
     for name in STORED_TABLES:
         assert sorted(map(str, got[name].collect())) == sorted(map(str, replayed[name].collect())), name
+    # What the loads wrote, the stopped one included, is what the one-pass replay says of each run.
+    columns = ["run_id", "table_nm", "inserted_rows", "updated_rows"]
+    expected = changes_by_run(backfill(feed, spark.createDataFrame([(r,) for r in RUNS], "run_id bigint")))
+    assert sorted(again.changes(STORED_TABLES).select(columns).collect()) == sorted(expected.select(columns).collect())
 
 
 def test_marts_after_a_failed_check_stay_as_they_were(spark, feed):

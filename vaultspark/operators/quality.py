@@ -139,6 +139,37 @@ def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
         F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"))
 
 
+def failing_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """The values behind the failures of ``quality_report``: table, column, check, failed_value (as text) and row_count.
+
+    Repeated, unaccepted and parentless values have one row each, NULLs one row
+    per column.  All not-null checks of a table share one scan.
+    """
+    parts: list[DataFrame] = []
+    for table in dict.fromkeys(c.table for c in checks):
+        own, df = [c for c in checks if c.table == table], tables[table]
+        nulls = [c.column for c in own if c.kind == "not_null"]
+        if nulls:
+            counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in nulls])
+            pairs = F.array(*[F.struct(F.lit(c).alias("column_nm"), F.col(c).alias("row_count")) for c in nulls])
+            parts.append(counts.select(F.inline(pairs)).where("row_count > 0").select(
+                F.lit(table).alias("table_nm"), "column_nm", F.lit("not_null").alias("check_nm"), F.lit(None).cast("string").alias("failed_value"), "row_count"))
+        for c in own:
+            if c.kind == "not_null":
+                continue
+            rows = df.where(c.where) if c.where else df
+            per_value = rows.where(F.col(c.column).isNotNull()).groupBy(c.column).agg(F.count(F.lit(1)).alias("row_count"))
+            if c.kind == "unique":
+                failing = per_value.where("row_count > 1")
+            elif c.kind == "accepted_values":
+                failing = per_value.where(~F.col(c.column).isin(list(c.values)))
+            else:
+                failing = check_relationship(per_value, c.column, tables[c.parent], c.parent_field)
+            parts.append(failing.select(F.lit(table).alias("table_nm"), F.lit(c.column).alias("column_nm"), F.lit(c.kind).alias("check_nm"),
+                                        F.col(c.column).cast("string").alias("failed_value"), "row_count"))
+    return union_all(parts)
+
+
 def key_checks(df: DataFrame, col: str) -> DataFrame:
     """Unique and not-null key checks of any column, as offending values.
 

@@ -88,6 +88,8 @@ class Backfill:
     runs: DataFrame  # run_id of every load run, ascending
     lookup: DataFrame  # run id -> load run, one row per run
     shared: list[DataFrame]  # per-key intermediates that several tables reuse
+    insertions: dict[str, DataFrame]  # per hub and link: key, ``_run`` and load time of every row that a run wrote
+    versions: dict[str, DataFrame]  # per satellite: every version, with the runs that open and close it
 
     def persist(self, parallelism: int = 8) -> "Backfill":
         """Compute the run lookup and the shared intermediates once, before the tables.
@@ -177,8 +179,9 @@ def _sat_versions(rows: DataFrame, e: Entity) -> DataFrame:
     versions = flagged.where(F.col("_v")).select(
         e.key, RUN, F.col("_s.load_ts").alias("load_ts"),
         *[F.col(f"_s.{p}").alias(p) for p in payload if p != e.key])
-    nxt = F.lead(F.col("load_ts")).over(Window.partitionBy(e.key).orderBy(RUN))
-    return versions.select("*", F.coalesce(nxt, open_end_timestamp()).alias("_to"))
+    following = Window.partitionBy(e.key).orderBy(RUN)
+    return versions.select("*", F.coalesce(F.lead("load_ts").over(following), open_end_timestamp()).alias("_to"),
+                           F.lead(RUN).over(following).alias("_closed"))
 
 
 def _sat_table(versions: DataFrame, e: Entity) -> DataFrame:
@@ -217,6 +220,16 @@ def _far_column(lk: Link, col: str) -> Column:
     return F.when(F.col(col).isNotNull(), hash_key(F.col(col)))
 
 
+def _fact_columns() -> list[Column]:
+    """The fact's columns, from a comic's number, safe title, far keys and load time ``_c``."""
+    comic_id = F.col(COMIC.key)
+    columns = {
+        "comic_id": comic_id, **{lk.fact_col: _far_column(lk, f"_{lk.fact_col}") for lk in LINKS_ALL},
+        "creator_cost_amt": letter_cost("safe_title"), "comic_views_nr": random_views(hash_uniform("views", comic_id)),
+        "customer_review_score": random_score(hash_uniform("score", comic_id)), "load_ts": F.col("_c")}
+    return [columns[name].alias(name) for name in FACT_COLUMNS]
+
+
 def backfill(feed: DataFrame, runs: DataFrame, through: int | None = None) -> Backfill:
     """The twenty stored tables after loading every run (up to ``through``) in order."""
     lookup = run_lookup(feed, runs, through)
@@ -227,10 +240,12 @@ def backfill(feed: DataFrame, runs: DataFrame, through: int | None = None) -> Ba
     hub_final: dict[str, DataFrame] = {}
     versions: dict[str, DataFrame] = {}
     link_ins: dict[str, DataFrame] = {}
+    hub_ins: dict[str, DataFrame] = {}
 
     for e in ENTITIES:
         rows = prepared.where(e.usable()).select(e.key, "load_ts", RUN)
-        final = _final_keyed(_insertions(rows, [e.key]), [e.key])
+        hub_ins[e.hub] = _insertions(rows, [e.key])
+        final = _final_keyed(hub_ins[e.hub], [e.key])
         hub_final[e.hub] = final
         tables[e.hub] = final.select(
             e.hub_hash_expr().alias(e.hub_hash), e.business_key().alias(e.bk_col),
@@ -274,22 +289,14 @@ def backfill(feed: DataFrame, runs: DataFrame, through: int | None = None) -> Ba
     for lk in LINKS_ALL:
         out = out.join(_newest_pair_as_of(comics, link_ins[lk.name], lk, f"_{lk.fact_col}"),
                        on=COMIC.key, how="left")
-    comic_id = F.col(COMIC.key)
-    tables[FACT] = out.select(
-        comic_id.alias("comic_id"),
-        *[_far_column(lk, f"_{lk.fact_col}").alias(lk.fact_col) for lk in LINKS_ALL],
-        letter_cost("safe_title").alias("creator_cost_amt"),
-        random_views(hash_uniform("views", comic_id)).alias("comic_views_nr"),
-        random_score(hash_uniform("score", comic_id)).alias("customer_review_score"),
-        F.col("load_ts"),
-    ).select(*FACT_COLUMNS)
+    tables[FACT] = out.withColumnRenamed("load_ts", "_c").select(*_fact_columns())
     arrivals[FACT] = comics.select(F.col("_first").alias(RUN))
 
     run_ids = runs.select(F.col("run_id").cast("bigint").alias("run_id"))
     if through is not None:
         run_ids = run_ids.where(F.col("run_id") <= F.lit(through))
     shared = [*hub_final.values(), *versions.values(), *link_ins.values()]
-    return Backfill({t: tables[t] for t in STORED_TABLES}, arrivals, run_ids, lookup, shared)
+    return Backfill({t: tables[t] for t in STORED_TABLES}, arrivals, run_ids, lookup, shared, {**hub_ins, **link_ins}, versions)
 
 
 def growth_by_run(bf: Backfill) -> DataFrame:
@@ -307,3 +314,46 @@ def growth_by_run(bf: Backfill) -> DataFrame:
     per = union_all(parts).groupBy("table_nm", "run_id").agg(F.sum("_n").alias("_n"))
     w = Window.partitionBy("table_nm").orderBy("run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per.select("run_id", "table_nm", F.sum("_n").over(w).cast("bigint").alias("row_count"))
+
+
+def changes_by_run(bf: Backfill) -> DataFrame:
+    """``run_id, table_nm, inserted_rows, updated_rows``: what each run writes to each stored table, zeros included.
+
+    A hub or link row counts as inserted in the first run that writes its key
+    and as updated later, and marts are written along with their hub.  A satellite has a
+    version inserted in the run that opens it and updated in the one that closes it.
+    """
+    source = {**{d.name: d.entity.hub for d in DIMENSIONS}, FACT: COMIC.hub}
+    one, parts = F.lit(1).cast("bigint"), []
+    for t in STORED_TABLES:
+        if t in bf.versions:
+            written = bf.versions[t].select(F.col(RUN).alias("run_id"), F.lit(0).alias("_old")).unionAll(
+                bf.versions[t].where("_closed is not null").select("_closed", F.lit(1)))
+            counts = written.groupBy("run_id").agg(F.count_if(F.col("_old") == 0).alias("_new"), F.count(one).alias("_n"))
+        else:
+            new = bf.arrivals[t].groupBy(RUN).agg(F.count(one).alias("_new"))
+            counts = (bf.insertions[source.get(t, t)].groupBy(RUN).agg(F.count(one).alias("_n")).join(new, RUN, "left")
+                      .select(F.col(RUN).alias("run_id"), F.coalesce("_new", F.lit(0)).alias("_new"), "_n"))
+        zeros = bf.runs.select("run_id", F.lit(0).cast("bigint").alias("_new"), F.lit(0).cast("bigint").alias("_n"))
+        parts.append(counts.unionByName(zeros).select(F.lit(t).alias("table_nm"), "run_id", "_new", "_n"))
+    return union_all(parts).groupBy("run_id", "table_nm").agg(F.sum("_new").alias("inserted_rows"), F.sum(F.col("_n") - F.col("_new")).alias("updated_rows"))
+
+
+def fact_changes(bf: Backfill) -> DataFrame:
+    """Every fact row as each run writes it: run_id, change_kind (insert or update) and the fact's columns.
+
+    A run that writes a comic's hub row also opens a version of the comic, so its
+    title is that of this version.  The newest pair of each link is a running
+    maximum over the comic's runs.
+    """
+    written = bf.insertions[COMIC.hub]
+    out = written.join(bf.versions[COMIC.sat].select(COMIC.key, RUN, "safe_title"), [COMIC.key, RUN], "left")
+    upto = Window.partitionBy(COMIC.key).orderBy(RUN).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for lk in LINKS_ALL:
+        pairs = bf.insertions[lk.name].select(COMIC.key, RUN, F.struct("_c", F.col(lk.far.key).alias("_far")).alias("_pair"))
+        runs = written.select(COMIC.key, RUN, F.lit(True).alias("_own")).unionByName(pairs, allowMissingColumns=True)
+        newest = (runs.groupBy(COMIC.key, RUN).agg(F.max("_own").alias("_own"), F.max("_pair").alias("_pair"))
+                  .select(COMIC.key, RUN, "_own", F.max("_pair").over(upto)["_far"].alias(f"_{lk.fact_col}")).where("_own").drop("_own"))
+        out = out.join(newest, [COMIC.key, RUN], "left")
+    before = F.lag(RUN).over(Window.partitionBy(COMIC.key).orderBy(RUN))
+    return out.select(F.col(RUN).alias("run_id"), F.when(before.isNull(), "insert").otherwise("update").alias("change_kind"), *_fact_columns())

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultspark.operators.combine import union_all
-from vaultspark.operators.quality import PrimaryKeyViolation, check_relationship, key_checks
+from vaultspark.operators.layout import along_curve
+from vaultspark.operators.quality import PrimaryKeyViolation, check_relationship, failing_values, key_checks
 from vaultspark.plans import audit, generic, history, replay, reports
 from vaultspark.plans import relations as R
-from vaultspark.plans.backfill import backfill, growth_by_run
+from vaultspark.plans.backfill import backfill, changes_by_run, fact_changes, growth_by_run
+from vaultspark.plans.checks import all_checks
 from vaultspark.plans.model import (
     COMIC,
     DATES,
@@ -31,6 +33,8 @@ from vaultspark.plans.model import (
     DIMENSIONS,
     ENTITIES,
     FACT,
+    FACT_KEY,
+    FACT_LAYOUT,
     IMAGES,
     LINKS,
     LNK_DATES,
@@ -39,6 +43,7 @@ from vaultspark.plans.model import (
     LNK_NEWS,
     LINKS_ALL,
     NEWS,
+    PRIMARY_KEYS,
     STORED_TABLES,
     Dimension,
     Entity,
@@ -56,10 +61,14 @@ from vaultspark.sources.feed import (
     store_by_load_date,
     stream_table,
 )
+from vaultspark.sources.store import Warehouse
 from vaultspark.streaming import jobs as streams
 
 log = logging.getLogger(__name__)
 
+#: Rows of the fact in one file, once it has more than a few.
+FACT_FILE_ROWS = 1_000_000
+
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "comic_feed")
@@ -349,6 +358,74 @@ def quality_report_after_replay(spark: SparkSession, base: str) -> DataFrame:
     return replay.report({t: wh.read(t) for t in STORED_TABLES})
 
 
+def load_changes_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """Rows that each run's load inserts and updates in every stored table."""
+    return changes_by_run(_backfilled(spark, base))
+
+
+def fact_change_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Every change of the fact by load run, kept in a table to which a run's changes are added once."""
+    changes = fact_changes(_backfilled(spark, base))
+    wh = Warehouse(spark, new_workspace(spark, "fact-changes"), {"fact_changes": changes.schema}, {"fact_changes": ["run_id", "comic_id"]})
+    written = wh.write({"fact_changes": changes})["fact_changes"]
+    if not written.sound:
+        raise PrimaryKeyViolation(f"fact_changes: {written.null_keys} NULL keys, {written.repeated_keys} repeated keys")
+    wh.publish([written])
+    return wh.read("fact_changes")
+
+
+def failed_check_values(spark: SparkSession, base: str) -> DataFrame:
+    """The values that fail a declared check in the stored warehouse that the replay left."""
+    wh, _ = _replayed(spark, base)
+    return failing_values({t: wh.read(t) for t in STORED_TABLES}, all_checks())
+
+
+def compare_replay_with_full_load(spark: SparkSession, base: str) -> DataFrame:
+    """How the replayed warehouse differs from a fresh full load, table by table."""
+    wh, _ = _replayed(spark, base)
+    fresh = open_warehouse(spark, new_workspace(spark, "fresh"))
+    load(fresh, _feed(spark, base), full_refresh=True)
+    return replay.compare_states({t: wh.read(t) for t in STORED_TABLES}, {t: fresh.read(t) for t in STORED_TABLES},
+                                 {t: PRIMARY_KEYS[t] for t in STORED_TABLES})
+
+
+def withdraw_failed_runs(spark: SparkSession, base: str) -> DataFrame:
+    """The replayed warehouse after everything that failed runs delivered is taken back."""
+    wh, _ = _replayed(spark, base)
+    return replay.withdraw_failed_runs(wh, _feed(spark, base), _runs(spark, base))
+
+
+def catalogue_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """The catalogue at the end of each month, from the comics' version history."""
+    return reports.catalogue_by_month(_backfilled(spark, base).tables[COMIC.sat])
+
+
+def ingest_api_to_marts(spark: SparkSession, base: str) -> DataFrame:
+    """API responses landed, loaded as the runs' incremental loads leave them, and read back as one row per comic.
+
+    Responses whose date parts form no real date are set aside with the others that can't be loaded.
+    """
+    root = new_workspace(spark, "ingest")
+    landed = streams.landed_rows(spark, streams.land_once(_payloads(spark, base), root, valid_dates=True))
+    feed = landed.select(*FEED_SCHEMA.fieldNames())
+    wh, _ = replay.replay_into(spark, f"{root}/warehouse", feed, _runs(spark, base), database=root.rsplit("/", 1)[-1].replace("-", "_"))
+    return reports.readable_fact(wh.read(FACT), {d.name: wh.read(d.name) for d in DIMENSIONS})
+
+
+def find_comics_by_key(spark: SparkSession, base: str) -> DataFrame:
+    """The stored fact's rows for the smallest value of each of its keys.
+
+    The fact is stored along a curve through its keys, so a lookup by any of them reads few of its files.
+    """
+    keys = [FACT_KEY, *FACT_LAYOUT]
+    fact = fact_comic(spark, base)
+    wh = open_warehouse(spark, new_workspace(spark, "fact-by-key"))
+    files = max(8, fact.count() // FACT_FILE_ROWS)
+    wh.publish(wh.write({FACT: along_curve(fact, keys, files)}, whole=True).values())
+    stored = wh.read(FACT)
+    return reports.find_by_key(stored, reports.smallest_keys(stored, keys))
+
+
 def comic_title_as_of(spark: SparkSession, base: str) -> DataFrame:
     """The comic version in force at the default moment, from the replayed history."""
     return replay.title_as_of(_backfilled(spark, base).tables[COMIC.sat])
@@ -406,6 +483,11 @@ def stream_land_api_payloads(spark: SparkSession, base: str) -> DataFrame:
     return streams.landed_rows(spark, path)
 
 
+def api_field_drift(spark: SparkSession, base: str) -> DataFrame:
+    """The fields of the API's responses by type, with how often and when each was seen."""
+    return api.field_drift(_payloads(spark, base))
+
+
 def validate_feed(spark: SparkSession, base: str) -> DataFrame:
     return audit.validate_feed(_feed(spark, base))
 

@@ -51,12 +51,12 @@ def write_backfill(wh: Warehouse, bf: Backfill, run_id: int | None) -> Warehouse
 
 
 def replay_into(spark: SparkSession, root: str, feed: DataFrame, runs: DataFrame,
-                through: int | None = None) -> tuple[Warehouse, Backfill]:
+                through: int | None = None, database: str | None = None) -> tuple[Warehouse, Backfill]:
     """A warehouse at ``root`` holding the state after every run up to ``through``."""
     ids = run_ids(runs)
     last = ids[-1] if through is None else max(r for r in ids if r <= through)
     bf = backfill(feed, runs, through)
-    wh = write_backfill(open_warehouse(spark, root), bf, last)
+    wh = write_backfill(open_warehouse(spark, root, database), bf, last)
     return wh, bf
 
 
@@ -124,6 +124,23 @@ def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     return per_row.agg(F.coalesce(F.sum(F.abs("_d")), F.lit(0)).cast("bigint").alias("changed_rows"))
 
 
+def compare_states(left: Mapping[str, DataFrame], right: Mapping[str, DataFrame], keys: Mapping[str, str]) -> DataFrame:
+    """Per table, how many keys two states have in common with equal rows, with different rows, and alone.
+
+    Equal rows of both states meet first, so each key is left with one or two rows.
+    """
+    parts = []
+    for t, key in keys.items():
+        columns = left[t].columns
+        rows = left[t].select(*columns, F.lit(1).alias("_in")).unionAll(right[t].select(*columns, F.lit(2)))
+        distinct = rows.groupBy(*columns).agg(F.sum("_in").alias("_in"))
+        per_key = distinct.groupBy(key).agg(F.sum("_in").alias("_in"), F.count(F.lit(1)).alias("_n"))
+        kinds = {"equal_rows": "_in = 3 and _n = 1", "different_rows": "_n = 2", "replay_only_rows": "_in = 1", "full_only_rows": "_in = 2"}
+        parts.append(per_key.agg(*[F.count_if(F.expr(kind)).alias(name) for name, kind in kinds.items()])
+                     .select(F.lit(t).alias("table_nm"), *kinds))
+    return union_all(parts)
+
+
 def reload_no_new_rows(spark: SparkSession, wh: Warehouse, feed: DataFrame) -> DataFrame:
     """Run one more incremental load over the same feed and compare every table.
 
@@ -165,3 +182,24 @@ def full_refresh(wh: Warehouse, feed: DataFrame) -> Warehouse:
     """Rebuild hubs, links and marts from the whole feed; satellite history stays."""
     load(wh, feed, run_id=wh.last_run_id, full_refresh=True, label="full refresh")
     return wh
+
+
+def withdraw_failed_runs(wh: Warehouse, feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Take back what failed runs delivered; per table, its rows before and after and how many differ.
+
+    The raw feed becomes a catalog table with one partition per run, from which the failed
+    ones are dropped.  The warehouse is then brought to the state that the rest leaves behind.
+    """
+    spark, table = wh.spark, f"`{wh.database}`.`raw_feed`"
+    feed.select(*[c for c in feed.columns if c != "run_id"], "run_id").repartition("run_id").write.partitionBy("run_id").saveAsTable(table)
+    landed = {r["run_id"] for r in feed.select("run_id").distinct().collect()}  # one row per run
+    failed = sorted(landed.intersection(r["run_id"] for r in runs.where("state = 'failed'").select("run_id").collect()))
+    before, counts = {t: wh.loads(t) for t in STORED_TABLES}, wh.row_counts(STORED_TABLES)
+    if failed:
+        spark.sql(f"ALTER TABLE {table} DROP " + ", ".join(f"PARTITION (run_id = {r})" for r in failed))
+        write_backfill(wh, backfill(spark.table(table), runs), wh.last_run_id)
+    after = wh.row_counts(STORED_TABLES)
+    parts = [(changed_rows(wh.read(t, before[t]), wh.read(t)) if failed else spark.range(1).select(F.lit(0).cast("bigint").alias("changed_rows")))
+             .select(F.lit(t).alias("table_nm"), F.lit(counts[t]).cast("bigint").alias("rows_before"),
+                     F.lit(after[t]).cast("bigint").alias("rows_after"), "changed_rows") for t in STORED_TABLES]
+    return union_all(parts)

@@ -7,10 +7,13 @@ them.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultspark.functions import letter_cost
+from vaultspark.operators.combine import union_all
 
 
 def _with_year(fact: DataFrame, dim_dates: DataFrame, how: str = "left") -> DataFrame:
@@ -133,3 +136,63 @@ def fact_key_coverage(fact: DataFrame) -> DataFrame:
     return long.select("key_nm", F.col("_rows").cast("bigint").alias("fact_rows"),
                        F.col("with_key").cast("bigint").alias("with_key"),
                        (F.col("with_key").cast("double") / F.col("_rows").cast("double")).alias("share"))
+
+
+def catalogue_by_month(sat_comic: DataFrame) -> DataFrame:
+    """How the catalogue stood at the end of each month: comics, letter cost, transcripts, new and revised comics.
+
+    A version stands at the ends of the months from its start to before its
+    end.  So each version adds to the month it starts in and takes away in the month it ends in,
+    and running sums over the months give their state: no version is repeated for every month it lasts.
+    """
+    month = lambda c: F.trunc(c, "month")
+    payload = F.struct("comic_title_txt", "comic_safe_title_txt", "comic_transcript_txt", "comic_alt_txt")
+    versions = sat_comic.where("comic_valid_from_ts is not null").select(
+        "hsh_hub_comic", month("comic_valid_from_ts").alias("start"), month("comic_valid_to_ts").alias("end"), payload.alias("payload"),
+        F.coalesce(letter_cost("comic_safe_title_txt"), F.lit(0)).cast("bigint").alias("cost"),
+        (F.coalesce(F.length("comic_transcript_txt"), F.lit(0)) > 0).cast("bigint").alias("script"))
+    before = Window.partitionBy("hsh_hub_comic").orderBy("start")
+    standing = versions.where("start < end").withColumns({
+        "new": F.lag("end").over(before).isNull() | (F.lag("end").over(before) < F.col("start")),
+        "revised": ~F.lag("payload").over(before).eqNullSafe(F.col("payload"))})
+    begun = standing.groupBy(F.col("start").alias("month_dt")).agg(
+        F.count(F.lit(1)).alias("comics"), F.sum("cost").alias("cost"), F.sum("script").alias("scripts"),
+        F.count_if("new").alias("new_comics"), F.count_if(~F.col("new") & F.col("revised")).alias("revised_comics"))
+    ended = standing.groupBy(F.col("end").alias("month_dt")).agg(
+        (-F.count(F.lit(1))).alias("comics"), (-F.sum("cost")).alias("cost"), (-F.sum("script")).alias("scripts"))
+    months = versions.agg(F.min("start").alias("a"), F.max("start").alias("b")).where("a is not null").select(
+        F.explode(F.sequence("a", "b", F.expr("interval 1 month"))).alias("month_dt"))
+    changes = begun.unionByName(ended, allowMissingColumns=True).groupBy("month_dt").agg(
+        *[F.sum(c).alias(c) for c in ("comics", "cost", "scripts", "new_comics", "revised_comics")])
+    upto = Window.orderBy("month_dt").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per month
+    total = lambda c: F.coalesce(F.sum(c).over(upto), F.lit(0)).cast("bigint")
+    return months.join(changes, "month_dt", "left").select(
+        "month_dt", total("comics").alias("comics"), total("cost").alias("creator_cost_amt"), total("scripts").alias("transcript_comics"),
+        F.coalesce("new_comics", F.lit(0)).cast("bigint").alias("new_comics"), F.coalesce("revised_comics", F.lit(0)).cast("bigint").alias("revised_comics"))
+
+
+def smallest_keys(fact: DataFrame, columns: Sequence[str]) -> list[tuple[str, object]]:
+    """Each column with its smallest value; columns without any are left out."""
+    least = fact.agg(*[F.min(c).alias(c) for c in columns]).first()
+    return [(c, least[c]) for c in columns if least[c] is not None]
+
+
+def find_by_key(fact: DataFrame, lookups: Sequence[tuple[str, object]]) -> DataFrame:
+    """The fact's rows for each lookup (a column and a value), with the lookup in front.
+
+    Each lookup is a plain filter of its own, which Parquet answers from the statistics of its files.
+    """
+    found = [fact.where(F.col(name) == F.lit(value)).select(F.lit(name).alias("key_nm"), F.lit(str(value)).alias("key_value"), "*")
+             for name, value in lookups]
+    return union_all(found) if found else fact.where("false").select(F.lit("").alias("key_nm"), F.lit("").alias("key_value"), "*")
+
+
+def readable_fact(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per comic with the title, date and texts that its keys stand for, NULL where a key is NULL or unknown."""
+    sides = [("dim_comic_details", "comic_id", "comic_id", "safe_title_txt"), ("dim_dates", "dates_id", "published_date_id", "full_dt"),
+             ("dim_image_info", "images_id", "images_id", "images_url"), ("dim_external_links", "links_id", "external_links_id", "links_url"),
+             ("dim_news_data", "news_id", "news_id", "news_txt")]
+    out = fact
+    for table, key, fact_key, text in sides:
+        out = out.join(dimensions[table].select(F.col(key).alias(fact_key), text), fact_key, "left")
+    return out.select("comic_id", *[text for *_, text in sides], "creator_cost_amt", "load_ts")

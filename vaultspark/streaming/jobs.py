@@ -81,10 +81,13 @@ def stream_land_api_payloads(stream: DataFrame, root: str) -> str:
     return f"{root}/feed"
 
 
-def land_once(payloads: DataFrame, root: str) -> str:
-    """Land fetches into ``<root>/feed`` and ``<root>/quarantine``, skipping those landed before; returns the feed's path."""
+def land_once(payloads: DataFrame, root: str, valid_dates: bool = False) -> str:
+    """Land fetches into ``<root>/feed`` and ``<root>/quarantine``, skipping those landed before; returns the feed's path.
+
+    With ``valid_dates`` a fetch whose date parts form no real date is quarantined too.
+    """
     spark, landed_path, quarantine_path = payloads.sparkSession, f"{root}/feed", f"{root}/quarantine"
-    land_batch(payloads, _read_or_none(spark, landed_path), _read_or_none(spark, quarantine_path), landed_path, quarantine_path)
+    land_batch(payloads, _read_or_none(spark, landed_path), _read_or_none(spark, quarantine_path), landed_path, quarantine_path, valid_dates)
     return landed_path
 
 
