@@ -197,6 +197,22 @@ def test_mixing_keeps_all_rows_and_weights(spark, docs, nothing):
     assert abs(first.where("source = 'small'").count() - 500) <= 20
 
 
+def test_many_small_sources_get_their_weights(spark):
+    """One source with half of the text, and 1,000 small ones in two sizes, at their tempered weights."""
+    rows = [("big", 450)] * 1000 + [(f"s{i}", 150) for i in range(1000) for _ in range(4 if i % 2 else 2)]
+    docs = spark.createDataFrame([(i, "x" * size, source, None) for i, (source, size) in enumerate(rows)], "doc_id long, text string, source string, mix_size int")
+    order = [r["source"] for r in mix_sources(docs, block_bytes=2000).orderBy("mix_slot", "mix_start").select("source").collect()]
+    assert len(order) == len(rows)
+    size = {source: sum(n + 1 for s, n in rows if s == source) for source in ("big", "s0", "s1")}
+    weight = {source: held**0.7 for source, held in size.items()}
+    total = weight["big"] + 500 * weight["s0"] + 500 * weight["s1"]
+    head = order[:1500]  # all sources last beyond this point
+    text = {"big": 451 * head.count("big"), "s0": 151 * sum(s[0] == "s" and int(s[1:]) % 2 == 0 for s in head),
+            "s1": 151 * sum(s[0] == "s" and int(s[1:]) % 2 == 1 for s in head)}
+    assert text["big"] / sum(text.values()) == pytest.approx(weight["big"] / total, abs=0.03)
+    assert text["s1"] / text["s0"] == pytest.approx(weight["s1"] / weight["s0"], rel=0.15)
+
+
 def test_passages_are_found_once_and_cut(docs, nothing):
     found = repeated_passages(docs)
     spans = {(r["doc_id"], r["first_doc_id"]): r for r in found.collect()}
@@ -232,6 +248,23 @@ def test_names_of_wrappers_do_not_hide_the_article(wrapper):
     assert main_text(page, trained_tree()) == f"{first}\n{second}"
 
 
+@pytest.mark.parametrize("footer", ["", "<footer>All rights reserved</footer>"])
+def test_articles_are_whole_wherever_the_page_ends(footer):
+    first, second, last = (" ".join(words(i, 40)) for i in (1, 2, 3))  # made up for the test
+    menu = "<nav><a href=/>Home</a></nav>"
+    linked = f"<article><h1>A title</h1><p>{first}</p><p>{second.replace(' ', ' <a href=x>', 1)}</a></p><p>{last}</p></article>"
+    assert main_text(f"<body>{menu}{linked}{footer}</body>", trained_tree()) == f"A title\n{first}\n{second}\n{last}"
+    two = f"<article><p>{first}</p></article><article><h2>More</h2><p>{second}</p><p>Short end.</p></article>"
+    assert main_text(f"<body>{menu}{two}{footer}</body>", trained_tree()) == f"{first}\nMore\n{second}\nShort end."
+    assert main_text(f"<body>{menu}<p>{first}</p><p>{second}</p>{footer}</body>", trained_tree()) == f"{first}\n{second}"
+
+
+def test_sample_pages_keep_their_text_without_a_footer(spark, data_dir):
+    pages = [r["html"] for r in spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").where("html is not null").collect()]
+    tree = trained_tree()
+    assert all(main_text(re.sub("(?s)<footer.*?</footer>", "", page), tree) == main_text(page, tree) for page in pages)
+
+
 def test_long_comments_stay_out_of_a_short_article():
     article, reply = " ".join(words(1, 60)), " ".join(words(2, 60))  # made up for the test
     comments = f"<article class='comment-body'><p>{reply}</p></article>" * 5
@@ -250,6 +283,21 @@ def test_languages_of_held_out_documents(spark, data_dir, docs, nothing):
     assert {r["lang_pred"] for r in unlearned.collect()} == {"und"}
 
 
+def test_language_depends_on_the_text_alone(spark, data_dir):
+    table = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    model = train_languages(table)
+    texts = [*(r["text"] for r in table.where("length(text) > 300").limit(60).collect()), *("the", "der", "una", "les", "a", "é", "und", "of")]
+    both = texts[0][:200] + " " + next(r["text"] for r in table.where(f"lang <> '{table.first()['lang']}'").limit(1).collect())[:200]
+    rows = [(i, t) for i, t in enumerate([*texts, both])]
+    result = lambda rows, parts: {r["doc_id"]: r for r in identify_languages(
+        spark.createDataFrame(rows, "doc_id long, text string").coalesce(parts), model).collect()}
+    once = result(rows, 1)
+    assert once == result(rows[::-1], 1) == result(rows[::2] + rows[1::2], 3)
+    for r in once.values():
+        assert r["lang_pred"] == "und" and not r["languages"] or r["score"] == max(r["languages"].values()) == r["languages"][r["lang_pred"]]
+        assert not r["languages"] or sum(r["languages"].values()) == pytest.approx(1)
+
+
 def test_quality_of_held_out_documents(spark, data_dir, docs):
     folder = f"{data_dir}/sf0.1"
     table, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))

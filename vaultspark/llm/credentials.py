@@ -322,7 +322,9 @@ def train_tagger(docs: DataFrame, text_column: str = "text", sample_docs: int =
     """
     text = F.col(text_column).cast("string")
     short = docs.select(text.alias("text")).where((F.octet_length("text") > 0) & (F.octet_length("text") <= SAMPLE_BYTES))
-    drawn = [r["text"] for r in short.orderBy(F.xxhash64("text"), "text").limit(sample_docs).collect()]
+    # The hashes are drawn first, so that only the drawn texts reach the driver, whatever the number of partitions.
+    last = short.select(F.xxhash64("text").alias("h")).distinct().orderBy("h").limit(sample_docs).agg(F.max("h")).first()[0]
+    drawn = sorted(r["text"] for r in short.where(F.xxhash64("text") <= F.lit(last)).distinct().collect())
     texts, spans = _examples(drawn + ["see"] * 100, random.Random(11))
     spans += [(i, start - int(texts.offsets[i]), end - int(texts.offsets[i])) for i, _, start, end in _spans(texts)]
     return fit_tagger(texts, spans)

@@ -42,52 +42,44 @@ class Block(NamedTuple):
     around: bool
 
 
-#: Blocks labelled by hand: words and link density (%) of the block before, the block and the one after; whether it is in
-#: an article element; whether in a part named as around it (menu, header, footer, notice, advert, form, comments); main text or not.
+#: Pages labelled by hand, one a line, as their blocks in order: words, link density (%) after a slash, ``a`` in an article
+#: element, ``r`` in a part named as around it (menu, header, footer, notice, advert, form, comments), and ``+`` for main text.
 LABELLED = """
- 0   0   1 100   1 100  0 1  0
- 1 100   1 100   1 100  0 1  0
- 2 100   1 100   9   0  0 1  0
- 1 100   9   0   8   0  0 1  0
- 1 100  20   0  12   0  0 1  0
- 9   0   8   0  60   0  1 0  1
- 8   0  60   0  45   0  1 0  1
-60   0  45   0   3   0  1 0  1
-45   0   3   0   1   0  1 0  1
- 3   0   1   0  80   0  1 0  1
- 1   0  80   0   9   0  1 0  1
-80   0   9   0   0   0  0 1  0
-50   5  70  10  30   0  1 0  1
-40   0   6 100  50   0  1 0  1
-30   0  25   0   5  50  1 1  0
-25   0   4 100   3 100  1 1  0
-12   0  40   0  35   0  1 1  0
- 0   0   2   0   2 100  0 0  0
- 2   0   3 100   3 100  0 0  0
- 3 100   3 100   2 100  0 0  0
- 2 100   4  75   5  60  0 0  0
- 5  60   7   0  40   0  0 0  1
- 7   0  40   0  60   5  0 0  1
-40   0  60   5  35   0  0 0  1
-60   5  35   0  20  10  0 0  1
-35   0  20  10  50   0  0 0  1
-50   0  12   0  45   0  0 0  1
-45   0  15   0   4 100  0 0  1
-55   0   4 100   4 100  0 0  0
- 4 100   6  80   3 100  0 0  0
- 3 100   8   0   0   0  0 0  0
- 3 100   5   0   7   0  0 0  1
- 2 100   6   0  30   0  0 0  1
- 4 100  45   0  30   0  0 0  1
- 4 100   5   0   3 100  0 0  0
- 0   0  90   0   0   0  0 0  1
- 0   0  30   0   0   0  0 0  1
- 0   0  50  90  10  90  0 0  0
- 8   0  40   0   9   0  0 1  0
-20   0  70   0  60   0  0 1  0
+12r 1/100r 1/100r 1/100r 9r 12a+ 60a+ 45a+ 3a+ 1a+ 80a+ 20a+ 9r
+6r 2/100r 2/100r 8a+ 40/20a+ 6/100a+ 50a+ 1a+ 30/60a+ 25a+ 4/100a 3/100a 5/100a 40r 25r 10r
+1/100r 20r 12r 9a+ 8a+ 60a+ 2a+ 7a+ 45/5a+ 14r 35r 8r
+5r 10a+ 30/100a+ 25a+ 14/90a+ 18a+ 12/100a+ 33/50a+ 6a+ 11r
+5r 12a+ 45a+ 30/80a+ 35a+ 9r
+9a+ 40a+ 20/100a+ 14a+ 8r
+6a+ 9a+ 2a+ 7r
+3/100r 1a+ 5r
+8a+ 50a+ 4/100a+ 30a+ 3r 9a+ 40a+ 2a+ 15a+ 60r
+2 3/100 3/100 2/100 4/75 5/60 7+ 40+ 60/5+ 35+ 20/10+ 50+ 12+ 45+ 4/100 6/80 3/100 8
+3/100 3/100 2/100 5+ 7+ 30+ 3+ 45/30+ 55+ 4/100 4/100 3/100 4
+2/100 45+ 30/60+ 5+ 28+ 5/100 3/100 2/100
+4/100 4/100 6+ 90+ 8+ 70+ 5/100 3/100
+90+
+30+ 50+
+9+ 12+ 6+ 40+
+50/90 10/90 12/95 30/85
+8r 40r 9r 70r 60r 3r
+20r 70r 4/50r 60r
 """
 
 
+def labelled_blocks() -> np.ndarray:
+    """What the tree sees of each labelled block, and its label; each page also stands without what surrounds its main text."""
+    rows = []
+    for line in LABELLED.strip().splitlines():
+        found = [re.fullmatch(r"(\d+)(?:/(\d+))?(a?)(r?)(\+?)", block).groups("0") for block in line.split()]
+        blocks = [(int(words), int(linked), article == "a", around == "r", main == "+") for words, linked, article, around, main in found]
+        main = [i for i, block in enumerate(blocks) if block[4]] or [0, len(blocks) - 1]
+        for page in (blocks, blocks[: main[-1] + 1], blocks[main[0]:], blocks[main[0]: main[-1] + 1]):
+            sizes = [(0, 0), *(block[:2] for block in page), (0, 0)]
+            rows += [(*sizes[i], *sizes[i + 1], *sizes[i + 2], *block[2:]) for i, block in enumerate(page)]
+    return np.array(rows, float)
+
+
 class Tree(NamedTuple):
     """A node: rows with ``feature`` at most ``limit`` go to ``low``, others to ``high``; a leaf has a verdict."""
 
@@ -118,8 +110,8 @@ def grow_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6) -> Tree:
 
 @lru_cache(maxsize=1)
 def trained_tree() -> Tree:
-    """The tree grown on the labelled blocks."""
-    table = np.array(LABELLED.split(), float).reshape(-1, 9)
+    """The tree grown on the labelled pages."""
+    table = labelled_blocks()
     return grow_tree(table[:, :8], table[:, 8])
 
 

@@ -32,9 +32,13 @@ class LanguageModel(NamedTuple):
 
 
 def _trigrams(texts: Texts) -> np.ndarray:
-    """The bucket of the three bytes that end at each byte."""
+    """The bucket of the three bytes that end at each byte; spaces stand before a text."""
     raw = np.concatenate((np.full(2, 32, np.uint8), texts.data)).astype(np.uint32)
-    code = (raw[:-2] << 16 | raw[1:-1] << 8 | raw[2:]) * np.uint32(0x9E3779B1)
+    first, second = raw[:-2].copy(), raw[1:-1].copy()
+    begin = texts.offsets[:-1][np.diff(texts.offsets) > 0]
+    first[begin], second[begin] = 32, 32
+    first[texts.offsets[:-1][np.diff(texts.offsets) > 1] + 1] = 32
+    code = (first << 16 | second << 8 | raw[2:]) * np.uint32(0x9E3779B1)
     return code >> np.uint32(32 - BUCKETS.bit_length() + 1)
 
 
@@ -95,18 +99,18 @@ def _mixture(fit: np.ndarray, at: np.ndarray, allowed: np.ndarray) -> tuple[np.n
     return share, np.add.reduceat(np.log((fit * share[owner]).sum(axis=1)), at[:-1])
 
 
-def predict(model: LanguageModel, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The main language (its number in the model, or -1) and its proportion, for each text.
+def predict(model: LanguageModel, texts: Texts) -> np.ndarray:
+    """The proportions of the model's languages in each text, one row per text; all 0 without words.
 
     Languages join a text's set in order of their proportion in the full
     mixture, as long as the likelihood grows by more than the penalty.
     """
     lower = lower_ascii(texts)
-    best, score = np.full(len(texts), -1), np.zeros(len(texts))
+    found = np.zeros((len(texts), len(model.languages)))
     start, end, at = _runs(split_words(lower))
     full = np.flatnonzero(np.diff(at))
     if not len(full) or not model.languages:
-        return best, score
+        return found
     codes = _trigrams(lower)
     fit = np.empty((len(start), len(model.languages)))
     for k in range(fit.shape[1]):
@@ -127,8 +131,8 @@ def predict(model: LanguageModel, texts: Texts) -> tuple[np.ndarray, np.ndarray]
         chosen[open_], likelihood[open_] = share, more
         if not len(open_):
             break
-    best[full], score[full] = chosen.argmax(axis=1), chosen.max(axis=1)
-    return best, np.clip(score, 0, 1)
+    found[full] = np.clip(chosen, 0, 1)
+    return found
 
 
 def _without_letters(column: pa.Array, texts: Texts) -> np.ndarray:
@@ -142,10 +146,11 @@ def _without_letters(column: pa.Array, texts: Texts) -> np.ndarray:
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text",
                        *more: Column) -> DataFrame:
-    """One row per document: its id, columns ``more``, lang_pred and score, the proportion of that language.
+    """One row per document: its id, columns ``more``, lang_pred, score and languages.
 
-    A text that is null or has no letter gets ``und`` with score 0, and so does
-    every text if the model knows no language.
+    ``languages`` maps each language found in the text to its proportion; ``lang_pred`` is the main one and ``score`` its
+    proportion.  They depend on the text alone, so repeated rows have equal results.  A text that is null or has no
+    letter gets ``und`` with score 0 and no languages, and so does every text if the model knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -153,13 +158,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], object)
         for batch, texts in chunks(batches, "text"):
-            best, score = predict(model, texts)
-            none = _without_letters(batch.column("text"), texts) | (best < 0)
-            best[none], score[none] = -1, 0
+            shares = predict(model, texts)
+            shares[_without_letters(batch.column("text"), texts)] = 0
+            score = shares.max(axis=1, initial=0)
+            best = np.where(score > 0, shares.argmax(axis=1), -1) if model.languages else np.full(len(texts), -1)
+            owner, language = np.nonzero(shares > 0)
+            found = pa.MapArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)), pa.int32()),
+                                            pa.array(names[language], pa.string()), pa.array(shares[owner, language]))
             kept = [batch.column(i) for i in range(batch.num_columns) if batch.schema.names[i] != "text"]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(names[best], pa.string()), pa.array(score)],
-                                             [n for n in batch.schema.names if n != "text"] + ["lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(names[best], pa.string()), pa.array(score), found],
+                                             [n for n in batch.schema.names if n != "text"] + ["lang_pred", "score", "languages"])
 
     rows = docs.select(F.col(id_column), *more, F.col(text_column).cast("string").alias("text"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
-    return rows.mapInArrow(run, f"{fields}, lang_pred string, score double")
+    return rows.mapInArrow(run, f"{fields}, lang_pred string, score double, languages map<string, double>")

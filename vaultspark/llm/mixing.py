@@ -81,8 +81,11 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
 
     weights: target weight by source; those not named share the mean weight.
     Without weights, sources get their share of the text to the power
-    ``temper``.  A null source is a source of its own.  Sources with less than a
-    thousandth of the text are pooled, if no weight names them.
+    ``temper``.  A null source is a source of its own.
+
+    Sources with less than a thousandth of the text are pooled, if no weight
+    names them.  The pool has the sum of their weights, and its text follows their weights
+    in turn: a document comes when its source would reach it if all sources of the pool flowed at their rates.
     """
     source = F.col(source_column).cast("string")
     rows = docs.withColumn("mix_size", F.coalesce(F.octet_length(F.col(text_column).cast("string")), F.lit(0)).cast("long") + 1)
@@ -92,13 +95,18 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     found = large.toPandas()  # a thousand sources and the named ones at most
     names = [None if s is None or s != s else s for s in found.source]
     held = found.bytes.to_numpy(np.int64)
+    mean = None if weights is None else float(np.mean(list(weights.values())))
+    target = held.astype(float) ** temper if weights is None else np.array([weights.get(n, mean) for n in names], float)
     pooled = (every.bytes or 0) - held.sum()
     if pooled:
-        names, held = [*names, _POOL], np.append(held, pooled)
-    if weights is None:
-        target = held.astype(float) ** temper
-    else:
-        target = np.array([weights.get(n, np.mean(list(weights.values()))) for n in names], float)
+        # Sources of about the same size run dry at about the same time, so a row for each size is enough.
+        share = F.pow("bytes", F.lit(temper)) if mean is None else F.lit(mean)
+        small = totals.join(F.broadcast(large.select("source", F.lit(True).alias("large"))), totals.source.eqNullSafe(large.source), "left_anti")
+        sizes = (small.groupBy(F.floor(F.log2("bytes") * 32).alias("size")).agg(F.sum("bytes").alias("bytes"), F.sum(share).alias("share"))
+                 .orderBy("size").toPandas())
+        dry = np.maximum.accumulate((sizes.bytes / sizes.share).to_numpy())
+        flowed = np.cumsum(sizes.bytes.to_numpy()) + dry * (sizes.share.sum() - np.cumsum(sizes.share.to_numpy()))
+        names, held, target = [*names, _POOL], np.append(held, pooled), np.append(target, sizes.share.sum())
     # A block may be begun by the document that ends the one before, so each source may have one more.
     parts = schedule(held // block_bytes + 1, target) if names else []
     number = F.create_map([F.lit(x) for i, n in enumerate(names) if n not in (None, _POOL) for x in (n, i)]
@@ -110,16 +118,29 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     # Where each document starts in its source: sums over buckets of a random order, then within each bucket.
     buckets = (every.n or 0) // BUCKET_ROWS + 1
     draw = F.xxhash64(F.col(id_column).cast("string"), "mix_size")
-    rows = rows.withColumns({"mix_source": number, "mix_draw": draw, "mix_bucket": F.pmod(draw, F.lit(buckets))})
-    keys = ["mix_source", "mix_bucket"]
-    before = rows.groupBy(*keys).agg(F.sum("mix_size").alias("mix_before"))
-    before = before.withColumn("mix_before", F.sum("mix_before").over(
-        Window.partitionBy("mix_source").orderBy("mix_bucket")) - F.col("mix_before"))
+    in_pool = number == other if pooled else F.lit(False)
+    rows = rows.withColumns({"mix_source": number, "mix_draw": draw, "mix_bucket": F.when(in_pool, 0).otherwise(F.pmod(draw, F.lit(buckets))),
+                             "mix_member": F.when(in_pool, F.coalesce(F.concat(F.lit("="), source), F.lit(""))).otherwise("")})
+    keys = ["mix_source", "mix_member", "mix_bucket"]
+    before = rows.groupBy(*keys).agg(F.sum("mix_size").alias("mix_held"))
+    before = before.withColumn("mix_before", F.sum("mix_held").over(
+        Window.partitionBy("mix_source", "mix_member").orderBy("mix_bucket")) - F.col("mix_held"))
     inside = (Window.partitionBy(*keys).orderBy("mix_draw", id_column)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = (rows.withColumn("mix_start", F.sum("mix_size").over(inside) - F.col("mix_size")).join(before, keys)
             .withColumn("mix_start", F.col("mix_start") + F.col("mix_before")))
 
+    @F.pandas_udf("long")
+    def place_in_pool(starts: pd.Series, held: pd.Series) -> pd.Series:
+        """What the pool has given by the time a source that holds so much gets to a document."""
+        time = starts / (held.astype(float) ** temper if mean is None else mean)
+        return pd.Series(np.interp(time, np.append(0, dry), np.append(0, flowed)).astype(np.int64))
+
+    if pooled:
+        # A random byte of the document sets its time; otherwise all sources would give their first ones at once.
+        inside_document = F.col("mix_start") + F.pmod("mix_draw", "mix_size")
+        rows = rows.withColumn("mix_start", F.when(F.col("mix_member") != "", place_in_pool(inside_document, "mix_held")).otherwise(F.col("mix_start")))
+
     @F.pandas_udf("long")
     def slot(sources: pd.Series, starts: pd.Series) -> pd.Series:
         out = np.zeros(len(sources), np.int64)
