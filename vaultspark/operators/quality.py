@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultspark.operators.combine import union_all
@@ -80,94 +80,86 @@ class Check:
     where: str = ""  # optional SQL filter: the check applies to these rows only
 
 
-def _failure_counts(table: str, df: DataFrame, checks: Sequence[Check],
-                    tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-    out: list[DataFrame] = []
-    simple = [c for c in checks if c.kind in ("not_null", "accepted_values") and not c.where]
-    if simple:
-        aggs = []
-        for i, c in enumerate(simple):
-            if c.kind == "not_null":
-                aggs.append(F.count(F.when(F.col(c.column).isNull(), F.lit(1))).alias(f"f{i}"))
-            else:
-                outside = F.col(c.column).isNotNull() & ~F.col(c.column).isin(list(c.values))
-                aggs.append(F.count_distinct(F.when(outside, F.col(c.column))).alias(f"f{i}"))
-        counts = df.agg(*aggs)
-        stack = ", ".join(f"'{c.column}', '{c.kind}', cast(f{i} as bigint)" for i, c in enumerate(simple))
-        out.append(counts.selectExpr(
-            f"'{table}' as table_nm",
-            f"stack({len(simple)}, {stack}) as (column_nm, check_nm, failures)"))
+def _value_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> tuple[DataFrame, dict[tuple[str, str, str], int]]:
+    """How often each value of each checked column occurs (probe, value, n), and the number of each (table, column, filter).
+
+    Every table is read once: a row gives one value per column, and equal ones are
+    counted before they are shuffled.  A column that is only checked for NULLs
+    keeps no other value apart, so long texts are not carried along.
+    """
+    probes: dict[tuple[str, str, str], int] = {}
+    by_value: set[int] = set()
     for c in checks:
-        if c in simple:
-            continue
-        rows = df.where(c.where) if c.where else df
-        failures = F.count(F.lit(1))
-        if c.kind == "unique":
-            failing = check_unique(rows, c.column)
-        elif c.kind == "not_null":
-            failing = check_not_null(rows, c.column)
-        elif c.kind == "accepted_values":
-            failing = check_accepted_values(rows, c.column, c.values)
-        elif c.kind == "relationships":
-            # Counted per key first, so that a key with many rows meets its parent as one.
-            per_key = rows.groupBy(c.column).agg(F.count(F.lit(1)).alias("_n"))
-            failing = check_relationship(per_key, c.column, tables[c.parent], c.parent_field)
-            failures = F.coalesce(F.sum("_n"), F.lit(0))
+        own = probes.setdefault((c.table, c.column, c.where), len(probes))
+        if c.kind != "not_null":
+            by_value.add(own)
+        if c.kind == "relationships":
+            by_value.add(probes.setdefault((c.parent, c.parent_field, ""), len(probes)))
+    parts = []
+    for table in dict.fromkeys(table for table, _, _ in probes):
+        values = []
+        for (name, column, where), number in probes.items():
+            if name == table:
+                value = F.col(column).cast("string") if number in by_value else F.when(F.col(column).isNotNull(), "")
+                values.append(F.struct(F.lit(number).alias("probe"), (F.when(F.expr(where), value) if where else value).alias("value")))
+        parts.append(tables[table].select(F.inline(F.array(*values))))
+    return union_all(parts).groupBy("probe", "value").agg(F.count(F.lit(1)).alias("n")), probes
+
+
+def _failing(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """The failing values of all checks: number of the check, value (NULL for missing ones) and its rows."""
+    counts, probes = _value_counts(tables, checks)
+    spark = counts.sparkSession
+    accepted = F.lit(True)
+    single, related = [], []
+    for i, c in enumerate(checks):
+        own = probes[c.table, c.column, c.where]
+        if c.kind == "relationships":
+            related += [(own, i, False), (probes[c.parent, c.parent_field, ""], i, True)]
+        elif c.kind in ("unique", "not_null", "accepted_values"):
+            single.append((own, i, c.kind))
         else:
             raise ValueError(f"unknown check {c.kind}")
-        out.append(failing.agg(failures.cast("bigint").alias("failures")).select(
-            F.lit(table).alias("table_nm"), F.lit(c.column).alias("column_nm"),
-            F.lit(c.kind).alias("check_nm"), F.col("failures")))
-    return out
+        if c.kind == "accepted_values":
+            accepted = accepted & ((F.col("check") != i) | F.col("value").isin([str(v) for v in c.values]))
+    failing = F.when(F.col("kind") == "not_null", F.col("value").isNull()).otherwise(
+        F.col("value").isNotNull() & F.when(F.col("kind") == "unique", F.col("n") > 1).otherwise(~accepted))
+    found = counts.join(F.broadcast(spark.createDataFrame(single, "probe int, check int, kind string")), "probe").where(failing).select("check", "value", "n")
+    if related:
+        # A value's child rows and its parent meet under the number of the check.
+        sides = counts.where("value is not null").join(F.broadcast(spark.createDataFrame(related, "probe int, check int, parent boolean")), "probe")
+        lonely = sides.groupBy("check", "value").agg(F.max("parent").alias("parent"), F.sum("n").alias("n")).where("not parent")
+        found = found.unionAll(lonely.select("check", "value", "n"))
+    return found
+
+
+def _named(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+    return F.broadcast(spark.createDataFrame([(i, c.table, c.column, c.kind) for i, c in enumerate(checks)],
+                                             "check int, table_nm string, column_nm string, check_nm string"))
 
 
 def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Run every check: table, column, check, failure count and 'pass'/'fail'.
 
-    Not-null and accepted-values checks of one table share one scan; unique
-    and relationship checks each need a shuffle on their column.
+    Unique and accepted-values checks count values, the others rows.  All checks
+    share one count of the values of all tables.
     """
-    by_table: dict[str, list[Check]] = {}
-    for c in checks:
-        by_table.setdefault(c.table, []).append(c)
-    parts: list[DataFrame] = []
-    for table, cs in by_table.items():
-        parts.extend(_failure_counts(table, tables[table], cs, tables))
-    report = union_all(parts)
-    return report.select(
-        "table_nm", "column_nm", "check_nm", F.col("failures").cast("bigint").alias("failures"),
-        F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"))
+    failing = _failing(tables, checks)
+    counts = failing.groupBy("check").agg(F.count(F.lit(1)).alias("_values"), F.sum("n").alias("_rows"))
+    failures = F.coalesce(F.when(F.col("check_nm").isin("unique", "accepted_values"), F.col("_values")).otherwise(F.col("_rows")), F.lit(0))
+    return _named(failing.sparkSession, checks).join(counts, "check", "left").select(
+        "table_nm", "column_nm", "check_nm", failures.cast("bigint").alias("failures"),
+        F.when(failures == 0, "pass").otherwise("fail").alias("status"))
 
 
 def failing_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """The values behind the failures of ``quality_report``: table, column, check, failed_value (as text) and row_count.
 
-    Repeated, unaccepted and parentless values have one row each, NULLs one row
-    per column.  All not-null checks of a table share one scan.
+    Repeated, unaccepted and parentless values have one row each, NULLs one row per check.
     """
-    parts: list[DataFrame] = []
-    for table in dict.fromkeys(c.table for c in checks):
-        own, df = [c for c in checks if c.table == table], tables[table]
-        nulls = [c.column for c in own if c.kind == "not_null"]
-        if nulls:
-            counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in nulls])
-            pairs = F.array(*[F.struct(F.lit(c).alias("column_nm"), F.col(c).alias("row_count")) for c in nulls])
-            parts.append(counts.select(F.inline(pairs)).where("row_count > 0").select(
-                F.lit(table).alias("table_nm"), "column_nm", F.lit("not_null").alias("check_nm"), F.lit(None).cast("string").alias("failed_value"), "row_count"))
-        for c in own:
-            if c.kind == "not_null":
-                continue
-            rows = df.where(c.where) if c.where else df
-            per_value = rows.where(F.col(c.column).isNotNull()).groupBy(c.column).agg(F.count(F.lit(1)).alias("row_count"))
-            if c.kind == "unique":
-                failing = per_value.where("row_count > 1")
-            elif c.kind == "accepted_values":
-                failing = per_value.where(~F.col(c.column).isin(list(c.values)))
-            else:
-                failing = check_relationship(per_value, c.column, tables[c.parent], c.parent_field)
-            parts.append(failing.select(F.lit(table).alias("table_nm"), F.lit(c.column).alias("column_nm"), F.lit(c.kind).alias("check_nm"),
-                                        F.col(c.column).cast("string").alias("failed_value"), "row_count"))
-    return union_all(parts)
+    failing = _failing(tables, checks)
+    return failing.join(_named(failing.sparkSession, checks), "check").select(
+        "table_nm", "column_nm", "check_nm", F.col("value").alias("failed_value"), F.col("n").alias("row_count"))
 
 
 def key_checks(df: DataFrame, col: str) -> DataFrame:
