@@ -76,8 +76,11 @@ def clustered_write(df: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
 
 
 def _side_by_side(work, items: Iterable) -> list:
-    """Run a function on several items at once; Spark works on jobs from several threads side by side."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    """Run a function on several items at once; Spark works on jobs from several threads side by side.
+
+    Each job's plan takes memory on the driver, so only a few are under way.
+    """
+    with ThreadPoolExecutor(max_workers=4) as pool:
         return list(pool.map(work, items))
 
 
