@@ -40,7 +40,6 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,32 +85,9 @@ class Backfill:
     tables: dict[str, DataFrame]
     arrivals: dict[str, DataFrame]
     runs: DataFrame  # run_id of every load run, ascending
-    lookup: DataFrame  # run id -> load run, one row per run
-    shared: list[DataFrame]  # per-key intermediates that several tables reuse
     insertions: dict[str, DataFrame]  # per hub and link: key, ``_run`` and load time of every row that a run wrote
     versions: dict[str, DataFrame]  # per satellite: every version, with the runs that open and close it
 
-    def persist(self, parallelism: int = 8) -> "Backfill":
-        """Compute the run lookup and the shared intermediates once, before the tables.
-
-        They are kept in memory, spilling to disk; lost blocks are recomputed
-        from their lineage, so this survives executor loss.  The raw feed
-        itself is not cached: each intermediate reads only its own columns.
-        The intermediates are computed side by side.
-        """
-        self.lookup.persist(StorageLevel.MEMORY_AND_DISK)
-        self.lookup.count()
-        for df in self.shared:
-            df.persist(StorageLevel.MEMORY_AND_DISK)
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            for f in [pool.submit(df.count) for df in self.shared]:
-                f.result()
-        return self
-
-    def unpersist(self) -> None:
-        for df in [self.lookup, *self.shared]:
-            df.unpersist()
-
 
 def run_lookup(feed: DataFrame, runs: DataFrame, through: int | None = None) -> DataFrame:
     """``run_id -> _run``: the first load run at or above each run id of the feed.
@@ -230,9 +206,25 @@ def _fact_columns() -> list[Column]:
     return [columns[name].alias(name) for name in FACT_COLUMNS]
 
 
-def backfill(feed: DataFrame, runs: DataFrame, through: int | None = None) -> Backfill:
-    """The twenty stored tables after loading every run (up to ``through``) in order."""
+def _written(parts: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """The same rows, written to a folder of their own and read back, a few side by side."""
+    def one(name: str) -> DataFrame:
+        parts[name].write.parquet(f"{folder}/{name}")
+        return parts[name].sparkSession.read.schema(parts[name].schema).parquet(f"{folder}/{name}")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return dict(zip(parts, pool.map(one, parts), strict=True))
+
+
+def backfill(feed: DataFrame, runs: DataFrame, through: int | None = None, folder: str | None = None) -> Backfill:
+    """The twenty stored tables after loading every run (up to ``through``) in order.
+
+    Several tables come from the same rows per key and run.  With ``folder``, a new one in shared storage, these are
+    computed once and written there, which also keeps the plans of the tables small; jobs that need few tables do without.
+    """
     lookup = run_lookup(feed, runs, through)
+    if folder is not None:
+        lookup = _written({"lookup": lookup}, folder)["lookup"]
     tagged = assign_runs(feed, lookup)
     prepared = prepare(tagged.select(*staging_columns(), RUN))
     tables: dict[str, DataFrame] = {}
@@ -245,6 +237,22 @@ def backfill(feed: DataFrame, runs: DataFrame, through: int | None = None) -> Ba
     for e in ENTITIES:
         rows = prepared.where(e.usable()).select(e.key, "load_ts", RUN)
         hub_ins[e.hub] = _insertions(rows, [e.key])
+
+    for lk in LINKS_ALL:
+        keys = [k for k, _ in lk.keys]
+        rows = prepared.where(lk.usable()).select(*keys, "load_ts", RUN)
+        link_ins[lk.name] = _insertions(rows, keys)
+
+    for e in ENTITIES:
+        payload = [src for src, _ in e.payload]
+        rows = prepared.where(e.usable()).select(*dict.fromkeys([e.key, *payload, "load_ts", RUN]))
+        versions[e.sat] = _sat_versions(rows, e)
+
+    if folder is not None:
+        found = _written({**hub_ins, **link_ins, **versions}, folder)
+        hub_ins, link_ins, versions = ({name: found[name] for name in part} for part in (hub_ins, link_ins, versions))
+
+    for e in ENTITIES:
         final = _final_keyed(hub_ins[e.hub], [e.key])
         hub_final[e.hub] = final
         tables[e.hub] = final.select(
@@ -254,10 +262,7 @@ def backfill(feed: DataFrame, runs: DataFrame, through: int | None = None) -> Ba
 
     for lk in LINKS_ALL:
         keys = [k for k, _ in lk.keys]
-        rows = prepared.where(lk.usable()).select(*keys, "load_ts", RUN)
-        ins = _insertions(rows, keys)
-        link_ins[lk.name] = ins
-        final = _final_keyed(ins, keys)
+        final = _final_keyed(link_ins[lk.name], keys)
         tables[lk.name] = final.select(
             hash_key(*[F.col(k) for k in keys], F.lit(SOURCE)).alias(lk.link_hash),
             *[hash_key(F.col(k), F.lit(SOURCE)).alias(h) for k, h in lk.keys],
@@ -265,10 +270,7 @@ def backfill(feed: DataFrame, runs: DataFrame, through: int | None = None) -> Ba
         arrivals[lk.name] = final.select(F.col("_first").alias(RUN))
 
     for e in ENTITIES:
-        payload = [src for src, _ in e.payload]
-        rows = prepared.where(e.usable()).select(*dict.fromkeys([e.key, *payload, "load_ts", RUN]))
-        v = _sat_versions(rows, e)
-        versions[e.sat] = v
+        v = versions[e.sat]
         tables[e.sat] = _sat_table(v, e)
         arrivals[e.sat] = v.select(RUN)
 
@@ -295,8 +297,7 @@ def backfill(feed: DataFrame, runs: DataFrame, through: int | None = None) -> Ba
     run_ids = runs.select(F.col("run_id").cast("bigint").alias("run_id"))
     if through is not None:
         run_ids = run_ids.where(F.col("run_id") <= F.lit(through))
-    shared = [*hub_final.values(), *versions.values(), *link_ins.values()]
-    return Backfill({t: tables[t] for t in STORED_TABLES}, arrivals, run_ids, lookup, shared, {**hub_ins, **link_ins}, versions)
+    return Backfill({t: tables[t] for t in STORED_TABLES}, arrivals, run_ids, {**hub_ins, **link_ins}, versions)
 
 
 def growth_by_run(bf: Backfill) -> DataFrame:

@@ -27,6 +27,7 @@ from vaultspark.plans.warehouse import (
     open_warehouse,
     row_counts,
 )
+from vaultspark.session import new_workspace
 from vaultspark.sources.store import Warehouse
 
 # Default moment for as-of lookups of the comic satellite.
@@ -40,12 +41,7 @@ def run_ids(runs: DataFrame) -> list[int]:
 
 def write_backfill(wh: Warehouse, bf: Backfill, run_id: int | None) -> Warehouse:
     """Store the backfilled tables as the state after ``run_id``."""
-    bf.persist()
-    try:
-        written = wh.write({name: bf.tables[name] for name in STORED_TABLES}, whole=True)
-    finally:
-        bf.unpersist()
-    wh.publish(written.values())
+    wh.publish(wh.write({name: bf.tables[name] for name in STORED_TABLES}, whole=True).values())
     wh.finish(run_id, "backfill")
     return wh
 
@@ -55,7 +51,7 @@ def replay_into(spark: SparkSession, root: str, feed: DataFrame, runs: DataFrame
     """A warehouse at ``root`` holding the state after every run up to ``through``."""
     ids = run_ids(runs)
     last = ids[-1] if through is None else max(r for r in ids if r <= through)
-    bf = backfill(feed, runs, through)
+    bf = backfill(feed, runs, through, new_workspace(spark, "replay-parts"))
     wh = write_backfill(open_warehouse(spark, root, database), bf, last)
     return wh, bf
 
@@ -197,7 +193,7 @@ def withdraw_failed_runs(wh: Warehouse, feed: DataFrame, runs: DataFrame) -> Dat
     before, counts = {t: wh.loads(t) for t in STORED_TABLES}, wh.row_counts(STORED_TABLES)
     if failed:
         spark.sql(f"ALTER TABLE {table} DROP " + ", ".join(f"PARTITION (run_id = {r})" for r in failed))
-        write_backfill(wh, backfill(spark.table(table), runs), wh.last_run_id)
+        write_backfill(wh, backfill(spark.table(table), runs, folder=new_workspace(spark, "replay-parts")), wh.last_run_id)
     after = wh.row_counts(STORED_TABLES)
     parts = [(changed_rows(wh.read(t, before[t]), wh.read(t)) if failed else spark.range(1).select(F.lit(0).cast("bigint").alias("changed_rows")))
              .select(F.lit(t).alias("table_nm"), F.lit(counts[t]).cast("bigint").alias("rows_before"),

@@ -24,6 +24,7 @@ from vaultspark.plans.generic import events_user_hub
 from vaultspark.plans.replay import write_backfill
 from vaultspark.plans.backfill import backfill
 from vaultspark.plans.warehouse import load, open_warehouse
+from vaultspark.session import new_workspace
 from vaultspark.sources.api import LANDED_COLUMNS, land_batch
 from vaultspark.sources.feed import FEED_SCHEMA
 from vaultspark.sources.store import Warehouse
@@ -140,7 +141,8 @@ def load_landed_runs(wh: Warehouse, raw: DataFrame) -> None:
 
     if pending and (not seen or pending[0] <= max(seen)):
         runs = sorted(counts)
-        write_backfill(wh, backfill(raw, wh.spark.createDataFrame([(r,) for r in runs], "run_id bigint")), runs[-1])
+        every = wh.spark.createDataFrame([(r,) for r in runs], "run_id bigint")
+        write_backfill(wh, backfill(raw, every, folder=new_workspace(wh.spark, "replay-parts")), runs[-1])
         note(runs)
         return
     for r in pending:
