@@ -50,7 +50,7 @@ from vaultspark.plans.model import (
     Link,
     prepare,
 )
-from vaultspark.plans.warehouse import REPORT, load, open_warehouse, row_counts
+from vaultspark.plans.warehouse import REPORT, load, open_warehouse
 from vaultspark.session import new_workspace
 from vaultspark.sources import api
 from vaultspark.sources.feed import (
