@@ -227,6 +227,27 @@ def test_passages_are_found_once_and_cut(docs, nothing):
     assert cut.columns == [*docs.columns, "cut_spans"] and {r["doc_id"]: r["text"] for r in cut.collect()} == rows
 
 
+def test_edited_versions_and_common_phrases_hide_no_passage(spark):
+    """Made-up texts: a passage, an edited version and that version's exact copy; then pairs around a line that all share."""
+    rows, line = [], words(7, 30)
+    for g in range(40):
+        passage = words(1000 + g, 60)
+        edited = [f"edit{g}" if i in (15, 31, 47) else w for i, w in enumerate(passage)]
+        for k, body in enumerate((passage, edited, edited)):
+            rows.append((k * 100 + g, " ".join(words(2000 + 3 * g + k, 5 + g) + body + words(3000 + 3 * g + k, 40))))
+        about = words(4000 + g, g % 26) + line + words(5000 + g, 25 - g % 26)
+        for k in (3, 4):
+            rows.append((k * 100 + g, " ".join(words(6000 + 2 * g + k % 2, 40) + about + words(7000 + 2 * g + k % 2, 40))))
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {(r["doc_id"], r["first_doc_id"]) for r in repeated_passages(frame).collect()}
+    runs = {i: {tuple(t.split()[k: k + 50]) for k in range(len(t.split()) - 49)} for i, t in rows}
+    equal = {i for i in runs for j in runs if j < i and runs[i] & runs[j]}
+    assert {i // 100 for i in equal} == {2, 4} and len(equal) == 80
+    assert equal <= {i for i, _ in found}
+    text = {i: shingles(t) for i, t in rows}
+    assert all(len(text[i] & text[j]) >= 36 for i, j in found)
+
+
 def test_main_text_of_pages(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav>
       <div class="cookie-notice">We use cookies to make this site work well for you.</div><article><h1>A  title</h1>
