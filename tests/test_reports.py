@@ -12,8 +12,12 @@ import pytest
 
 from vaultspark.functions import OPEN_END
 from vaultspark.operators.layout import along_curve
+from vaultspark.operators.quality import Check, quality_report_by_run
 from vaultspark.plans import queries as Q
+from vaultspark.plans.backfill import backfill
 from vaultspark.plans.model import FACT_KEY, FACT_LAYOUT, PRIMARY_KEYS, STORED_TABLES
+from vaultspark.plans.replay import report, run_ids
+from vaultspark.session import new_workspace
 from vaultspark.sources.feed import read_table
 
 
@@ -47,6 +51,35 @@ def test_failing_values_explain_the_report(spark, odd):
     assert report and values == report
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_checks_by_run_equal_the_report_after_each_run(spark, tables, request):
+    folder = request.getfixturevalue(tables)
+    feed, runs = read_table(spark, folder, "comic_feed"), read_table(spark, folder, "load_runs")
+    by_run: dict[int, dict] = {}
+    for r in Q.quality_report_by_run(spark, folder).collect():
+        by_run.setdefault(r["run_id"], {})[tuple(r)[1:4]] = tuple(r)[4:]
+    ids = run_ids(runs)
+    assert sorted(by_run) == ids and {len(found) for found in by_run.values()} == {102}
+    for run in (ids[0], ids[len(ids) // 2], ids[-1]):
+        expected = report(backfill(feed, runs, run, new_workspace(spark, "state")).tables).collect()
+        assert by_run[run] == {tuple(r)[:3]: tuple(r)[3:] for r in expected}
+
+
+def test_a_value_fails_a_check_only_while_it_does(spark):
+    """Made-up rows: a key repeated in runs 2 and 3, an unknown source until run 3, and a child whose parent comes late and goes."""
+    child = spark.createDataFrame([("a", "x", 1, None), ("a", "x", 2, 4), ("b", "y", 1, 3), (None, "x", 2, None), ("b", "x", 3, None)],
+                                  "k string, source string, _from bigint, _until bigint")
+    parent = spark.createDataFrame([("a", 2, 4), ("b", 1, None)], "k string, _from bigint, _until bigint")
+    checks = [Check("child", "k", "unique"), Check("child", "k", "not_null"), Check("child", "source", "accepted_values", values=("x",)),
+              Check("child", "k", "relationships", parent="parent", parent_field="k")]
+    runs = spark.createDataFrame([(r,) for r in range(5)], "run_id bigint")
+    found: dict[str, list[int]] = {}
+    for r in quality_report_by_run({"child": child, "parent": parent}, checks, runs).orderBy("run_id").collect():
+        found.setdefault(r["check_nm"], []).append(r["failures"])
+        assert r["status"] == ("fail" if r["failures"] else "pass")
+    assert found == {"unique": [0, 0, 1, 1, 0], "not_null": [0, 0, 1, 1, 1], "accepted_values": [0, 1, 1, 0, 0], "relationships": [0, 1, 0, 0, 1]}
+
+
 def test_comparison_with_a_full_load_adds_up(spark, sample, sizes):
     full = {r["table_nm"]: r["row_count"] for r in Q.load_warehouse_full(spark, sample).collect()}
     found = Q.compare_replay_with_full_load(spark, sample).collect()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultspark.operators.combine import union_all
@@ -80,12 +80,14 @@ class Check:
     where: str = ""  # optional SQL filter: the check applies to these rows only
 
 
-def _value_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> tuple[DataFrame, dict[tuple[str, str, str], int]]:
+def _value_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check], by: str | None = None, weight: str | None = None
+                  ) -> tuple[DataFrame, dict[tuple[str, str, str], int]]:
     """How often each value of each checked column occurs (probe, value, n), and the number of each (table, column, filter).
 
     Every table is read once: a row gives one value per column, and equal ones are
     counted before they are shuffled.  A column that is only checked for NULLs
-    keeps no other value apart, so long texts are not carried along.
+    keeps no other value apart, so long texts are not carried along.  With ``by`` values are counted
+    apart for each value of that column, and with ``weight`` rows count as much as it says.
     """
     probes: dict[tuple[str, str, str], int] = {}
     by_value: set[int] = set()
@@ -102,8 +104,9 @@ def _value_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> t
             if name == table:
                 value = F.col(column).cast("string") if number in by_value else F.when(F.col(column).isNotNull(), "")
                 values.append(F.struct(F.lit(number).alias("probe"), (F.when(F.expr(where), value) if where else value).alias("value")))
-        parts.append(tables[table].select(F.inline(F.array(*values))))
-    return union_all(parts).groupBy("probe", "value").agg(F.count(F.lit(1)).alias("n")), probes
+        parts.append(tables[table].select(*filter(None, (by, weight)), F.inline(F.array(*values))))
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    return union_all(parts).groupBy(*filter(None, (by, "probe", "value"))).agg(n.alias("n")), probes
 
 
 def _failing(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -152,6 +155,47 @@ def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
         F.when(failures == 0, "pass").otherwise("fail").alias("status"))
 
 
+def quality_report_by_run(histories: Mapping[str, DataFrame], checks: Sequence[Check], runs: DataFrame) -> DataFrame:
+    """``quality_report`` as it would be right after every run: ``run_id`` and the report's columns, for each run and check.
+
+    ``histories`` has every row that a table ever held, with ``_from``, the run that wrote it, and ``_until``, the run
+    that replaced it (NULL while it is kept).  Each becomes one change, or two, of a value's count;
+    running sums over the runs that touch a value tell when it begins and ceases to fail, so
+    no table is checked twice.  The largest window holds one row per run.
+    """
+    def changes(rows: DataFrame) -> DataFrame:
+        gone = F.struct(F.col("_until").alias("run_id"), F.lit(-1).alias("_change"))
+        change = F.array(F.struct(F.col("_from").alias("run_id"), F.lit(1).alias("_change")), gone)
+        return rows.select("*", F.inline(change)).where("run_id is not null")
+
+    counts, probes = _value_counts({t: changes(rows) for t, rows in histories.items()}, checks, "run_id", "_change")
+    spark = counts.sparkSession
+    accepted, sides = F.lit(False), []
+    for i, c in enumerate(checks):
+        sides.append((probes[c.table, c.column, c.where], i, c.kind, False))
+        if c.kind == "relationships":
+            sides.append((probes[c.parent, c.parent_field, ""], i, c.kind, True))
+        if c.kind == "accepted_values":
+            accepted = accepted | ((F.col("check") == i) & F.col("value").isin([str(v) for v in c.values]))
+    sides = F.broadcast(spark.createDataFrame(sides, "probe int, check int, kind string, parent boolean"))
+    per_run = (counts.join(sides, "probe").where((F.col("value").isNull() == (F.col("kind") == "not_null")) & ~F.coalesce(accepted, F.lit(False)))
+               .groupBy("check", "kind", "value", "run_id")
+               .agg(F.sum(F.when(F.col("parent"), 0).otherwise(F.col("n"))).alias("n"), F.sum(F.when(F.col("parent"), F.col("n")).otherwise(0)).alias("parents")))
+    order = Window.partitionBy("check", "value").orderBy("run_id")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = per_run.select("check", "kind", "value", "run_id", F.sum("n").over(upto).alias("n"), F.sum("parents").over(upto).alias("parents"))
+    failures = (F.when(F.col("kind") == "not_null", F.col("n")).when(F.col("kind") == "unique", (F.col("n") > 1).cast("bigint"))
+                .when(F.col("kind") == "accepted_values", (F.col("n") > 0).cast("bigint")).when(F.col("parents") == 0, F.col("n")).otherwise(0))
+    failing = held.withColumn("failures", failures).select(
+        "check", "run_id", (F.col("failures") - F.lag("failures", 1, 0).over(order)).alias("change")).where("change != 0")
+    none = runs.select(F.explode(F.sequence(F.lit(0), F.lit(len(checks) - 1))).alias("check"), "run_id", F.lit(0).cast("bigint").alias("change"))
+    upto = Window.partitionBy("check").orderBy("run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = (failing.unionByName(none).groupBy("check", "run_id").agg(F.sum("change").alias("change"))
+              .select("check", "run_id", F.sum("change").over(upto).cast("bigint").alias("failures")))
+    return totals.join(_named(spark, checks), "check").select(
+        "run_id", "table_nm", "column_nm", "check_nm", "failures", F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"))
+
+
 def failing_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """The values behind the failures of ``quality_report``: table, column, check, failed_value (as text) and row_count.
 

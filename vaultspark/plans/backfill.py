@@ -160,8 +160,18 @@ def _sat_versions(rows: DataFrame, e: Entity) -> DataFrame:
                            F.lead(RUN).over(following).alias("_closed"))
 
 
-def _sat_table(versions: DataFrame, e: Entity) -> DataFrame:
+def _hub_columns(e: Entity) -> list[Column]:
+    return [e.hub_hash_expr().alias(e.hub_hash), e.business_key().alias(e.bk_col), F.lit(SOURCE).alias("source_nm")]
+
+
+def _link_columns(lk: Link) -> list[Column]:
+    return [hash_key(*[F.col(k) for k, _ in lk.keys], F.lit(SOURCE)).alias(lk.link_hash),
+            *[hash_key(F.col(k), F.lit(SOURCE)).alias(h) for k, h in lk.keys]]
+
+
+def _sat_table(versions: DataFrame, e: Entity, *more: str) -> DataFrame:
     return versions.select(
+        *more,
         e.hub_hash_expr().alias(e.hub_hash),
         *[F.col(src).alias(dst) for src, dst in e.payload],
         F.col("load_ts"),
@@ -255,18 +265,13 @@ def backfill(feed: DataFrame, runs: DataFrame, through: int | None = None, folde
     for e in ENTITIES:
         final = _final_keyed(hub_ins[e.hub], [e.key])
         hub_final[e.hub] = final
-        tables[e.hub] = final.select(
-            e.hub_hash_expr().alias(e.hub_hash), e.business_key().alias(e.bk_col),
-            F.lit(SOURCE).alias("source_nm"), F.col("load_ts"))
+        tables[e.hub] = final.select(*_hub_columns(e), "load_ts")
         arrivals[e.hub] = final.select(F.col("_first").alias(RUN))
 
     for lk in LINKS_ALL:
         keys = [k for k, _ in lk.keys]
         final = _final_keyed(link_ins[lk.name], keys)
-        tables[lk.name] = final.select(
-            hash_key(*[F.col(k) for k in keys], F.lit(SOURCE)).alias(lk.link_hash),
-            *[hash_key(F.col(k), F.lit(SOURCE)).alias(h) for k, h in lk.keys],
-            F.col("load_ts"))
+        tables[lk.name] = final.select(*_link_columns(lk), "load_ts")
         arrivals[lk.name] = final.select(F.col("_first").alias(RUN))
 
     for e in ENTITIES:
@@ -358,3 +363,36 @@ def fact_changes(bf: Backfill) -> DataFrame:
         out = out.join(newest, [COMIC.key, RUN], "left")
     before = F.lag(RUN).over(Window.partitionBy(COMIC.key).orderBy(RUN))
     return out.select(F.col(RUN).alias("run_id"), F.when(before.isNull(), "insert").otherwise("update").alias("change_kind"), *_fact_columns())
+
+
+def row_histories(bf: Backfill) -> dict[str, DataFrame]:
+    """Every row that each stored table ever held, with ``_from``, the run that wrote it, and ``_until``, the one that replaced it.
+
+    ``_until`` is NULL for rows that are still there.  Hub and link rows count from their first run on, without
+    ``load_ts``, the only column that later runs change.  A satellite version has one row while open and another once closed.
+    """
+    out: dict[str, DataFrame] = {}
+    kept = F.lit(None).cast("bigint").alias("_until")
+
+    def first_written(name: str, keys: Sequence[str], columns: Sequence[Column]) -> DataFrame:
+        return bf.insertions[name].groupBy(*keys).agg(F.min(RUN).alias("_from")).select(*columns, "_from", kept)
+
+    for lk in LINKS_ALL:
+        out[lk.name] = first_written(lk.name, [k for k, _ in lk.keys], _link_columns(lk))
+    for e in ENTITIES:
+        out[e.hub] = first_written(e.hub, [e.key], _hub_columns(e))
+        versions = bf.versions[e.sat]
+        opened = versions.withColumns({"_to": open_end_timestamp(), "_from": F.col(RUN), "_until": F.col("_closed")})
+        closed = versions.where("_closed is not null").withColumns({"_from": F.col("_closed"), "_until": kept})
+        out[e.sat] = _sat_table(opened.unionByName(closed), e, "_from", "_until")
+    for d in DIMENSIONS:
+        # A run that writes a hub row also opens a version of its key, whose attributes the dimension takes.
+        e = d.entity
+        replaced = F.lead(RUN).over(Window.partitionBy(e.key).orderBy(RUN))
+        written = bf.insertions[e.hub].select(e.key, RUN, replaced.alias("_until"), F.col("_c").alias("load_ts"))
+        rows = written.join(bf.versions[e.sat].drop("load_ts"), [e.key, RUN], "left").select(
+            e.business_key().alias(e.bk_col), *[F.col(src).alias(dst) for src, dst in e.payload], "load_ts", F.col(RUN).alias("_from"), "_until")
+        out[d.name] = rows.select(*d.columns(), "_from", "_until")
+    replaced = F.lead("run_id").over(Window.partitionBy("comic_id").orderBy("run_id"))
+    out[FACT] = fact_changes(bf).select(*FACT_COLUMNS, F.col("run_id").alias("_from"), replaced.alias("_until"))
+    return out

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from vaultspark.operators.combine import union_all
 from vaultspark.operators.layout import along_curve
 from vaultspark.operators.quality import PrimaryKeyViolation, check_relationship, failing_values, key_checks
+from vaultspark.operators.quality import quality_report_by_run as checks_by_run
 from vaultspark.plans import audit, generic, history, replay, reports
 from vaultspark.plans import relations as R
-from vaultspark.plans.backfill import backfill, changes_by_run, fact_changes, growth_by_run
+from vaultspark.plans.backfill import backfill, changes_by_run, fact_changes, growth_by_run, row_histories
 from vaultspark.plans.checks import all_checks
 from vaultspark.plans.model import (
     COMIC,
@@ -358,6 +359,12 @@ def quality_report_after_replay(spark: SparkSession, base: str) -> DataFrame:
     return replay.report({t: wh.read(t) for t in STORED_TABLES})
 
 
+def quality_report_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """The 102 checks right after every load run, to see in which run failures such as orphans first appear."""
+    bf = backfill(_feed(spark, base), _runs(spark, base), folder=new_workspace(spark, "replay-parts"))
+    return checks_by_run(row_histories(bf), all_checks(), bf.runs)
+
+
 def load_changes_by_run(spark: SparkSession, base: str) -> DataFrame:
     """Rows that each run's load inserts and updates in every stored table."""
     return changes_by_run(_backfilled(spark, base))
