@@ -15,7 +15,7 @@ from vaultspark.operators.layout import along_curve
 from vaultspark.operators.quality import Check, quality_report_by_run
 from vaultspark.plans import queries as Q
 from vaultspark.plans.backfill import backfill
-from vaultspark.plans.model import FACT_KEY, FACT_LAYOUT, PRIMARY_KEYS, STORED_TABLES
+from vaultspark.plans.model import FACT, FACT_KEY, FACT_LAYOUT, PRIMARY_KEYS, STORED_TABLES
 from vaultspark.plans.replay import report, run_ids
 from vaultspark.session import new_workspace
 from vaultspark.sources.feed import read_table
@@ -60,6 +60,8 @@ def test_checks_by_run_equal_the_report_after_each_run(spark, tables, request):
         by_run.setdefault(r["run_id"], {})[tuple(r)[1:4]] = tuple(r)[4:]
     ids = run_ids(runs)
     assert sorted(by_run) == ids and {len(found) for found in by_run.values()} == {102}
+    fact_keys = [found[c] for found in by_run.values() for c in found if c[0] == FACT and c[2] == "relationships"]
+    assert set(fact_keys) == {(0, "pass")}  # a key that its hub lacks is NULL
     for run in (ids[0], ids[len(ids) // 2], ids[-1]):
         expected = report(backfill(feed, runs, run, new_workspace(spark, "state")).tables).collect()
         assert by_run[run] == {tuple(r)[:3]: tuple(r)[3:] for r in expected}

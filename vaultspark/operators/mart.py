@@ -36,12 +36,17 @@ def newest_pair(link: DataFrame, near_key: str, far_key: str, natural: DataFrame
     ``natural_col``.  The newest pair has the greatest load time, NULL
     counting as newest; ties go to the greatest natural key.  Pairs are chosen
     by their times alone, so natural keys, which may be long texts, are fetched
-    only for the newest pairs.
+    only for the newest pairs.  If ``natural`` has a column ``_known``, a chosen key
+    for which it is false becomes NULL.
     """
     time = F.struct(F.col("load_ts").isNull(), F.col("load_ts"))
     newest = link.groupBy(near_key).agg(F.max(time).alias("_newest"))
     chosen = link.join(newest, near_key).where(time.eqNullSafe(F.col("_newest"))).select(near_key, far_key)
-    return chosen.join(natural, far_key, "left").groupBy(near_key).agg(F.max(natural_col).alias(out_col))
+    found = chosen.join(natural, far_key, "left").groupBy(near_key)
+    if "_known" not in natural.columns:
+        return found.agg(F.max(natural_col).alias(out_col))
+    best = found.agg(F.max(F.struct(natural_col, "_known")).alias("_best"))
+    return best.select(near_key, F.when(F.col("_best._known"), F.col("_best")[natural_col]).alias(out_col))
 
 
 def all_pairs(link: DataFrame, near_key: str, far_key: str, natural: DataFrame,

@@ -191,13 +191,21 @@ def _as_of(hub_final: DataFrame, versions: DataFrame, e: Entity, cols: Sequence[
     return joined.groupBy(e.key).agg(best.alias("_v")).select(e.key, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
-def _newest_pair_as_of(comics: DataFrame, ins: DataFrame, lk: Link, out: str) -> DataFrame:
-    """Per comic, the far key of its newest link pair among those inserted by its last run."""
+def _newest_pair_as_of(comics: DataFrame, ins: DataFrame, hub_ins: DataFrame, lk: Link, out: str) -> DataFrame:
+    """Per comic, the far key of its newest link pair among those inserted by its last run; NULL if its hub lacked it then."""
     far = lk.far.key
     pairs = ins.select(F.col(COMIC.key), F.col(RUN).alias("_ins"), F.col("_c"), F.col(far).alias("_far"))
     joined = comics.select(COMIC.key, "_last").join(pairs, on=COMIC.key).where(F.col("_ins") <= F.col("_last"))
     best = F.max(F.struct(F.col("_c"), F.col("_far")))
-    return joined.groupBy(COMIC.key).agg(best.alias("_b")).select(COMIC.key, F.col("_b._far").alias(out))
+    chosen = joined.groupBy(COMIC.key, "_last").agg(best.alias("_b")).select(COMIC.key, "_last", F.col("_b._far").alias(out))
+    return _if_in_hub(chosen, hub_ins, far, out, "_last").drop("_last")
+
+
+def _if_in_hub(rows: DataFrame, hub_ins: DataFrame, key: str, column: str, run: str) -> DataFrame:
+    """The rows with NULL for each far key that its hub did not have yet at the row's run."""
+    hub = hub_ins.groupBy(F.col(key).alias("_hub_key")).agg(F.min(RUN).alias("_since"))
+    return (rows.join(hub, F.col(column) == F.col("_hub_key"), "left")
+            .withColumn(column, F.when(F.col("_since") <= F.col(run), F.col(column))).drop("_hub_key", "_since"))
 
 
 def _far_column(lk: Link, col: str) -> Column:
@@ -294,7 +302,7 @@ def backfill(feed: DataFrame, runs: DataFrame, through: int | None = None, folde
     comics = hub_final[COMIC.hub]
     out = comics.join(_as_of(comics, versions[COMIC.sat], COMIC, ["safe_title"]), on=COMIC.key, how="left")
     for lk in LINKS_ALL:
-        out = out.join(_newest_pair_as_of(comics, link_ins[lk.name], lk, f"_{lk.fact_col}"),
+        out = out.join(_newest_pair_as_of(comics, link_ins[lk.name], hub_ins[lk.far.hub], lk, f"_{lk.fact_col}"),
                        on=COMIC.key, how="left")
     tables[FACT] = out.withColumnRenamed("load_ts", "_c").select(*_fact_columns())
     arrivals[FACT] = comics.select(F.col("_first").alias(RUN))
@@ -360,6 +368,7 @@ def fact_changes(bf: Backfill) -> DataFrame:
         runs = written.select(COMIC.key, RUN, F.lit(True).alias("_own")).unionByName(pairs, allowMissingColumns=True)
         newest = (runs.groupBy(COMIC.key, RUN).agg(F.max("_own").alias("_own"), F.max("_pair").alias("_pair"))
                   .select(COMIC.key, RUN, "_own", F.max("_pair").over(upto)["_far"].alias(f"_{lk.fact_col}")).where("_own").drop("_own"))
+        newest = _if_in_hub(newest, bf.insertions[lk.far.hub], lk.far.key, f"_{lk.fact_col}", RUN)
         out = out.join(newest, [COMIC.key, RUN], "left")
     before = F.lag(RUN).over(Window.partitionBy(COMIC.key).orderBy(RUN))
     return out.select(F.col(RUN).alias("run_id"), F.when(before.isNull(), "insert").otherwise("update").alias("change_kind"), *_fact_columns())

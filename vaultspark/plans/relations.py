@@ -107,19 +107,23 @@ def _measures(comic_id):
     ]
 
 
-def fact(hub_rows: DataFrame, sats: Mapping[str, DataFrame], links: Mapping[str, DataFrame]) -> DataFrame:
+def fact(hub_rows: DataFrame, sats: Mapping[str, DataFrame], links: Mapping[str, DataFrame],
+         hubs: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Fact rows for the given hub_comic rows.
 
     Each comic gets its newest pair of every link (NULL without one), the
     letter cost of its open version's safe title and the hash-derived views
     and score.  All joins are on the comic hash key, so they share one
-    partitioning.
+    partitioning.  After incremental loads a hub may lack a key that late rows brought, and so does its
+    dimension: with ``hubs`` such a key is NULL.  After a full load hubs are complete and not needed here.
     """
     sat_open = current_versions(sats[COMIC.sat], COMIC.meta.valid_to).select(
         COMIC.hub_hash, "comic_safe_title_txt")
     out = hub_rows.select(COMIC.hub_hash, "comic_nr", "load_ts").join(sat_open, COMIC.hub_hash, "left")
     for lk in LINKS_ALL:
         nk = natural_keys(sats[lk.far.sat], lk.far)
+        if hubs is not None:
+            nk = nk.join(hubs[lk.far.hub].select(lk.far.hub_hash, F.lit(True).alias("_known")), lk.far.hub_hash, "left")
         newest = newest_pair(links[lk.name], COMIC.hub_hash, lk.far.hub_hash, nk, "_nk", f"_{lk.fact_col}")
         out = out.join(newest, COMIC.hub_hash, "left")
     comic_id = F.col("comic_nr")

@@ -227,7 +227,7 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
             return R.dimension(hub_rows, vault[_DIMENSION[name].entity.sat], _DIMENSION[name])
         if not full_refresh:
             links = {n: link.join(hub_rows.select(COMIC.hub_hash), COMIC.hub_hash, "left_semi") for n, link in links.items()}
-        return R.fact(hub_rows, {e.sat: vault[e.sat] for e in ENTITIES}, links)
+        return R.fact(hub_rows, {e.sat: vault[e.sat] for e in ENTITIES}, links, None if full_refresh else vault)
 
     hub_of = {**{d.name: d.entity.hub for d in DIMENSIONS}, FACT: COMIC.hub}
     wave = {name: lambda name=name, hub=hub: mart_rows(name, hub) for name, hub in hub_of.items()
