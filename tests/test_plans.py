@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
+from vaultspark.operators.quality import Check, quality_report_by_run
 from vaultspark.plans import relations as R
-from vaultspark.plans.model import COMIC
+from vaultspark.plans.backfill import backfill
+from vaultspark.plans.model import COMIC, DIM_COMIC
+from vaultspark.plans.replay import changed_rows, compare_states
+from vaultspark.session import new_workspace
 from vaultspark.sources.feed import read_table
 
 
@@ -27,3 +33,9 @@ def test_newest_row_per_key_needs_no_window(spark, sample, capsys):
     text = plan_text(staged, capsys)
     assert "Window" not in text
     assert "partial_max" in text
+
+
+def test_replayed_comic_tables_are_written_without_another_shuffle(spark, sample, capsys):
+    feed, runs = read_table(spark, sample, "comic_feed"), read_table(spark, sample, "load_runs")
+    tables = backfill(feed, runs, folder=new_workspace(spark, "test-plans")).tables
+    assert all("Exchange" not in plan_text(tables[name], capsys) for name in (COMIC.sat, DIM_COMIC.name))

@@ -72,7 +72,7 @@ def clustered_write(df: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
     data.
     """
     out = df.sortWithinPartitions(*keys) if keys else df
-    out.write.mode("errorifexists").parquet(path)
+    out.write.mode("errorifexists").parquet(path, compression="zstd")
 
 
 def _side_by_side(work, items: Iterable) -> list:
@@ -197,12 +197,14 @@ class Warehouse:
     def _checked(self, name: str, path: str, whole: bool) -> Written:
         """What a written folder holds: rows, those with a NULL key, keys that occur again, and the greatest load time."""
         schema, keys = self.schemas[name], self.keys[name]
+        rows = self.spark.read.schema(schema).parquet(path)
         mark = F.max("load_ts") if "load_ts" in schema.names else F.lit(None).cast("timestamp_ntz")
-        per_key = self.spark.read.schema(schema).parquet(path).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), mark.alias("_ts"))
         missing = F.array_contains(F.array(*[F.col(k).isNull() for k in keys]), True)
-        found = per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)), F.coalesce(F.sum(F.when(missing, F.col("_n"))), F.lit(0)),
-                            F.count(F.when(~missing & (F.col("_n") > 1), 1)), F.max("_ts")).first()
-        return Written(name, path, whole, *found)
+        # Equal keys have equal hashes, which are shorter to send; only where some hash repeats, the keys themselves are counted.
+        hashes = rows.where(~missing).groupBy(F.xxhash64(*keys)).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        found = rows.agg(F.count(F.lit(1)), F.count_if(missing), mark).crossJoin(hashes.agg(F.count(F.lit(1)))).first()
+        repeated = rows.where(~missing).groupBy(*keys).count().where("count > 1").count() if found[3] else 0
+        return Written(name, path, whole, found[0], found[1], repeated, found[2])
 
     def publish(self, written: Iterable[Written]) -> None:
         """Let readers see written rows.  Refused ones, with NULL or repeated keys, leave their table as it was."""
