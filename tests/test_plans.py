@@ -39,3 +39,13 @@ def test_replayed_comic_tables_are_written_without_another_shuffle(spark, sample
     feed, runs = read_table(spark, sample, "comic_feed"), read_table(spark, sample, "load_runs")
     tables = backfill(feed, runs, folder=new_workspace(spark, "test-plans")).tables
     assert all("Exchange" not in plan_text(tables[name], capsys) for name in (COMIC.sat, DIM_COMIC.name))
+
+
+def shuffled_columns(text: str) -> str:
+    return " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]", text))
+
+
+def test_changed_rows_sends_no_texts(spark, capsys):
+    rows = spark.createDataFrame([(1, "a")], "k int, long_text string")
+    columns = shuffled_columns(plan_text(changed_rows(rows, rows), capsys))
+    assert columns and "long_text" not in columns

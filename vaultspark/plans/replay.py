@@ -8,9 +8,9 @@ continue from that stored state with the ordinary load job.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultspark.operators.combine import union_all
@@ -109,14 +109,21 @@ def title_as_of(sat_comic: DataFrame, moment: dt.datetime = DEFAULT_MOMENT) -> D
         COMIC.hub_hash, "comic_safe_title_txt", m.valid_from)
 
 
+def hashes(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes, ``_h1`` and ``_h2``, which stand for these columns where only equality counts; NULLs in different columns differ."""
+    values = [*map(F.col, columns), *[F.col(c).isNull() for c in columns]]
+    return [F.xxhash64(*values).alias("_h1"), F.xxhash64(F.lit(1), *values).alias("_h2")]
+
+
 def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row, ``changed_rows``: rows present in only one of two tables, as multisets.
 
     Old rows count +1 and new rows -1 per distinct row; the absolute sums
-    add up to |old - new| + |new - old| in one aggregation.
+    add up to |old - new| + |new - old| in one aggregation, to which rows send only their hashes.
     """
-    tagged = old.select("*", F.lit(1).alias("_side")).unionByName(new.select("*", F.lit(-1).alias("_side")))
-    per_row = tagged.groupBy(*old.columns).agg(F.sum("_side").alias("_d"))
+    row = hashes(old.columns)
+    tagged = old.select(*row, F.lit(1).alias("_side")).unionAll(new.select(*row, F.lit(-1)))
+    per_row = tagged.groupBy("_h1", "_h2").agg(F.sum("_side").alias("_d"))
     return per_row.agg(F.coalesce(F.sum(F.abs("_d")), F.lit(0)).cast("bigint").alias("changed_rows"))
 
 
@@ -187,7 +194,7 @@ def withdraw_failed_runs(wh: Warehouse, feed: DataFrame, runs: DataFrame) -> Dat
     ones are dropped.  The warehouse is then brought to the state that the rest leaves behind.
     """
     spark, table = wh.spark, f"`{wh.database}`.`raw_feed`"
-    feed.select(*[c for c in feed.columns if c != "run_id"], "run_id").repartition("run_id").write.partitionBy("run_id").saveAsTable(table)
+    feed.select(*[c for c in feed.columns if c != "run_id"], "run_id").repartition("run_id").write.partitionBy("run_id").option("compression", "zstd").saveAsTable(table)
     landed = {r["run_id"] for r in feed.select("run_id").distinct().collect()}  # one row per run
     failed = sorted(landed.intersection(r["run_id"] for r in runs.where("state = 'failed'").select("run_id").collect()))
     before, counts = {t: wh.loads(t) for t in STORED_TABLES}, wh.row_counts(STORED_TABLES)
