@@ -49,3 +49,12 @@ def test_changed_rows_sends_no_texts(spark, capsys):
     rows = spark.createDataFrame([(1, "a")], "k int, long_text string")
     columns = shuffled_columns(plan_text(changed_rows(rows, rows), capsys))
     assert columns and "long_text" not in columns
+
+
+def test_compared_states_send_no_texts(spark, capsys):
+    left = spark.createDataFrame([(1, "a", None), (2, "b", "b"), (3, "c", "c")], "k int, long_text string, other string")
+    right = spark.createDataFrame([(1, None, "a"), (2, "b", "b"), (4, "c", "c"), (5, "c", "c")], left.schema)
+    found = compare_states({"t": left}, {"t": right}, {"t": "k"})
+    columns = shuffled_columns(plan_text(found, capsys))
+    assert columns and "long_text" not in columns
+    assert tuple(found.first()) == ("t", 1, 1, 1, 2)

@@ -130,15 +130,14 @@ def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
 def compare_states(left: Mapping[str, DataFrame], right: Mapping[str, DataFrame], keys: Mapping[str, str]) -> DataFrame:
     """Per table, how many keys two states have in common with equal rows, with different rows, and alone.
 
-    Equal rows of both states meet first, so each key is left with one or two rows.
+    A key has at most one row in each state.  Rows send only hashes of their key and content; the exclusive or of equal contents is 0.
     """
     parts = []
     for t, key in keys.items():
-        columns = left[t].columns
+        columns = [*hashes([key]), hashes(left[t].columns)[0].alias("_row")]
         rows = left[t].select(*columns, F.lit(1).alias("_in")).unionAll(right[t].select(*columns, F.lit(2)))
-        distinct = rows.groupBy(*columns).agg(F.sum("_in").alias("_in"))
-        per_key = distinct.groupBy(key).agg(F.sum("_in").alias("_in"), F.count(F.lit(1)).alias("_n"))
-        kinds = {"equal_rows": "_in = 3 and _n = 1", "different_rows": "_n = 2", "replay_only_rows": "_in = 1", "full_only_rows": "_in = 2"}
+        per_key = rows.groupBy("_h1", "_h2").agg(F.sum("_in").alias("_in"), (F.bit_xor("_row") == 0).alias("_same"))
+        kinds = {"equal_rows": "_in = 3 and _same", "different_rows": "_in = 3 and not _same", "replay_only_rows": "_in = 1", "full_only_rows": "_in = 2"}
         parts.append(per_key.agg(*[F.count_if(F.expr(kind)).alias(name) for name, kind in kinds.items()])
                      .select(F.lit(t).alias("table_nm"), *kinds))
     return union_all(parts)
