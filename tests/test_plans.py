@@ -58,3 +58,10 @@ def test_compared_states_send_no_texts(spark, capsys):
     columns = shuffled_columns(plan_text(found, capsys))
     assert columns and "long_text" not in columns
     assert tuple(found.first()) == ("t", 1, 1, 1, 2)
+
+
+def test_checks_by_run_shuffle_values_twice(spark, capsys):
+    rows = spark.createDataFrame([("a", 1, None)], "k string, _from bigint, _until bigint")
+    runs = spark.createDataFrame([(1,)], "run_id bigint")
+    text = plan_text(quality_report_by_run({"t": rows}, [Check("t", "k", "unique")], runs), capsys)
+    assert len(re.findall(r"hashpartitioning\([^\n]*value#", text)) == 2

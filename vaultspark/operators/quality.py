@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultspark.operators.combine import union_all
@@ -80,14 +80,18 @@ class Check:
     where: str = ""  # optional SQL filter: the check applies to these rows only
 
 
-def _value_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check], by: str | None = None, weight: str | None = None
-                  ) -> tuple[DataFrame, dict[tuple[str, str, str], int]]:
-    """How often each value of each checked column occurs (probe, value, n), and the number of each (table, column, filter).
+def _digest(value: Column) -> Column:
+    """16 bytes that stand for a text where only equality counts."""
+    return F.unhex(F.md5(value))
 
-    Every table is read once: a row gives one value per column, and equal ones are
-    counted before they are shuffled.  A column that is only checked for NULLs
-    keeps no other value apart, so long texts are not carried along.  With ``by`` values are counted
-    apart for each value of that column, and with ``weight`` rows count as much as it says.
+
+def _checked_values(tables: Mapping[str, DataFrame], checks: Sequence[Check], carry: Sequence[str] = (), digests: bool = True
+                    ) -> tuple[DataFrame, dict[tuple[str, str, str], int]]:
+    """The values of all checked columns (probe, value), and the number of each (table, column, filter).
+
+    Every table is read once: a row gives one value per column.  A column that is only checked for NULLs
+    keeps no other value apart, so long texts are not carried along.  With ``digests``
+    short digests take the place of the values.  The columns ``carry`` go along with each value.
     """
     probes: dict[tuple[str, str, str], int] = {}
     by_value: set[int] = set()
@@ -102,17 +106,22 @@ def _value_counts(tables: Mapping[str, DataFrame], checks: Sequence[Check], by:
         values = []
         for (name, column, where), number in probes.items():
             if name == table:
-                value = F.col(column).cast("string") if number in by_value else F.when(F.col(column).isNotNull(), "")
+                text = F.col(column).cast("string") if number in by_value else F.when(F.col(column).isNotNull(), "")
+                value = _digest(text) if digests else text
                 values.append(F.struct(F.lit(number).alias("probe"), (F.when(F.expr(where), value) if where else value).alias("value")))
-        parts.append(tables[table].select(*filter(None, (by, weight)), F.inline(F.array(*values))))
-    n = F.sum(weight) if weight else F.count(F.lit(1))
-    return union_all(parts).groupBy(*filter(None, (by, "probe", "value"))).agg(n.alias("n")), probes
+        parts.append(tables[table].select(*carry, F.inline(F.array(*values))))
+    return union_all(parts), probes
+
 
+def _accepted(check: Check, digests: bool) -> Column:
+    """True for the values that a check accepts."""
+    return F.col("value").isin([_digest(F.lit(str(v))) if digests else F.lit(str(v)) for v in check.values])
 
-def _failing(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """The failing values of all checks: number of the check, value (NULL for missing ones) and its rows."""
-    counts, probes = _value_counts(tables, checks)
-    spark = counts.sparkSession
+
+def _failing(tables: Mapping[str, DataFrame], checks: Sequence[Check], digests: bool = True) -> DataFrame:
+    """The failing values of all checks: number of the check, value or its digest (NULL for missing ones) and its rows."""
+    values, probes = _checked_values(tables, checks, digests=digests)
+    counts, spark = values.groupBy("probe", "value").agg(F.count(F.lit(1)).alias("n")), values.sparkSession
     accepted = F.lit(True)
     single, related = [], []
     for i, c in enumerate(checks):
@@ -124,13 +133,14 @@ def _failing(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFr
         else:
             raise ValueError(f"unknown check {c.kind}")
         if c.kind == "accepted_values":
-            accepted = accepted & ((F.col("check") != i) | F.col("value").isin([str(v) for v in c.values]))
+            accepted = accepted & ((F.col("check") != i) | _accepted(c, digests))
     failing = F.when(F.col("kind") == "not_null", F.col("value").isNull()).otherwise(
         F.col("value").isNotNull() & F.when(F.col("kind") == "unique", F.col("n") > 1).otherwise(~accepted))
     found = counts.join(F.broadcast(spark.createDataFrame(single, "probe int, check int, kind string")), "probe").where(failing).select("check", "value", "n")
     if related:
         # A value's child rows and its parent meet under the number of the check.
-        sides = counts.where("value is not null").join(F.broadcast(spark.createDataFrame(related, "probe int, check int, parent boolean")), "probe")
+        # Asking for a count of known values keeps the filter behind the count, which both uses then share.
+        sides = counts.where(F.when(F.col("value").isNotNull(), F.col("n")) > 0).join(F.broadcast(spark.createDataFrame(related, "probe int, check int, parent boolean")), "probe")
         lonely = sides.groupBy("check", "value").agg(F.max("parent").alias("parent"), F.sum("n").alias("n")).where("not parent")
         found = found.unionAll(lonely.select("check", "value", "n"))
     return found
@@ -168,22 +178,23 @@ def quality_report_by_run(histories: Mapping[str, DataFrame], checks: Sequence[C
         change = F.array(F.struct(F.col("_from").alias("run_id"), F.lit(1).alias("_change")), gone)
         return rows.select("*", F.inline(change)).where("run_id is not null")
 
-    counts, probes = _value_counts({t: changes(rows) for t, rows in histories.items()}, checks, "run_id", "_change")
-    spark = counts.sparkSession
+    values, probes = _checked_values({t: changes(rows) for t, rows in histories.items()}, checks, ["run_id", "_change"])
+    spark = values.sparkSession
     accepted, sides = F.lit(False), []
     for i, c in enumerate(checks):
         sides.append((probes[c.table, c.column, c.where], i, c.kind, False))
         if c.kind == "relationships":
             sides.append((probes[c.parent, c.parent_field, ""], i, c.kind, True))
         if c.kind == "accepted_values":
-            accepted = accepted | ((F.col("check") == i) & F.col("value").isin([str(v) for v in c.values]))
+            accepted = accepted | ((F.col("check") == i) & _accepted(c, True))
     sides = F.broadcast(spark.createDataFrame(sides, "probe int, check int, kind string, parent boolean"))
-    per_run = (counts.join(sides, "probe").where((F.col("value").isNull() == (F.col("kind") == "not_null")) & ~F.coalesce(accepted, F.lit(False)))
-               .groupBy("check", "kind", "value", "run_id")
-               .agg(F.sum(F.when(F.col("parent"), 0).otherwise(F.col("n"))).alias("n"), F.sum(F.when(F.col("parent"), F.col("n")).otherwise(0)).alias("parents")))
+    per_run = (values.join(sides, "probe").where((F.col("value").isNull() == (F.col("kind") == "not_null")) & ~F.coalesce(accepted, F.lit(False)))
+               .groupBy("check", "value", "run_id")
+               .agg(F.sum(F.when(F.col("parent"), 0).otherwise(F.col("_change"))).alias("n"), F.sum(F.when(F.col("parent"), F.col("_change")).otherwise(0)).alias("parents")))
     order = Window.partitionBy("check", "value").orderBy("run_id")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    held = per_run.select("check", "kind", "value", "run_id", F.sum("n").over(upto).alias("n"), F.sum("parents").over(upto).alias("parents"))
+    kind = F.array(*[F.lit(c.kind) for c in checks])[F.col("check")].alias("kind")
+    held = per_run.select("check", kind, "value", "run_id", F.sum("n").over(upto).alias("n"), F.sum("parents").over(upto).alias("parents"))
     failures = (F.when(F.col("kind") == "not_null", F.col("n")).when(F.col("kind") == "unique", (F.col("n") > 1).cast("bigint"))
                 .when(F.col("kind") == "accepted_values", (F.col("n") > 0).cast("bigint")).when(F.col("parents") == 0, F.col("n")).otherwise(0))
     failing = held.withColumn("failures", failures).select(
@@ -201,7 +212,7 @@ def failing_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
 
     Repeated, unaccepted and parentless values have one row each, NULLs one row per check.
     """
-    failing = _failing(tables, checks)
+    failing = _failing(tables, checks, digests=False)
     return failing.join(_named(failing.sparkSession, checks), "check").select(
         "table_nm", "column_nm", "check_nm", F.col("value").alias("failed_value"), F.col("n").alias("row_count"))
 
