@@ -187,6 +187,15 @@ def test_reload_writes_nothing(spark, feed, runs_df):
     assert {n: wh.loads(n) for n in STORED_TABLES} == before
 
 
+def test_replayed_satellites_are_written_once(spark, feed, runs_df, replayed):
+    bf = backfill(feed, runs_df, folder=new_workspace(spark, "test-parts"))
+    wh = write_backfill(open_warehouse(spark, new_workspace(spark, "test-once")), bf, 3)
+    for name in ("sat_comic", "sat_dates", "sat_images"):
+        got = wh.read(name)
+        assert got.inputFiles() and all(bf.stored[name] in file for file in got.inputFiles())
+        assert sorted(map(str, got.collect())) == sorted(map(str, replayed[name].select(*got.columns).collect()))
+
+
 def test_run_writes_only_what_it_changes(spark, feed):
     wh = open_warehouse(spark, new_workspace(spark, "test-changes"))
     load_runs_in_order(wh, feed, [1])

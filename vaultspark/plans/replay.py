@@ -40,8 +40,9 @@ def run_ids(runs: DataFrame) -> list[int]:
 
 
 def write_backfill(wh: Warehouse, bf: Backfill, run_id: int | None) -> Warehouse:
-    """Store the backfilled tables as the state after ``run_id``."""
-    wh.publish(wh.write({name: bf.tables[name] for name in STORED_TABLES}, whole=True).values())
+    """Store the backfilled tables as the state after ``run_id``; those whose rows are in files of their own are taken over."""
+    written = wh.write({name: bf.tables[name] for name in STORED_TABLES if name not in bf.stored}, whole=True)
+    wh.publish([*written.values(), *wh.take_over(bf.stored).values()])
     wh.finish(run_id, "backfill")
     return wh
 

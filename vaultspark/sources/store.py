@@ -194,6 +194,13 @@ class Warehouse:
 
         return {w.table: w for w in _side_by_side(one, tables)}
 
+    def take_over(self, folders: Mapping[str, str]) -> dict[str, Written]:
+        """Check the keys of tables whose entire content is in Parquet files already, which then serve as their load.
+
+        The files stay where they are, and may have further columns, which readers of the table don't see.
+        """
+        return {w.table: w for w in _side_by_side(lambda name: self._checked(name, folders[name], True), folders)}
+
     def _checked(self, name: str, path: str, whole: bool) -> Written:
         """What a written folder holds: rows, those with a NULL key, keys that occur again, and the greatest load time."""
         schema, keys = self.schemas[name], self.keys[name]
