@@ -196,6 +196,12 @@ def test_replayed_satellites_are_written_once(spark, feed, runs_df, replayed):
         assert sorted(map(str, got.collect())) == sorted(map(str, replayed[name].select(*got.columns).collect()))
 
 
+def test_reload_leaves_satellites_without_newer_rows_alone(spark, feed, runs_df):
+    wh = open_warehouse(spark, new_workspace(spark, "test-same-rows"))
+    write_backfill(wh, backfill(feed, runs_df), 3)
+    assert not [name for name in load(wh, feed, run_id=3).written if name.startswith("sat_")]
+
+
 def test_run_writes_only_what_it_changes(spark, feed):
     wh = open_warehouse(spark, new_workspace(spark, "test-changes"))
     load_runs_in_order(wh, feed, [1])

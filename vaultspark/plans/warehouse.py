@@ -134,11 +134,10 @@ def _null_time_keys(prepared_history: DataFrame, usable, keys: list[str]) -> Dat
 
 
 def _changed_keys(rows: DataFrame, history: DataFrame, e: Entity) -> DataFrame:
-    """Rows of the keys of ``e`` whose newest load time would open a version; payloads are read for these only."""
+    """The keys of ``e`` whose newest load time would open a version; only keys and times are read."""
     newest = rows.where(e.usable()).groupBy(e.key).agg(last_seen("load_ts").alias("_ts")).withColumn("_hash", e.hub_hash_expr())
     current = current_versions(history, e.meta.valid_to).select(F.col(e.hub_hash).alias("_hash"), F.col(e.meta.valid_from).alias("_from"), F.lit(1).alias("_open"))
-    changed = newest.join(current, "_hash", "left").where(F.col("_open").isNull() | (F.col("_ts") > F.col("_from")))
-    return rows.join(changed.select(e.key), e.key, "left_semi")
+    return newest.join(current, "_hash", "left").where(F.col("_open").isNull() | (F.col("_ts") > F.col("_from"))).select(e.key)
 
 
 def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refresh: bool = False,
@@ -188,9 +187,13 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
         if not wh.exists(e.sat):
             return R.satellite_first(R.stage(rows, e), e)
         current = wh.read(e.sat)
-        new = without_null_times(e.usable(), [e.key]) if by_batch else _changed_keys(rows, current, e)
+        new = without_null_times(e.usable(), [e.key]) if by_batch else rows.join(_changed_keys(rows, current, e), e.key, "left_semi")
         return scd2_changes(current, R.stage(new, e), e.hub_hash, e.meta)
 
+    def may_open_versions(e: Entity) -> bool:
+        """False if no key has a newer row: then neither payloads nor the satellite's rows need to meet."""
+        return by_batch or not wh.exists(e.sat) or not _changed_keys(rows, wh.read(e.sat), e).isEmpty()
+
     # Wave 1: hubs, links and satellites, which depend only on the feed and themselves.
     wave: dict[str, Callable[[], DataFrame]] = {}
     if full_refresh:
@@ -202,7 +205,7 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
         null_times = by_batch and not past.where(F.col("load_ts").isNull()).isEmpty()
         wave = {table[0]: lambda table=table: newer_rows(*table) for table in keyed
                 if newest[table[0]] is not None and newest[table[0]] > wh.hwm(table[0])}
-        wave |= {e.sat: lambda e=e: new_versions(e) for e in ENTITIES if newest[e.sat]}
+        wave |= {e.sat: lambda e=e: new_versions(e) for e in ENTITIES if newest[e.sat] and may_open_versions(e)}
     _write_wave(wh, wave, full_refresh, result, stop)
 
     failed: set[str] = set()
