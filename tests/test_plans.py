@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from vaultspark.operators.quality import Check, quality_report_by_run
+from vaultspark.operators.quality import Check, quality_report, quality_report_by_run
 from vaultspark.plans import relations as R
 from vaultspark.plans.backfill import backfill
 from vaultspark.plans.model import COMIC, DIM_COMIC
@@ -65,3 +65,10 @@ def test_checks_by_run_shuffle_values_twice(spark, capsys):
     runs = spark.createDataFrame([(1,)], "run_id bigint")
     text = plan_text(quality_report_by_run({"t": rows}, [Check("t", "k", "unique")], runs), capsys)
     assert len(re.findall(r"hashpartitioning\([^\n]*value#", text)) == 2
+
+
+def test_checks_shuffle_values_once(spark, capsys):
+    rows = spark.createDataFrame([("a",)], "k string")
+    checks = [Check("t", "k", "unique"), Check("t", "k", "relationships", parent="p", parent_field="k")]
+    text = plan_text(quality_report({"t": rows, "p": rows}, checks), capsys)
+    assert len(re.findall(r"hashpartitioning\([^\n]*value#", text)) == 1

@@ -81,8 +81,8 @@ class Check:
 
 
 def _digest(value: Column) -> Column:
-    """16 bytes that stand for a text where only equality counts."""
-    return F.unhex(F.md5(value))
+    """12 bytes that stand for a text where only equality counts."""
+    return F.substring(F.unhex(F.md5(value)), 1, 12)
 
 
 def _checked_values(tables: Mapping[str, DataFrame], checks: Sequence[Check], carry: Sequence[str] = (), digests: bool = True
@@ -119,31 +119,36 @@ def _accepted(check: Check, digests: bool) -> Column:
 
 
 def _failing(tables: Mapping[str, DataFrame], checks: Sequence[Check], digests: bool = True) -> DataFrame:
-    """The failing values of all checks: number of the check, value or its digest (NULL for missing ones) and its rows."""
+    """The failing values of all checks: number of the check, value or its digest (NULL for missing ones) and its rows.
+
+    Columns that refer to each other form a family, whose values are counted side by side, so that a
+    value's child rows and its parents meet in the count itself.
+    """
     values, probes = _checked_values(tables, checks, digests=digests)
-    counts, spark = values.groupBy("probe", "value").agg(F.count(F.lit(1)).alias("n")), values.sparkSession
-    accepted = F.lit(True)
-    single, related = [], []
-    for i, c in enumerate(checks):
-        own = probes[c.table, c.column, c.where]
+    family = list(range(len(probes)))
+    for c in checks:
         if c.kind == "relationships":
-            related += [(own, i, False), (probes[c.parent, c.parent_field, ""], i, True)]
-        elif c.kind in ("unique", "not_null", "accepted_values"):
-            single.append((own, i, c.kind))
-        else:
+            old, new = family[probes[c.table, c.column, c.where]], family[probes[c.parent, c.parent_field, ""]]
+            family = [new if f == old else f for f in family]
+        elif c.kind not in ("unique", "not_null", "accepted_values"):
             raise ValueError(f"unknown check {c.kind}")
+    place = [family[:i].count(f) for i, f in enumerate(family)]
+    of_probe = {name: F.array(*map(F.lit, numbers))[F.col("probe")] for name, numbers in (("family", family), ("place", place))}
+    counts = values.select("value", *[number.alias(name) for name, number in of_probe.items()]).groupBy("family", "value").agg(
+        *[F.count_if(F.col("place") == i).alias(f"_n{i}") for i in range(max(place) + 1)])
+    rows, accepted = [], F.lit(True)
+    for i, c in enumerate(checks):
+        own = probes[c.table, c.column, c.where]
+        parent = place[probes[c.parent, c.parent_field, ""]] if c.kind == "relationships" else None
+        rows.append((family[own], i, c.kind, place[own], parent))
         if c.kind == "accepted_values":
             accepted = accepted & ((F.col("check") != i) | _accepted(c, digests))
-    failing = F.when(F.col("kind") == "not_null", F.col("value").isNull()).otherwise(
-        F.col("value").isNotNull() & F.when(F.col("kind") == "unique", F.col("n") > 1).otherwise(~accepted))
-    found = counts.join(F.broadcast(spark.createDataFrame(single, "probe int, check int, kind string")), "probe").where(failing).select("check", "value", "n")
-    if related:
-        # A value's child rows and its parent meet under the number of the check.
-        # Asking for a count of known values keeps the filter behind the count, which both uses then share.
-        sides = counts.where(F.when(F.col("value").isNotNull(), F.col("n")) > 0).join(F.broadcast(spark.createDataFrame(related, "probe int, check int, parent boolean")), "probe")
-        lonely = sides.groupBy("check", "value").agg(F.max("parent").alias("parent"), F.sum("n").alias("n")).where("not parent")
-        found = found.unionAll(lonely.select("check", "value", "n"))
-    return found
+    own_checks = F.broadcast(values.sparkSession.createDataFrame(rows, "family int, check int, kind string, own int, parent int"))
+    n = F.array(*[f"_n{i}" for i in range(max(place) + 1)])
+    failing = F.when(F.col("kind") == "not_null", F.col("value").isNull()).otherwise(F.col("value").isNotNull() & (
+        F.when(F.col("kind") == "unique", F.col("n") > 1).when(F.col("kind") == "relationships", F.col("parents") == 0).otherwise(~accepted)))
+    return (counts.join(own_checks, "family").select("check", "kind", "value", n[F.col("own")].alias("n"), n[F.col("parent")].alias("parents"))
+            .where((F.col("n") > 0) & failing).select("check", "value", "n"))
 
 
 def _named(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
