@@ -8,6 +8,7 @@ from vaultspark.operators.quality import (
     check_not_null,
     check_relationship,
     check_unique,
+    failing_values,
     key_checks,
     quality_report,
 )
@@ -57,3 +58,13 @@ def test_relationship_failures_count_rows_not_keys(spark):
     check = Check("c", "k", "relationships", parent="p", parent_field="k")
     assert quality_report({"c": child, "p": parent}, [check]).first()["failures"] == 4
     assert quality_report({"c": child.where("k = 'a'"), "p": parent}, [check]).first()["failures"] == 0
+
+
+def test_failing_values_are_given_as_they_are(spark):
+    texts = ["", "x", "é ", "0123456789abcdef0123456789abcdef", "0123456789ABCDEF0123456789ABCDEF", "0123456789abcdef0123456789abcdef\n"]
+    child = spark.createDataFrame([(t,) for t in texts * 2] + [(None,)], "k string")
+    parents = {"p": child.where("k = 'x'"), "q": child.where("k != 'x'")}
+    checks = [Check("c", "k", "unique"), Check("c", "k", "not_null"), *[Check("c", "k", "relationships", parent=p, parent_field="k") for p in parents]]
+    got = [(r["check_nm"], r["failed_value"], r["row_count"]) for r in failing_values({"c": child, **parents}, checks).collect()]
+    expected = [("unique", t, 2) for t in texts] + [("not_null", None, 1)] + [("relationships", t, 2) for t in texts]
+    assert sorted(got, key=str) == sorted(expected, key=str)

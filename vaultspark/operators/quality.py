@@ -85,13 +85,24 @@ def _digest(value: Column) -> Column:
     return F.substring(F.unhex(F.md5(value)), 1, 12)
 
 
+def _packed(value: Column) -> Column:
+    """A text as bytes, hash keys in half of their length; ``_unpacked`` gives it back."""
+    return F.when(value.rlike(r"\A[0-9a-f]{32}\z"), F.unhex(F.concat(F.lit("01"), value))).otherwise(
+        F.concat(F.lit(bytearray(1)), value.cast("binary")))
+
+
+def _unpacked(value: str) -> Column:
+    rest = F.expr(f"substring({value}, 2)")
+    return F.when(F.substring(value, 1, 1) == F.lit(bytearray([1])), F.lower(F.hex(rest))).otherwise(rest.cast("string"))
+
+
 def _checked_values(tables: Mapping[str, DataFrame], checks: Sequence[Check], carry: Sequence[str] = (), digests: bool = True
                     ) -> tuple[DataFrame, dict[tuple[str, str, str], int]]:
     """The values of all checked columns (probe, value), and the number of each (table, column, filter).
 
     Every table is read once: a row gives one value per column.  A column that is only checked for NULLs
     keeps no other value apart, so long texts are not carried along.  With ``digests``
-    short digests take the place of the values.  The columns ``carry`` go along with each value.
+    short digests take the place of the values, which are packed otherwise.  The columns ``carry`` go along with each value.
     """
     probes: dict[tuple[str, str, str], int] = {}
     by_value: set[int] = set()
@@ -107,7 +118,7 @@ def _checked_values(tables: Mapping[str, DataFrame], checks: Sequence[Check], ca
         for (name, column, where), number in probes.items():
             if name == table:
                 text = F.col(column).cast("string") if number in by_value else F.when(F.col(column).isNotNull(), "")
-                value = _digest(text) if digests else text
+                value = _digest(text) if digests else _packed(text)
                 values.append(F.struct(F.lit(number).alias("probe"), (F.when(F.expr(where), value) if where else value).alias("value")))
         parts.append(tables[table].select(*carry, F.inline(F.array(*values))))
     return union_all(parts), probes
@@ -115,11 +126,11 @@ def _checked_values(tables: Mapping[str, DataFrame], checks: Sequence[Check], ca
 
 def _accepted(check: Check, digests: bool) -> Column:
     """True for the values that a check accepts."""
-    return F.col("value").isin([_digest(F.lit(str(v))) if digests else F.lit(str(v)) for v in check.values])
+    return F.col("value").isin([(_digest if digests else _packed)(F.lit(str(v))) for v in check.values])
 
 
 def _failing(tables: Mapping[str, DataFrame], checks: Sequence[Check], digests: bool = True) -> DataFrame:
-    """The failing values of all checks: number of the check, value or its digest (NULL for missing ones) and its rows.
+    """The failing values of all checks: number of the check, value (packed) or its digest (NULL for missing ones) and its rows.
 
     Columns that refer to each other form a family, whose values are counted side by side, so that a
     value's child rows and its parents meet in the count itself.
@@ -219,7 +230,7 @@ def failing_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     """
     failing = _failing(tables, checks, digests=False)
     return failing.join(_named(failing.sparkSession, checks), "check").select(
-        "table_nm", "column_nm", "check_nm", F.col("value").alias("failed_value"), F.col("n").alias("row_count"))
+        "table_nm", "column_nm", "check_nm", _unpacked("value").alias("failed_value"), F.col("n").alias("row_count"))
 
 
 def key_checks(df: DataFrame, col: str) -> DataFrame:
