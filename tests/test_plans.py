@@ -6,7 +6,7 @@ import re
 
 from vaultspark.operators.quality import Check, quality_report, quality_report_by_run
 from vaultspark.plans import relations as R
-from vaultspark.plans.backfill import backfill
+from vaultspark.plans.backfill import RUN, _candidates, backfill
 from vaultspark.plans.model import COMIC, DIM_COMIC
 from vaultspark.plans.replay import changed_rows, compare_states
 from vaultspark.session import new_workspace
@@ -72,3 +72,8 @@ def test_checks_shuffle_values_once(spark, capsys):
     checks = [Check("t", "k", "unique"), Check("t", "k", "relationships", parent="p", parent_field="k")]
     text = plan_text(quality_report({"t": rows, "p": rows}, checks), capsys)
     assert len(re.findall(r"hashpartitioning\([^\n]*value#", text)) == 1
+
+
+def test_deliveries_of_a_comic_are_shuffled_once(spark, capsys):
+    rows = spark.createDataFrame([(1, None, 1)], f"num int, load_ts timestamp_ntz, {RUN} bigint")
+    assert len(re.findall(r"\) Exchange\n", plan_text(_candidates(rows, ["num"]), capsys))) == 1

@@ -112,7 +112,7 @@ def stream_load_feed(stream: DataFrame, root: str) -> Warehouse:
 
     def batch(df: DataFrame, epoch: int) -> None:
         df.where(F.col("load_ts").isNull()).write.parquet(_attempt_folder(quarantine_path, epoch))
-        df.where(F.col("load_ts").isNotNull()).write.parquet(_attempt_folder(raw_path, epoch))
+        df.where(F.col("load_ts").isNotNull()).write.parquet(_attempt_folder(raw_path, epoch), compression="zstd")
 
     _run(stream.writeStream.foreachBatch(batch), f"{root}/_checkpoint")
     wh = open_warehouse(spark, f"{root}/warehouse", f"{root.rsplit('/', 1)[-1]}_warehouse".replace("-", "_"))
