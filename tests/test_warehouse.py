@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vaultspark.functions import FLOOR_TS, OPEN_END, hash_key, ntz_literal
 from vaultspark.operators.incremental import high_water_mark_value
 from vaultspark.plans import relations as R
+from vaultspark.plans import warehouse
 from vaultspark.plans.backfill import backfill, changes_by_run, growth_by_run
 from vaultspark.plans.model import STORED_TABLES
 from vaultspark.plans.replay import satellite_orphans, write_backfill
@@ -250,6 +251,26 @@ def test_marts_after_a_failed_check_stay_as_they_were(spark, feed):
     assert not other.exists("dim_comic_details") and other.exists("dim_dates")
 
 
+@pytest.mark.parametrize("few", [100, 0])
+def test_full_refresh_keeps_texts_in_place(spark, feed, runs_df, monkeypatch, few):
+    """After a refresh the marts are those of the plain joins, and few keys have sent the texts of their versions."""
+    monkeypatch.setattr(warehouse, "FEW_ROWS", few)
+    joined = []
+    monkeypatch.setattr(R, "dimension", lambda hub, sat, d, plain=R.dimension: joined.append((d.name, sat)) or plain(hub, sat, d))
+    wh = write_backfill(open_warehouse(spark, new_workspace(spark, "test-refresh")), backfill(feed, runs_df, folder=new_workspace(spark, "test-parts")), RUNS[-1])
+    late = spark.createDataFrame([row(1, 4, t(9), title="C"), row(30, 4, t(9), news="n"), row(31, 4, None), row(2, 4, None)], FEED_SCHEMA)
+    load(wh, feed.unionAll(late), run_id=4)
+    kept = sorted(map(str, wh.read("sat_comic").collect()))
+    joined.clear()
+    load(wh, feed.unionAll(late), run_id=4, full_refresh=True)
+    sent = {name: sat.select("hsh_hub_comic").distinct().count() for name, sat in joined if name == "dim_comic_details"}
+    assert sorted(map(str, wh.read("sat_comic").collect())) == kept
+    # Only comic 2 has a hub row with another time than its version.
+    assert sent["dim_comic_details"] == (1 if few else wh.read("hub_comic").count())
+    for name, df in R.marts(stored_tables(wh)).items():
+        assert sorted(map(str, wh.read(name).collect())) == sorted(map(str, df.select(*wh.read(name).columns).collect())), name
+
+
 def test_empty_target_mark_is_floor(spark):
     empty = spark.createDataFrame([], "load_ts timestamp_ntz")
     assert high_water_mark_value(empty) == FLOOR_TS

@@ -49,6 +49,21 @@ def newest_pair(link: DataFrame, near_key: str, far_key: str, natural: DataFrame
     return best.select(near_key, F.when(F.col("_best._known"), F.col("_best")[natural_col]).alias(out_col))
 
 
+def key_at(key: str, time: str) -> Column:
+    """A hash that a hub row and a version share if they have the same key and load time."""
+    return F.xxhash64(key, F.col(time).isNull(), time)
+
+
+def unmatched(hub: DataFrame, versions: DataFrame, key: str, valid_from: str) -> DataFrame:
+    """``_at``, the ``key_at`` of hub rows and open versions that don't have exactly one of the other at their load time.
+
+    Only these hashes are sent.
+    """
+    sides = (hub.select(key_at(key, "load_ts").alias("_at"), F.lit(1).alias("_in"))
+             .unionAll(versions.select(key_at(key, valid_from), F.lit(-2))))
+    return sides.groupBy("_at").agg(F.sum("_in").alias("_in"), F.count(F.lit(1)).alias("_n")).where("_in != -1 or _n != 2").select("_at")
+
+
 def all_pairs(link: DataFrame, near_key: str, far_key: str, natural: DataFrame,
               natural_col: str, out_col: str) -> DataFrame:
     """Every pair of a link with its far-side natural key (one row per pair)."""

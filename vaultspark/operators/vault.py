@@ -29,12 +29,12 @@ def build_hub(rows: DataFrame, keys: Sequence[str], hash_col: str, source: str,
 
 
 def build_link(rows: DataFrame, keys: Sequence[tuple[str, str]], link_hash_col: str, source: str,
-               load_col: str = "load_ts") -> DataFrame:
+               load_col: str = "load_ts", natural: bool = False) -> DataFrame:
     """One row per distinct combination of natural keys ever seen together.
 
     ``keys`` pairs each natural key column with the name of its hub hash
     column.  The link hash is built from the natural keys and the source, not
-    from the hub hashes.  No source column is output.
+    from the hub hashes.  No source column is output.  With ``natural`` the natural keys are, after the other columns.
     """
     names = [k for k, _ in keys]
     agg = rows.groupBy(*names).agg(last_seen(load_col).alias("load_ts"))
@@ -42,6 +42,7 @@ def build_link(rows: DataFrame, keys: Sequence[tuple[str, str]], link_hash_col:
         hash_key(*[F.col(k) for k in names], F.lit(source)).alias(link_hash_col),
         *[hash_key(F.col(k), F.lit(source)).alias(h) for k, h in keys],
         F.col("load_ts").cast("timestamp_ntz").alias("load_ts"),
+        *(names if natural else ()),
     )
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultspark.functions import (
@@ -20,7 +20,7 @@ from vaultspark.functions import (
     random_views,
 )
 from vaultspark.operators.incremental import first_snapshot
-from vaultspark.operators.mart import all_pairs, build_dimension, current_versions, newest_pair
+from vaultspark.operators.mart import all_pairs, build_dimension, current_versions, key_at, newest_pair
 from vaultspark.operators.vault import build_hub, build_link, stage_satellite
 from vaultspark.plans.model import (
     COMIC,
@@ -48,11 +48,12 @@ def entity_rows(prepared: DataFrame, entity: Entity) -> DataFrame:
     return prepared.where(entity.usable())
 
 
-def stage(prepared: DataFrame, entity: Entity) -> DataFrame:
-    """Staged satellite rows: newest payload per key of ``entity``."""
+def stage(prepared: DataFrame, entity: Entity, natural: bool = False) -> DataFrame:
+    """Staged satellite rows: newest payload per key of ``entity``; with ``natural`` also the key, if the payload lacks it."""
+    payload = dict(entity.payload)
     return stage_satellite(
         entity_rows(prepared, entity), [entity.key], entity.hub_hash, entity.hub_hash_expr(),
-        dict(entity.payload), tiebreak=entity.tiebreak)
+        {entity.key: entity.key, **payload} if natural else payload, tiebreak=entity.tiebreak)
 
 
 def hub(prepared: DataFrame, entity: Entity) -> DataFrame:
@@ -61,9 +62,9 @@ def hub(prepared: DataFrame, entity: Entity) -> DataFrame:
                      {entity.bk_col: entity.business_key()})
 
 
-def link(prepared: DataFrame, lk: Link) -> DataFrame:
-    """Link rows over the given feed rows."""
-    return build_link(prepared.where(lk.usable()), lk.keys, lk.link_hash, SOURCE)
+def link(prepared: DataFrame, lk: Link, natural: bool = False) -> DataFrame:
+    """Link rows over the given feed rows; with ``natural`` they have their natural keys too."""
+    return build_link(prepared.where(lk.usable()), lk.keys, lk.link_hash, SOURCE, natural=natural)
 
 
 def satellite_first(staged: DataFrame, entity: Entity) -> DataFrame:
@@ -77,6 +78,22 @@ def dimension(hub_df: DataFrame, sat_df: DataFrame, dim: Dimension) -> DataFrame
     return build_dimension(hub_df, sat_df, e.hub_hash, e.sat_payload, e.meta.valid_to, dim.columns())
 
 
+def dimension_in_place(hub_df: DataFrame, sat_df: DataFrame, dim: Dimension, apart: DataFrame) -> DataFrame:
+    """The same rows as ``dimension``, from a satellite with natural keys, whose texts stay where they are.
+
+    An open version whose hub row has its load time needs nothing from the hub.  The rows for which that is not
+    so are few: ``apart`` (see ``unmatched``) goes to all rows, and only those in it are joined.
+    """
+    e, apart = dim.entity, F.broadcast(apart)
+    versions = current_versions(sat_df, e.meta.valid_to)
+    in_version, in_hub = (key_at(e.hub_hash, time) == F.col("_at") for time in (e.meta.valid_from, "load_ts"))
+    own = (versions.join(apart, in_version, "left_anti")
+           .withColumns({e.key: F.col(dict(e.payload).get(e.key, e.key)), "load_ts": F.col(e.meta.valid_from)})
+           .withColumn(e.bk_col, e.business_key()))
+    rest = dimension(hub_df.join(apart, in_hub, "left_semi"), versions.join(apart, in_version, "left_semi"), dim)
+    return own.select(*dim.columns()).unionAll(rest)
+
+
 def natural_keys(sat_df: DataFrame, entity: Entity, out: str = "_nk") -> DataFrame:
     """Map a hub hash to its natural key, read from the satellite.
 
@@ -126,16 +143,34 @@ def fact(hub_rows: DataFrame, sats: Mapping[str, DataFrame], links: Mapping[str,
             nk = nk.join(hubs[lk.far.hub].select(lk.far.hub_hash, F.lit(True).alias("_known")), lk.far.hub_hash, "left")
         newest = newest_pair(links[lk.name], COMIC.hub_hash, lk.far.hub_hash, nk, "_nk", f"_{lk.fact_col}")
         out = out.join(newest, COMIC.hub_hash, "left")
+    return _fact_rows(out, letter_cost("comic_safe_title_txt"))
+
+
+def _fact_rows(comics: DataFrame, cost: Column) -> DataFrame:
     comic_id = F.col("comic_nr")
-    return out.select(
+    return comics.select(
         comic_id.alias("comic_id"),
         *[_far_key(lk, f"_{lk.fact_col}").alias(lk.fact_col) for lk in LINKS_ALL],
-        letter_cost("comic_safe_title_txt").alias("creator_cost_amt"),
+        cost.alias("creator_cost_amt"),
         *_measures(comic_id),
         F.col("load_ts"),
     ).select(*FACT_COLUMNS)
 
 
+def fact_by_number(hub_rows: DataFrame, sat_comic: DataFrame, links: Mapping[str, DataFrame]) -> DataFrame:
+    """The same rows as ``fact``, from complete hubs and a satellite and links that have natural keys.
+
+    So everything meets on the comic's number, and no hash has to be looked up.
+    """
+    costs = current_versions(sat_comic, COMIC.meta.valid_to).select(
+        F.col(COMIC.key).alias("comic_nr"), letter_cost("comic_safe_title_txt").alias("_cost"))
+    out = hub_rows.select("comic_nr", "load_ts").join(costs, "comic_nr", "left")
+    for lk in LINKS_ALL:
+        newest = F.max(F.struct(F.col("load_ts").isNull(), "load_ts", F.col(lk.far.key).alias("_far")))
+        out = out.join(links[lk.name].groupBy(F.col(COMIC.key).alias("comic_nr")).agg(newest["_far"].alias(f"_{lk.fact_col}")), "comic_nr", "left")
+    return _fact_rows(out, F.col("_cost"))
+
+
 def fact_random(hub_rows: DataFrame, sats: Mapping[str, DataFrame], links: Mapping[str, DataFrame],
                 seed: int | None = None) -> DataFrame:
     """The fact with fresh random views and score on every evaluation."""

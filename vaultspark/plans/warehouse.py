@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from vaultspark.operators.incremental import scd2_changes
 from vaultspark.operators.latest import last_seen
-from vaultspark.operators.mart import current_versions
+from vaultspark.operators.mart import current_versions, unmatched
 from vaultspark.operators.quality import quality_report
 from vaultspark.operators.select import filter_after_watermark, prefilter_for_watermark
 from vaultspark.plans import relations as R
@@ -46,9 +46,11 @@ from vaultspark.plans.model import (
     PRIMARY_KEYS,
     SATS,
     STORED_TABLES,
+    Dimension,
     Entity,
     prepare,
 )
+from vaultspark.session import new_workspace
 from vaultspark.sources.feed import FEED_SCHEMA
 from vaultspark.sources.store import Warehouse, Written
 
@@ -81,6 +83,9 @@ class LoadInterrupted(RuntimeError):
 
 _SCHEMAS: dict[str, T.StructType] = {}
 
+# Most hashes of hub rows and versions that go to all rows of a satellite when a full refresh rebuilds its dimension.
+FEW_ROWS = 1_000_000
+
 
 def table_schemas(spark: SparkSession) -> dict[str, T.StructType]:
     """Schemas of all stored tables, derived once from their definitions (no job runs)."""
@@ -93,10 +98,17 @@ def table_schemas(spark: SparkSession) -> dict[str, T.StructType]:
     return dict(_SCHEMAS)
 
 
+def natural_keys(spark: SparkSession) -> dict[str, T.StructType]:
+    """Natural keys that satellites and links have in their files besides their own columns."""
+    found = prepare(R.stg_data(spark.createDataFrame([], FEED_SCHEMA))).schema
+    keys = {**{e.sat: {e.key} - dict(e.payload).keys() for e in ENTITIES}, **{lk.name: [k for k, _ in lk.keys] for lk in LINKS_ALL}}
+    return {name: T.StructType([found[k] for k in own]) for name, own in keys.items()}
+
+
 def open_warehouse(spark: SparkSession, root: str, database: str | None = None) -> Warehouse:
     """Open (or start) the warehouse stored under ``root``, in a database named after its folder unless told otherwise."""
     return Warehouse(spark, root, table_schemas(spark), {**PRIMARY_KEYS, REPORT: ["table_nm", "column_nm", "check_nm"]},
-                     layers=LAYERS, layouts={FACT: FACT_LAYOUT}, database=database)
+                     layers=LAYERS, layouts={FACT: FACT_LAYOUT}, database=database, beside=natural_keys(spark))
 
 
 @dataclass
@@ -171,7 +183,7 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
     if by_batch:
         rows, past = prepare(R.stg_data(batch)), prepare(R.stg_data(history))
     keyed = [(e.hub, [e.key], e.usable(), lambda rows, e=e: R.hub(rows, e)) for e in ENTITIES]
-    keyed += [(lk.name, [k for k, _ in lk.keys], lk.usable(), lambda rows, lk=lk: R.link(rows, lk)) for lk in LINKS_ALL]
+    keyed += [(lk.name, [k for k, _ in lk.keys], lk.usable(), lambda rows, lk=lk: R.link(rows, lk, natural=full_refresh)) for lk in LINKS_ALL]
 
     def without_null_times(usable: Column, keys: list[str]) -> DataFrame:
         return rows.join(_null_time_keys(past, usable, keys), on=keys, how="left_anti") if null_times else rows
@@ -185,10 +197,10 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
     def new_versions(e: Entity) -> DataFrame:
         """Versions of a satellite that this load opens and closes."""
         if not wh.exists(e.sat):
-            return R.satellite_first(R.stage(rows, e), e)
-        current = wh.read(e.sat)
+            return R.satellite_first(R.stage(rows, e, natural=True), e)
+        current = wh.read(e.sat, beside=True)
         new = without_null_times(e.usable(), [e.key]) if by_batch else rows.join(_changed_keys(rows, current, e), e.key, "left_semi")
-        return scd2_changes(current, R.stage(new, e), e.hub_hash, e.meta)
+        return scd2_changes(current, R.stage(new, e, natural=True), e.hub_hash, e.meta)
 
     def may_open_versions(e: Entity) -> bool:
         """False if no key has a newer row: then neither payloads nor the satellite's rows need to meet."""
@@ -198,7 +210,7 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
     wave: dict[str, Callable[[], DataFrame]] = {}
     if full_refresh:
         wave = {name: lambda build=build: build(rows) for name, _, _, build in keyed}
-        wave |= {e.sat: lambda e=e: R.satellite_first(R.stage(rows, e), e) for e in ENTITIES if not wh.exists(e.sat)}  # history is kept
+        wave |= {e.sat: lambda e=e: R.satellite_first(R.stage(rows, e, natural=True), e) for e in ENTITIES if not wh.exists(e.sat)}  # history is kept
     else:
         newest = rows.agg(*[F.max(F.when(usable, F.col("load_ts"))).alias(name) for name, _, usable, _ in keyed],
                           *[F.max(e.usable()).alias(e.sat) for e in ENTITIES]).first()
@@ -221,16 +233,30 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
     # Wave 2: marts, from the vault as this load leaves it.
     vault = _built(wh, result, HUBS + LINK_TABLES + SATS)
 
+    def dimension(hub_rows: DataFrame, d: Dimension) -> DataFrame:
+        """A dimension's rows; where a full refresh keeps the satellite, few of its open versions have to meet their hub row."""
+        e = d.entity
+        if full_refresh and e.sat not in result.written:
+            versions = wh.read(e.sat, beside=True)
+            path = new_workspace(wh.spark, "unmatched")
+            unmatched(hub_rows, current_versions(versions, e.meta.valid_to), e.hub_hash, e.meta.valid_from).write.parquet(path)
+            apart = wh.spark.read.schema("_at long").parquet(path)
+            if apart.count() <= FEW_ROWS:
+                return R.dimension_in_place(hub_rows, versions, d, apart)
+        return R.dimension(hub_rows, vault[e.sat], d)
+
     def mart_rows(name: str, hub_name: str) -> DataFrame:
         """A mart's rows for all hub rows, or for those above its mark."""
-        hub_rows, links = vault[hub_name], {lk.name: vault[lk.name] for lk in LINKS_ALL}
+        hub_rows = vault[hub_name]
         if not full_refresh:
             hub_rows = filter_after_watermark(hub_rows, "load_ts", wh.hwm(name))
         if name != FACT:
-            return R.dimension(hub_rows, vault[_DIMENSION[name].entity.sat], _DIMENSION[name])
-        if not full_refresh:
-            links = {n: link.join(hub_rows.select(COMIC.hub_hash), COMIC.hub_hash, "left_semi") for n, link in links.items()}
-        return R.fact(hub_rows, {e.sat: vault[e.sat] for e in ENTITIES}, links, None if full_refresh else vault)
+            return dimension(hub_rows, _DIMENSION[name])
+        if full_refresh:
+            natural = _built(wh, result, [COMIC.sat, *LINK_TABLES], beside=True)
+            return R.fact_by_number(hub_rows, natural[COMIC.sat], natural)
+        links = {lk.name: vault[lk.name].join(hub_rows.select(COMIC.hub_hash), COMIC.hub_hash, "left_semi") for lk in LINKS_ALL}
+        return R.fact(hub_rows, {e.sat: vault[e.sat] for e in ENTITIES}, links, vault)
 
     hub_of = {**{d.name: d.entity.hub for d in DIMENSIONS}, FACT: COMIC.hub}
     wave = {name: lambda name=name, hub=hub: mart_rows(name, hub) for name, hub in hub_of.items()
@@ -248,10 +274,10 @@ def load(wh: Warehouse, raw: DataFrame, *, run_id: int | None = None, full_refre
 _DIMENSION = {d.name: d for d in DIMENSIONS}
 
 
-def _built(wh: Warehouse, result: LoadResult, names: Iterable[str]) -> Mapping[str, DataFrame]:
+def _built(wh: Warehouse, result: LoadResult, names: Iterable[str], beside: bool = False) -> Mapping[str, DataFrame]:
     """Tables as this load leaves them; whole ones that were built but not published are read as built."""
-    return R.LazyTables({n: (lambda n=n: wh.read_written(result.written[n])) if n in result.written and result.written[n].whole
-                         else (lambda n=n: wh.read(n)) for n in names})
+    return R.LazyTables({n: (lambda n=n: wh.read_written(result.written[n], beside)) if n in result.written and result.written[n].whole
+                         else (lambda n=n: wh.read(n, beside=beside)) for n in names})
 
 
 def stored_tables(wh: Warehouse) -> dict[str, DataFrame]:

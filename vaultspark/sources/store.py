@@ -88,13 +88,15 @@ class Warehouse:
     """The tables of one database of the session's catalog, stored under ``root``.
 
     schemas, keys: columns and primary key of each table; layouts: columns by which its files are sorted;
-    layers: the subfolder of each table.
+    layers: the subfolder of each table; beside: columns that its files have besides its own, for jobs that ask for them.
     """
 
     def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, T.StructType], keys: Mapping[str, Sequence[str] | str],
-                 layers: Mapping[str, str] | None = None, layouts: Mapping[str, Sequence[str]] | None = None, database: str | None = None):
+                 layers: Mapping[str, str] | None = None, layouts: Mapping[str, Sequence[str]] | None = None, database: str | None = None,
+                 beside: Mapping[str, T.StructType] | None = None):
         self.spark, self.root = spark, root.rstrip("/")
         self.schemas, self.layers, self.layouts = schemas, layers or {}, layouts or {}
+        self.beside = beside or {}
         self.keys = {name: [key] if isinstance(key, str) else list(key) for name, key in keys.items()}
         self.database = database or re.sub(r"\W+", "_", self.root.rsplit("/", 1)[-1]).lower()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
@@ -132,8 +134,11 @@ class Warehouse:
     def loads(self, name: str) -> Loads | None:
         return self._loads.get(name)
 
-    def _query(self, name: str, base: int, last: int | None) -> str:
-        table, columns = self._name(f"{name}_loads"), ", ".join(f"`{f.name}`" for f in self.schemas[name])
+    def _schema(self, name: str, beside: bool) -> T.StructType:
+        return T.StructType([*self.schemas[name], *(self.beside.get(name, ()) if beside else ())])
+
+    def _query(self, name: str, base: int, last: int | None, beside: bool = False) -> str:
+        table, columns = self._name(f"{name}_loads"), ", ".join(f"`{f.name}`" for f in self._schema(name, beside))
         until = "" if last is None else f" AND {{0}}.load_nr <= {last}"
         query = f"SELECT {columns} FROM {table} AS own WHERE own.base_nr = {base}{until.format('own')}"
         if last != base:
@@ -145,20 +150,21 @@ class Warehouse:
     def _show(self, name: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._name(name)} AS {self._query(name, self._loads[name].base, None)}")
 
-    def read(self, name: str, loads: Loads | None = None) -> DataFrame:
+    def read(self, name: str, loads: Loads | None = None, beside: bool = False) -> DataFrame:
         """The rows of a table as of its latest load (or of ``loads``); later loads don't change the result.
 
         Rows of the base load are only looked up among the keys of later loads, so they stay where they are
-        while those are few.  A table that was never loaded is empty.
+        while those are few.  A table that was never loaded is empty.  With ``beside`` the rows have the columns that
+        the files hold besides the table's own.
         """
         loads = loads or self._loads.get(name)
         if loads is None:
-            return self.spark.createDataFrame([], self.schemas[name])
-        return self.spark.sql(self._query(name, loads.base, loads.last))
+            return self.spark.createDataFrame([], self._schema(name, beside))
+        return self.spark.sql(self._query(name, loads.base, loads.last, beside))
 
-    def read_written(self, written: Written) -> DataFrame:
+    def read_written(self, written: Written, beside: bool = False) -> DataFrame:
         """The rows of a load, whether its table has them yet or not."""
-        return self.spark.read.schema(self.schemas[written.table]).parquet(written.path)
+        return self.spark.read.schema(self._schema(written.table, beside)).parquet(written.path)
 
     def hwm(self, name: str) -> dt.datetime:
         """High-water mark of a table: its greatest load_ts, else 1900-01-01.
@@ -189,7 +195,9 @@ class Warehouse:
         """
         def one(name: str) -> Written:
             path = f"{self.root}/{self.layers.get(name, 'tables')}/{name}/load-{self._next:08d}-{uuid.uuid4().hex[:8]}"
-            clustered_write(tables[name].select(*self.schemas[name].names), path, self.layouts.get(name, ()))
+            rows = tables[name]
+            columns = [c for c in self._schema(name, True).names if c in self.schemas[name].names or c in rows.columns]
+            clustered_write(rows.select(*columns), path, self.layouts.get(name, ()))
             return self._checked(name, path, whole or not self.exists(name))
 
         return {w.table: w for w in _side_by_side(one, tables)}
@@ -230,7 +238,7 @@ class Warehouse:
         loads = Loads(number, number) if w.whole else Loads(self._loads[w.table].base, number)
         table = self._name(f"{w.table}_loads")
         if not self.exists(w.table):
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schemas[w.table])
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self._schema(w.table, True))
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, base_nr INT, load_nr INT) USING parquet "
                            f"PARTITIONED BY (base_nr, load_nr) LOCATION '{self.root}/{self.layers.get(w.table, 'tables')}/{w.table}'")
         self.spark.sql(f"ALTER TABLE {table} ADD PARTITION (base_nr = {loads.base}, load_nr = {number}) LOCATION '{w.path}'")
