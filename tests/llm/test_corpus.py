@@ -248,6 +248,22 @@ def test_edited_versions_and_common_phrases_hide_no_passage(spark):
     assert all(len(text[i] & text[j]) >= 36 for i, j in found)
 
 
+def test_similar_passages_are_linked_past_other_documents(spark):
+    """Made-up versions of a passage, each edited further: each is similar to the one before it, but not to the first."""
+    rows = []
+    for g in range(12):
+        body = words(8000 + g, 60)
+        for k in range(3):
+            rows.append((k * 100 + g, " ".join(words(8100 + 3 * g + k, 30) + body + words(8200 + 3 * g + k, 30))))
+            body = [f"edit{g}" if i == (20, 40, 0)[k] else w for i, w in enumerate(body)]
+    line = words(8300, 60)
+    rows += [(1000 + i, " ".join(words(8400 + i, 30) + line + words(8500 + i, 30))) for i in range(30)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {(r["doc_id"], r["first_doc_id"]) for r in repeated_passages(frame).collect()}
+    assert {(i, j) for i, j in found if i < 1000} == {(k * 100 + g, k * 100 - 100 + g) for g in range(12) for k in (1, 2)}
+    assert {i for i, _ in found if i >= 1000} == set(range(1001, 1030))
+
+
 def test_main_text_of_pages(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav>
       <div class="cookie-notice">We use cookies to make this site work well for you.</div><article><h1>A  title</h1>
